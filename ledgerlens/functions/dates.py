@@ -27,6 +27,19 @@ DATE_PATTERNS: tuple[str, ...] = (
 )
 
 
+# Shape of the text each pattern can read (after normalization).  A pattern is
+# only tried on text of its shape, which spares the parser a failed attempt
+# (and its exception) for every other spelling; results are the same.
+PATTERN_SHAPES: dict[str, str] = {
+    "yyyy-M-d": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
+    "M-d-yyyy": r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$",
+    "d-M-yyyy": r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$",
+    "yyyyMMdd": r"^[0-9]{8}$",
+    "d-MMM-yyyy": r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$",
+    "yyyy-M-d'T'H:m:s": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
+}
+
+
 def normalize_date_text(col: Column) -> Column:
     """Remove every white-space character and turn slashes into dashes."""
     return F.translate(F.regexp_replace(col.cast("string"), r"(?U)\s+", ""), "/", "-")
@@ -41,4 +54,9 @@ def parse_date_text(col: Column | str, patterns: Sequence[str] = DATE_PATTERNS)
     """
     c = F.col(col) if isinstance(col, str) else col
     text = normalize_date_text(c)
-    return F.coalesce(*[F.try_to_date(text, p) for p in patterns])
+    attempts = []
+    for p in patterns:
+        parsed = F.try_to_date(text, p)
+        shape = PATTERN_SHAPES.get(p)
+        attempts.append(F.when(text.rlike(shape), parsed) if shape else parsed)
+    return F.coalesce(*attempts)

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.country import standardize_country
 from ledgerlens.functions.dates import parse_date_text
-from ledgerlens.functions.missing import MISSING_TOKENS, null_missing_text
+from ledgerlens.functions.missing import MISSING_TOKENS, null_missing, null_missing_text
 from ledgerlens.operators.order_stats import group_median
+from ledgerlens.session import cut_lineage
 
 DateBound = str | dt.date | None
 
@@ -65,10 +66,33 @@ def impute_group_median(df: DataFrame, value: str = "price", by: str = "product_
     return known.unionByName(missing)
 
 
+# Largest number of distinct date spellings parsed through a broadcast lookup;
+# above it every row is parsed where it stands.
+MAX_DATE_LOOKUP = 2_000_000
+
+
+def parse_date_column(df: DataFrame, col: str, max_lookup: int = MAX_DATE_LOOKUP) -> DataFrame:
+    """Replace date text in ``col`` by its calendar day, parsing each distinct spelling once.
+
+    Date text repeats heavily (a few spellings per calendar day), so the
+    distinct spellings are parsed into a small lookup that is broadcast back
+    to every row after its size is checked.  When the lookup is too large to
+    broadcast, each row is parsed in place instead; both give the same result.
+    """
+    raw = F.col(col)
+    lookup = (df.select(raw.alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
+              .withColumn("_parsed", parse_date_text(null_missing(F.col("_raw")))))
+    lookup = cut_lineage(lookup)
+    if lookup.count() > max_lookup:
+        return df.withColumn(col, parse_date_text(null_missing(raw)))
+    joined = df.join(F.broadcast(lookup), raw == F.col("_raw"), "left")
+    return joined.select(*[F.col("_parsed").alias(c) if c == col else F.col(f"`{c}`") for c in df.columns])
+
+
 def clean_transactions(transactions: DataFrame, start: DateBound = None, end: DateBound = None) -> DataFrame:
     """Clean transaction lines (one output row per input row in range; repeats kept)."""
-    t = null_missing_text(transactions)
-    t = t.withColumn("transaction_date", parse_date_text("transaction_date"))
+    t = null_missing_text(transactions, [c for c in transactions.columns if c != "transaction_date"])
+    t = parse_date_column(t, "transaction_date")
     t = filter_date_range(t, "transaction_date", start, end)
     t = impute_group_median(t, "price", "product_id")
     return flag_and_fill(t, "status", "status_missing", "Unknown")
@@ -76,8 +100,8 @@ def clean_transactions(transactions: DataFrame, start: DateBound = None, end: Da
 
 def clean_customers(customers: DataFrame, start: DateBound = None, end: DateBound = None) -> DataFrame:
     """Clean customers: tokens, signup dates, optional signup bounds, country, email flag."""
-    c = null_missing_text(customers)
-    c = c.withColumn("signup_date", parse_date_text("signup_date"))
+    c = null_missing_text(customers, [x for x in customers.columns if x != "signup_date"])
+    c = parse_date_column(c, "signup_date")
     c = filter_date_range(c, "signup_date", start, end)
     c = c.withColumn("country", standardize_country("country"))
     return flag_and_fill(c, "email", "email_missing", "unknown")
@@ -92,3 +116,32 @@ def clean_products(products: DataFrame, subset: list[str] | None = None) -> Data
 def missing_status_rows(transactions: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """Raw lines whose status is null or a missing token, all columns as stored."""
     return transactions.where(F.col("status").isNull() | F.col("status").isin(list(tokens)))
+
+
+def standardize_dates_lookup(*texts: DataFrame) -> DataFrame:
+    """Every distinct non-null raw date text of the given one-column tables, with its parsed day."""
+    union = None
+    for t in texts:
+        one = t.select(F.col(t.columns[0]).alias("raw_text"))
+        union = one if union is None else union.unionByName(one)
+    distinct = union.where(F.col("raw_text").isNotNull()).distinct()
+    return distinct.select("raw_text", parse_date_text(null_missing(F.col("raw_text"))).alias("parsed"))
+
+
+def standardize_country_lookup(customers: DataFrame) -> DataFrame:
+    """Every distinct non-null raw country text, with its standardized name."""
+    raw = customers.select(F.col("country").alias("raw_country")).where(F.col("raw_country").isNotNull()).distinct()
+    return raw.select("raw_country", standardize_country(null_missing(F.col("raw_country"))).alias("country"))
+
+
+def median_price_by_product(transactions: DataFrame) -> DataFrame:
+    """Exact median price and number of priced rows per non-null product id."""
+    return group_median(transactions, "product_id", "price", out="median_price", count_out="price_count")
+
+
+def product_monthly_median_price(clean_transactions_df: DataFrame) -> DataFrame:
+    """Exact median selling price per (product, month) over dated, priced clean lines."""
+    rows = (clean_transactions_df
+            .where(F.col("transaction_date").isNotNull() & F.col("price").isNotNull())
+            .withColumn("month", F.date_format("transaction_date", "yyyy-MM")))
+    return group_median(rows, ["product_id", "month"], "price", out="median_price", count_out="line_count")

@@ -56,11 +56,9 @@ def customer_totals(lines: DataFrame) -> DataFrame:
 
 def tercile_edges(customers: DataFrame, value: str = "total_revenue") -> tuple:
     """Exact tercile edges (e1, e2) of ``value`` over all rows, or (None, None) when empty."""
-    n = customers.where(F.col(value).isNotNull()).count()
-    if n == 0:
-        return None, None
-    e1, e2 = values_at_ranks(customers, value, [(n - 1) // 3, 2 * (n - 1) // 3])
-    return e1, e2
+    edges = values_at_ranks(customers, {value: lambda n: [(n - 1) // 3, 2 * (n - 1) // 3] if n else []})
+    got = edges[value]
+    return (got[0], got[1]) if got else (None, None)
 
 
 def label_segments(customers: DataFrame, e1, e2, value: str = "total_revenue",
@@ -153,3 +151,106 @@ def customer_country_summary(clean_customers_df: DataFrame) -> DataFrame:
     """Customer rows (non-null id, repeats counted) per standardized country."""
     return (clean_customers_df.where(F.col("country").isNotNull())
             .groupBy("country").agg(F.count("customer_id").alias("customer_count")))
+
+
+def quantile_scores(df: DataFrame, specs: Sequence[tuple[str, str, bool]], parts: int = 5) -> DataFrame:
+    """Add a 1..parts score per (value column, output column, reverse) spec.
+
+    The raw score is 1 + the number of quantile edges strictly below the
+    value, edge k being the value at zero-based rank floor(k(m-1)/parts) of
+    the column's m non-null values; ``reverse`` gives parts + 1 - raw score.
+    A null value gets a null score; equal values share a score.  The edges of
+    all columns are found together.
+    """
+    edges = values_at_ranks(df, {v: (lambda m: [k * (m - 1) // parts for k in range(1, parts)] if m else [])
+                                 for v, _, _ in specs})
+    out = df
+    for value, name, reverse in specs:
+        raw = F.lit(1)
+        for e in edges[value]:
+            raw = raw + F.when(F.lit(e) < F.col(value), 1).otherwise(0)
+        score = (F.lit(parts + 1) - raw) if reverse else raw
+        out = out.withColumn(name, F.when(F.col(value).isNotNull(), score.cast("int")))
+    return out
+
+
+def customer_rfm_scores(behavior: DataFrame, ref: DataFrame) -> DataFrame:
+    """Recency (days from last purchase to the reference date), frequency and monetary value, scored 1-5."""
+    base = (behavior.crossJoin(F.broadcast(ref))
+            .select("customer_id",
+                    F.datediff("ref_date", "last_purchase").cast("int").alias("recency_days"),
+                    F.col("total_transactions").alias("frequency"),
+                    F.col("total_revenue").alias("monetary")))
+    base = cut_lineage(base)
+    scored = quantile_scores(base, [("recency_days", "r_score", True),
+                                    ("frequency", "f_score", False),
+                                    ("monetary", "m_score", False)])
+    return scored.select("customer_id", "recency_days", "frequency", "monetary",
+                         "r_score", "f_score", "m_score")
+
+
+def _month_index(month_col) -> F.Column:
+    d = F.to_date(F.concat(month_col, F.lit("-01")), "yyyy-MM-dd")
+    return F.year(d) * 12 + F.month(d)
+
+
+def cohort_retention(lines: DataFrame, totals: DataFrame) -> DataFrame:
+    """Share of each first-purchase-month cohort buying again n calendar months later."""
+    cohorts = (totals.where(F.col("first_purchase").isNotNull())
+               .select("customer_id", F.date_format("first_purchase", "yyyy-MM").alias("cohort_month")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (lines.where(F.col("customer_id").isNotNull() & F.col("month").isNotNull())
+              .select("customer_id", "month").distinct())
+    joined = active.join(cohorts, "customer_id").withColumn(
+        "months_since", (_month_index(F.col("month")) - _month_index(F.col("cohort_month"))).cast("int"))
+    return (joined.groupBy("cohort_month", "months_since")
+            .agg(F.count(F.lit(1)).alias("active_customers"))
+            .join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "active_customers", "cohort_size",
+                    (F.col("active_customers") / F.col("cohort_size") * 100).alias("retention_pct")))
+
+
+def signup_to_first_purchase(clean_customers_df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per customer of the customer table: earliest signup, first purchase and the days between."""
+    signups = (clean_customers_df.where(F.col("customer_id").isNotNull())
+               .groupBy("customer_id").agg(F.min("signup_date").alias("signup_date")))
+    return (signups.join(totals.select("customer_id", "first_purchase"), "customer_id", "left")
+            .select("customer_id", "signup_date", "first_purchase",
+                    F.datediff("first_purchase", "signup_date").cast("int").alias("days_to_first_purchase")))
+
+
+def country_revenue(lines: DataFrame, clean_customers_df: DataFrame) -> DataFrame:
+    """Buying customers and revenue per standardized country.
+
+    Revenue is summed per customer before the join, so the join carries one
+    row per buying customer instead of one per line.
+    """
+    per_customer = (lines.where(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id").agg(F.sum(money("selling_amount")).alias("_rev")))
+    pairs = (clean_customers_df.where(F.col("customer_id").isNotNull() & F.col("country").isNotNull())
+             .select("customer_id", "country").distinct())
+    return (per_customer.join(pairs, "customer_id")
+            .groupBy("country")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.coalesce(F.sum("_rev"), F.lit(0)).cast("double").alias("total_revenue")))
+
+
+def repeat_rate_by_segment(behavior: DataFrame) -> DataFrame:
+    """Customers with more than one order, per value segment."""
+    return (behavior.where(F.col("value_segment").isNotNull())
+            .groupBy("value_segment")
+            .agg(F.count(F.lit(1)).alias("num_customers"),
+                 F.count_if(F.col("total_transactions") > 1).alias("repeat_customers"))
+            .withColumn("repeat_rate_pct", F.col("repeat_customers") / F.col("num_customers") * 100))
+
+
+def monthly_active_customers(lines: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per month: distinct buying customers, those buying for the first time, and the rest."""
+    active = (lines.where(F.col("customer_id").isNotNull() & F.col("month").isNotNull())
+              .select("month", "customer_id").distinct())
+    firsts = totals.select("customer_id", F.date_format("first_purchase", "yyyy-MM").alias("_first"))
+    return (active.join(firsts, "customer_id", "left")
+            .groupBy("month")
+            .agg(F.count(F.lit(1)).alias("active_customers"),
+                 F.count_if(F.col("_first") == F.col("month")).alias("new_customers"))
+            .withColumn("returning_customers", F.col("active_customers") - F.col("new_customers")))

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,35 +19,39 @@ from pyspark.sql import functions as F
 
 def group_median(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     value: str,
     out: str = "median_value",
     count_out: str | None = None,
 ) -> DataFrame:
-    """One row per non-null ``key``: exact median of its non-null ``value``.
+    """One row per ``key`` (one column or several, all non-null): exact median of ``value``.
 
     Even counts take the mean of the two middle values; a key with no value
     gets null.  Repeated rows count each time.  ``count_out`` adds the number
     of non-null values.
     """
-    counted = (df.where(F.col(key).isNotNull())
-               .groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    keys = [key] if isinstance(key, str) else list(key)
+    present_keys = F.lit(True)
+    for k in keys:
+        present_keys = present_keys & F.col(k).isNotNull()
+    counted = (df.where(present_keys)
+               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_n", F.when(F.col(value).isNotNull(), F.col("_n")).otherwise(F.lit(0))))
-    running = Window.partitionBy(key).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
+    running = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(key)
+    whole = Window.partitionBy(*keys)
     ranked = (counted
               .withColumn("_cum", F.sum("_n").over(running))
               .withColumn("_tot", F.sum("_n").over(whole)))
     lo_rank = F.floor((F.col("_tot") + 1) / 2)
     hi_rank = F.floor(F.col("_tot") / 2) + 1
     present = F.col(value).isNotNull() & (F.col("_tot") > 0)
-    result = ranked.groupBy(key).agg(
+    result = ranked.groupBy(*keys).agg(
         F.min(F.when(present & (F.col("_cum") >= lo_rank), F.col(value))).alias("_lo"),
         F.min(F.when(present & (F.col("_cum") >= hi_rank), F.col(value))).alias("_hi"),
         F.max("_tot").alias("_tot"),
     )
-    cols = [F.col(key), ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out)]
+    cols = [*[F.col(k) for k in keys], ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out)]
     if count_out:
         cols.append(F.col("_tot").cast("bigint").alias(count_out))
     return result.select(*cols)
@@ -55,45 +59,74 @@ def group_median(
 
 def values_at_ranks(
     df: DataFrame,
-    col: str,
-    ranks: Sequence[int],
+    wanted: Mapping[str, Callable[[int], Sequence[int]]],
     buckets: int = 64,
     accuracy: int = 10000,
-) -> list:
-    """Values at zero-based ``ranks`` of the ascending non-null ``col`` (repeats counted).
+) -> dict[str, list]:
+    """Values at chosen zero-based ranks of several numeric columns, in three jobs.
 
-    Returns a list aligned with ``ranks``; a rank outside the data gives None.
+    ``wanted`` maps a column to a function of its non-null count n returning
+    the ranks needed (ascending order, repeats counted).  The result maps each
+    column to the values at those ranks (None for a rank outside the data).
+    Columns are compared as doubles, which is exact for integers below 2**53.
+
+    1. One aggregation: non-null count and approximate bucket bounds per column.
+    2. Exact value counts per (column, bucket): only bucket sizes reach the driver.
+    3. A running count inside the few buckets that hold a wanted rank.
     """
-    data = df.select(col).where(F.col(col).isNotNull())
-    counts = data.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    cols = list(wanted)
     probs = [i / buckets for i in range(1, buckets)]
-    row = data.agg(F.percentile_approx(col, probs, accuracy).alias("b")).first()
-    bounds = sorted(set(row["b"] or []))
-    if bounds:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(arr, lambda b: b < F.col(col)))
-    else:
-        bucket = F.lit(0)
-    counts = counts.withColumn("_bucket", bucket)
-    sizes = sorted((r["_bucket"], r["n"]) for r in
-                   counts.groupBy("_bucket").agg(F.sum("_n").alias("n")).collect())
-    wanted: dict[int, tuple[int, int]] = {}
-    start = 0
-    for b, n in sizes:
-        for r in ranks:
-            if start <= r < start + n:
-                wanted[r] = (b, r - start)
-        start += n
-    if not wanted:
-        return [None for _ in ranks]
-    needed = sorted({b for b, _ in wanted.values()})
-    running = Window.partitionBy("_bucket").orderBy(col).rowsBetween(
+    stats = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)],
+                   *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"b{i}")
+                     for i, c in enumerate(cols)]).first()
+    melted = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)
+    ])).alias("x")).select("x.m", "x.v").where(F.col("v").isNotNull())
+    bucket = F.lit(0)
+    for i in range(len(cols)):
+        bounds = sorted(set(stats[f"b{i}"] or []))
+        if bounds:
+            arr = F.array(*[F.lit(b) for b in bounds])
+            bucket = F.when(F.col("m") == i, F.size(F.filter(arr, lambda b: b < F.col("v")))).otherwise(bucket)
+    counts = melted.groupBy("m", "v").agg(F.count(F.lit(1)).alias("_n")).withColumn("_bucket", bucket)
+    sizes: dict[int, list] = {}
+    for r in counts.groupBy("m", "_bucket").agg(F.sum("_n").alias("n")).collect():
+        sizes.setdefault(r["m"], []).append((r["_bucket"], r["n"]))
+    targets: list[tuple[int, int, int]] = []  # (column index, bucket, offset) per wanted rank
+    rank_lists = {}
+    for i, c in enumerate(cols):
+        ranks = list(wanted[c](stats[f"n{i}"]))
+        rank_lists[c] = ranks
+        start = 0
+        placed = {}
+        for b, n in sorted(sizes.get(i, [])):
+            for r in ranks:
+                if start <= r < start + n:
+                    placed[r] = (i, b, r - start)
+            start += n
+        targets += [placed[r] for r in ranks if r in placed]
+    result = {c: [None] * len(rank_lists[c]) for c in cols}
+    if not targets:
+        return result
+    needed = F.lit(False)
+    for i, b, _ in set(targets):
+        needed = needed | ((F.col("m") == i) & (F.col("_bucket") == b))
+    running = Window.partitionBy("m", "_bucket").orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    inside = (counts.where(F.col("_bucket").isin(needed))
-              .withColumn("_cum", F.sum("_n").over(running)))
+    inside = counts.where(needed).withColumn("_cum", F.sum("_n").over(running))
     picks = inside.agg(*[
-        F.min(F.when((F.col("_bucket") == b) & (F.col("_cum") > off), F.col(col))).alias(f"r{i}")
-        for i, (b, off) in enumerate(wanted[r] for r in ranks if r in wanted)
+        F.min(F.when((F.col("m") == i) & (F.col("_bucket") == b) & (F.col("_cum") > off), F.col("v")))
+        .alias(f"t{j}") for j, (i, b, off) in enumerate(targets)
     ]).first()
-    values = iter(picks)
-    return [next(values) if r in wanted else None for r in ranks]
+    j = 0
+    for i, c in enumerate(cols):
+        start = 0
+        placed = set()
+        for b, n in sorted(sizes.get(i, [])):
+            placed |= {r for r in rank_lists[c] if start <= r < start + n}
+            start += n
+        for k, r in enumerate(rank_lists[c]):
+            if r in placed:
+                result[c][k] = picks[f"t{j}"]
+                j += 1
+    return result

@@ -95,3 +95,58 @@ def repeat_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_country_summary(clean_customers(spark, data_dir))
+
+
+def _totals(spark: SparkSession, data_dir: str):
+    lf = line_financials(spark, data_dir)
+    return lf, customers.customer_totals(lf)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    lf = line_financials(spark, data_dir)
+    return customers.customer_rfm_scores(customers.customer_totals(lf), customers.reference_date(lf))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    lf, totals = _totals(spark, data_dir)
+    return customers.cohort_retention(lf, totals)
+
+
+def signup_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, totals = _totals(spark, data_dir)
+    return customers.signup_to_first_purchase(clean_customers(spark, data_dir), totals)
+
+
+def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.country_revenue(line_financials(spark, data_dir), clean_customers(spark, data_dir))
+
+
+def repeat_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_rate_by_segment(customer_behavior(spark, data_dir))
+
+
+def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    lf, totals = _totals(spark, data_dir)
+    return customers.monthly_active_customers(lf, totals)
+
+
+def product_monthly_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.product_monthly_median_price(clean_transactions(spark, data_dir))
+
+
+def median_price_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.median_price_by_product(tables.read_transactions(spark, data_dir))
+
+
+def missing_status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.missing_status_rows(tables.read_transactions(spark, data_dir))
+
+
+def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.standardize_dates_lookup(
+        tables.read_transactions(spark, data_dir).select("transaction_date"),
+        tables.read_customers(spark, data_dir).select("signup_date"))
+
+
+def standardize_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.standardize_country_lookup(tables.read_customers(spark, data_dir))
