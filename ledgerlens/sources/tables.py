@@ -49,8 +49,8 @@ def read_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def _decimal_to_long(col):
     # Whole numbers written as "2.0" are accepted; "2.5" or "two" are not.
-    d = F.try_cast(col, "decimal(38,10)")
-    return F.when(d == F.floor(d), F.try_cast(d, "bigint"))
+    d = col.try_cast("decimal(38,10)")
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def read_csv_table(
@@ -87,7 +87,7 @@ def read_csv_table(
         elif type_name == "date":
             value = F.try_to_date(text, "yyyy-MM-dd")
         else:
-            value = F.try_cast(text, type_name)
+            value = text.try_cast(type_name)
         if strict and type_name != "string":
             value = F.when(text.isNotNull() & value.isNull(),
                            F.raise_error(F.concat(F.lit(f"{path}: column {f.name} cannot read "), text))
