@@ -57,6 +57,24 @@ def group_median(
     return result.select(*cols)
 
 
+def median_from_counts(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    n: str,
+    out: str = "median_value",
+) -> DataFrame:
+    """Exact median per key from (key, value, count) rows; even counts take the two middles' mean."""
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counts.where(F.col(value).isNotNull() & (F.col(n) > 0))
+              .withColumn("_cum", F.sum(n).over(running))
+              .withColumn("_tot", F.sum(n).over(Window.partitionBy(*keys))))
+    return (ranked.groupBy(*keys)
+            .agg(F.min(F.when(F.col("_cum") >= F.floor((F.col("_tot") + 1) / 2), F.col(value))).alias("_lo"),
+                 F.min(F.when(F.col("_cum") >= F.floor(F.col("_tot") / 2) + 1, F.col(value))).alias("_hi"))
+            .select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out)))
+
+
 def values_at_ranks(
     df: DataFrame,
     wanted: Mapping[str, Callable[[int], Sequence[int]]],
