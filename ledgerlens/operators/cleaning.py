@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.country import standardize_country
-from ledgerlens.functions.dates import parse_date_text
+from ledgerlens.functions.dates import DATE_PATTERNS, parse_date_text
 from ledgerlens.functions.missing import MISSING_TOKENS, null_missing, null_missing_text
 from ledgerlens.operators.order_stats import group_median
 from ledgerlens.session import cut_lineage
@@ -145,3 +145,24 @@ def product_monthly_median_price(clean_transactions_df: DataFrame) -> DataFrame:
             .where(F.col("transaction_date").isNotNull() & F.col("price").isNotNull())
             .withColumn("month", F.date_format("transaction_date", "yyyy-MM")))
     return group_median(rows, ["product_id", "month"], "price", out="median_price", count_out="line_count")
+
+
+def infer_single_format(df: DataFrame, col: str, order_by: list[str],
+                        patterns=DATE_PATTERNS) -> tuple[str | None, DataFrame]:
+    """Parse ``col`` with one format guessed from its first value, as some CSV readers do.
+
+    The first non-missing value in ``order_by`` order picks the first pattern
+    of the list that reads it; every value is then read with that pattern
+    alone, so values written another way become null.  Returns the pattern
+    (None when nothing reads) and the frame with ``parsed`` added.
+    """
+    text = null_missing(F.col(col))
+    first = (df.where(text.isNotNull())
+             .agg(F.min_by(text, F.struct(*[F.col(c) for c in order_by])).alias("v")))
+    which = first.select(F.coalesce(*[
+        F.when(parse_date_text(F.col("v"), [p]).isNotNull(), F.lit(i)) for i, p in enumerate(patterns)
+    ]).alias("i")).first()["i"]
+    if which is None:
+        return None, df.withColumn("parsed", F.lit(None).cast("date"))
+    pattern = patterns[which]
+    return pattern, df.withColumn("parsed", parse_date_text(text, [pattern]))
