@@ -22,6 +22,9 @@ def _c(col: Column | str) -> Column:
 
 def ratio(a: Column | str, b: Column | str) -> Column:
     """``a / b`` with the report's division rules (see module docstring)."""
+    if isinstance(a, str) and isinstance(b, str):
+        from ledgerlens.functions import sql
+        return F.expr(sql.ratio(sql.ident(a), sql.ident(b)))
     a, b = _c(a).cast("double"), _c(b).cast("double")
     return (
         F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
@@ -34,16 +37,25 @@ def ratio(a: Column | str, b: Column | str) -> Column:
 
 def pct(a: Column | str, b: Column | str) -> Column:
     """``ratio(a, b) * 100``: divide first, then scale."""
+    if isinstance(a, str) and isinstance(b, str):
+        from ledgerlens.functions import sql
+        return F.expr(sql.pct(sql.ident(a), sql.ident(b)))
     return ratio(a, b) * F.lit(100.0)
 
 
 def money(col: Column | str) -> Column:
     """Cast a double amount to the exact money type."""
+    if isinstance(col, str):
+        from ledgerlens.functions import sql
+        return F.expr(sql.money(sql.ident(col)))
     return _c(col).cast(MONEY_TYPE)
 
 
 def money_sum(col: Column | str) -> Column:
     """Exact sum of a double amount, skipping nulls, 0 when there are none, as double."""
+    if isinstance(col, str):
+        from ledgerlens.functions import sql
+        return F.expr(sql.money_sum(sql.ident(col)))
     return F.coalesce(F.sum(money(col)), F.lit(0).cast(MONEY_TYPE)).cast("double")
 
 

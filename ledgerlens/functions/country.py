@@ -41,6 +41,9 @@ def country_key(col: Column) -> Column:
 
 def standardize_country(col: Column | str, mapping: Mapping[str, str] = COUNTRY_NAMES) -> Column:
     """Map a country spelling to its standard name, keeping unknown values as stored."""
-    c = F.col(col) if isinstance(col, str) else col
+    if isinstance(col, str):
+        from ledgerlens.functions import sql
+        return F.expr(sql.country(sql.ident(col), mapping))
+    c = col
     lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     return F.coalesce(F.try_element_at(lookup, country_key(c)), c)

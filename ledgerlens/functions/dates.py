@@ -52,8 +52,10 @@ def parse_date_text(col: Column | str, patterns: Sequence[str] = DATE_PATTERNS)
     the session's ANSI setting.  Passing a one-pattern list reads every value
     with that single format.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    text = normalize_date_text(c)
+    if isinstance(col, str):
+        from ledgerlens.functions import sql
+        return F.expr(sql.date_text(sql.ident(col), patterns))
+    text = normalize_date_text(col)
     attempts = []
     for p in patterns:
         parsed = F.try_to_date(text, p)

@@ -22,8 +22,10 @@ MISSING_TOKENS: tuple[str, ...] = (
 
 def null_missing(col: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Return the text column with every missing-value token turned into null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(~c.isin(list(tokens)), c)
+    if isinstance(col, str):
+        from ledgerlens.functions import sql
+        return F.expr(sql.missing(sql.ident(col), tokens))
+    return F.when(~col.isin(list(tokens)), col)
 
 
 def null_missing_text(
@@ -39,4 +41,6 @@ def null_missing_text(
     wanted = text_cols if columns is None else set(columns) & text_cols
     if not wanted:
         return df
-    return df.withColumns({c: null_missing(F.col(c), tokens) for c in df.columns if c in wanted})
+    from ledgerlens.functions import sql
+    return df.selectExpr(*[f"{sql.missing(sql.ident(c), tokens)} AS {sql.ident(c)}" if c in wanted else sql.ident(c)
+                           for c in df.columns])

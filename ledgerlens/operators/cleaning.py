@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import sql
 from ledgerlens.functions.country import standardize_country
 from ledgerlens.functions.dates import DATE_PATTERNS, parse_date_text
 from ledgerlens.functions.missing import MISSING_TOKENS, null_missing, null_missing_text
@@ -45,8 +46,10 @@ def filter_date_range(df: DataFrame, col: str, start: DateBound = None, end: Dat
 
 def flag_and_fill(df: DataFrame, col: str, flag: str, fill) -> DataFrame:
     """Add ``flag`` = ``col`` is null, then replace nulls in ``col`` with ``fill``."""
-    return (df.withColumn(flag, F.col(col).isNull())
-              .withColumn(col, F.coalesce(F.col(col), F.lit(fill))))
+    c = sql.ident(col)
+    filled = f"COALESCE({c}, {sql.quote(fill) if isinstance(fill, str) else fill})"
+    return df.selectExpr(*[f"{filled} AS {c}" if x == col else sql.ident(x) for x in df.columns],
+                         f"{c} IS NULL AS {sql.ident(flag)}")
 
 
 def impute_group_median(df: DataFrame, value: str = "price", by: str = "product_id") -> DataFrame:
@@ -57,12 +60,10 @@ def impute_group_median(df: DataFrame, value: str = "price", by: str = "product_
     A row with a null key, or whose group has no value, stays null.
     """
     medians = group_median(df, by, value, out="_median")
-    known = df.where(F.col(value).isNotNull())
-    missing = (df.where(F.col(value).isNull())
-               .join(medians, on=by, how="left")
-               .withColumn(value, F.col("_median"))
-               .drop("_median")
-               .select(*df.columns))
+    v = sql.ident(value)
+    known = df.where(f"{v} IS NOT NULL")
+    missing = (df.where(f"{v} IS NULL").join(medians, on=by, how="left")
+               .selectExpr(*[f"_median AS {v}" if x == value else sql.ident(x) for x in df.columns]))
     return known.unionByName(missing)
 
 
@@ -79,14 +80,15 @@ def parse_date_column(df: DataFrame, col: str, max_lookup: int = MAX_DATE_LOOKUP
     to every row after its size is checked.  When the lookup is too large to
     broadcast, each row is parsed in place instead; both give the same result.
     """
-    raw = F.col(col)
-    lookup = (df.select(raw.alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
-              .withColumn("_parsed", parse_date_text(null_missing(F.col("_raw")))))
+    c = sql.ident(col)
+    lookup = (df.selectExpr(f"{c} AS _raw").where("_raw IS NOT NULL").distinct()
+              .selectExpr("_raw", f"{sql.date_text(sql.missing('_raw'))} AS _parsed"))
     lookup = cut_lineage(lookup)
     if lookup.count() > max_lookup:
-        return df.withColumn(col, parse_date_text(null_missing(raw)))
-    joined = df.join(F.broadcast(lookup), raw == F.col("_raw"), "left")
-    return joined.select(*[F.col("_parsed").alias(c) if c == col else F.col(f"`{c}`") for c in df.columns])
+        return df.selectExpr(*[f"{sql.date_text(sql.missing(c))} AS {c}" if x == col else sql.ident(x)
+                               for x in df.columns])
+    joined = df.join(F.broadcast(lookup), F.expr(f"{c} = _raw"), "left")
+    return joined.selectExpr(*[f"_parsed AS {c}" if x == col else sql.ident(x) for x in df.columns])
 
 
 def clean_transactions(transactions: DataFrame, start: DateBound = None, end: DateBound = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.arith import pct
+from ledgerlens.functions import sql
 
 LINE_COLUMNS = [
     "transaction_id", "customer_id", "product_id", "transaction_date", "quantity", "price",
@@ -23,20 +23,20 @@ LINE_COLUMNS = [
 
 def join_products(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Left join on ``product_id`` with null-safe equality, keeping the line's key."""
-    t = transactions.alias("t")
-    p = products.select("product_id", "product_name", "category", "cost_price").alias("p")
-    return t.join(p, F.col("t.product_id").eqNullSafe(F.col("p.product_id")), "left").select(
-        "t.*", "p.product_name", "p.category", "p.cost_price")
+    p = products.selectExpr("product_id AS _pid", "product_name", "category", "cost_price")
+    joined = transactions.join(p, F.expr("product_id <=> _pid"), "left")
+    return joined.drop("_pid")
 
 
 def add_line_measures(joined: DataFrame) -> DataFrame:
     """Month, cost, selling amount, profit and markup of each line (nulls propagate)."""
-    return joined.withColumns({
-        "month": F.date_format("transaction_date", "yyyy-MM"),
-        "cost_amount": F.col("cost_price") * F.col("quantity"),
-        "selling_amount": F.col("price") * F.col("quantity"),
-    }).withColumn("profit", F.col("selling_amount") - F.col("cost_amount")).withColumn(
-        "profit_pct", pct("profit", "cost_amount"))
+    measured = joined.selectExpr(
+        "*",
+        "date_format(transaction_date, 'yyyy-MM') AS month",
+        "cost_price * quantity AS cost_amount",
+        "price * quantity AS selling_amount")
+    return measured.selectExpr("*", "selling_amount - cost_amount AS profit").selectExpr(
+        "*", f"{sql.pct('profit', 'cost_amount')} AS profit_pct")
 
 
 def line_financials(clean_transactions: DataFrame, clean_products: DataFrame) -> DataFrame:

@@ -31,30 +31,25 @@ def group_median(
     of non-null values.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    present_keys = F.lit(True)
-    for k in keys:
-        present_keys = present_keys & F.col(k).isNotNull()
-    counted = (df.where(present_keys)
-               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_n", F.when(F.col(value).isNotNull(), F.col("_n")).otherwise(F.lit(0))))
-    running = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = (counted
-              .withColumn("_cum", F.sum("_n").over(running))
-              .withColumn("_tot", F.sum("_n").over(whole)))
-    lo_rank = F.floor((F.col("_tot") + 1) / 2)
-    hi_rank = F.floor(F.col("_tot") / 2) + 1
-    present = F.col(value).isNotNull() & (F.col("_tot") > 0)
+    ks = ", ".join(f"`{k}`" for k in keys)
+    v = f"`{value}`"
+    present = " AND ".join(f"`{k}` IS NOT NULL" for k in keys)
+    counted = (df.where(present).groupBy(*keys, value).agg(F.expr("count(1) AS _c"))
+               .selectExpr(ks, v, f"CASE WHEN {v} IS NOT NULL THEN _c ELSE 0 END AS _n"))
+    ranked = counted.selectExpr(
+        ks, v,
+        f"sum(_n) OVER (PARTITION BY {ks} ORDER BY {v} ASC NULLS FIRST "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum",
+        f"sum(_n) OVER (PARTITION BY {ks}) AS _tot")
+    present_value = f"{v} IS NOT NULL AND _tot > 0"
     result = ranked.groupBy(*keys).agg(
-        F.min(F.when(present & (F.col("_cum") >= lo_rank), F.col(value))).alias("_lo"),
-        F.min(F.when(present & (F.col("_cum") >= hi_rank), F.col(value))).alias("_hi"),
-        F.max("_tot").alias("_tot"),
-    )
-    cols = [*[F.col(k) for k in keys], ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out)]
+        F.expr(f"min(CASE WHEN {present_value} AND _cum >= floor((_tot + 1) / 2) THEN {v} END) AS _lo"),
+        F.expr(f"min(CASE WHEN {present_value} AND _cum >= floor(_tot / 2) + 1 THEN {v} END) AS _hi"),
+        F.expr("max(_tot) AS _tot"))
+    cols = [ks, f"CAST((_lo + _hi) / 2 AS DOUBLE) AS `{out}`"]
     if count_out:
-        cols.append(F.col("_tot").cast("bigint").alias(count_out))
-    return result.select(*cols)
+        cols.append(f"CAST(_tot AS BIGINT) AS `{count_out}`")
+    return result.selectExpr(*cols)
 
 
 def median_from_counts(
