@@ -5,22 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest number of an order's products paired inside one join block.
+CHUNK = 64
 
-def basket_pairs(clean_transactions: DataFrame, min_orders: int = 3) -> DataFrame:
+
+def basket_pairs(clean_transactions: DataFrame, min_orders: int = 3, chunk: int = CHUNK) -> DataFrame:
     """Unordered product pairs (a < b) found together in at least ``min_orders`` orders.
 
     A pair can only reach ``min_orders`` if each of its products does, so
     orders are first reduced to their distinct products with enough orders of
-    their own; only those are paired within each order.  Repeated lines count
-    once per order.
+    their own.  An order with many such products is cut into chunks of at
+    most ``chunk`` products, and each pair of chunks is joined as its own
+    block, so one very large order spreads over many tasks instead of
+    building all its pairs in one.  Repeated lines count once per order.
     """
-    items = (clean_transactions.where(F.col("transaction_id").isNotNull() & F.col("product_id").isNotNull())
+    items = (clean_transactions.where("transaction_id IS NOT NULL AND product_id IS NOT NULL")
              .select("transaction_id", "product_id").distinct())
-    frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
-                .where(F.col("_orders") >= min_orders).select("product_id"))
+    frequent = (items.groupBy("product_id").agg(F.expr("count(1) AS _orders"))
+                .where(f"_orders >= {int(min_orders)}").select("product_id"))
     kept = items.join(frequent, "product_id", "left_semi")
-    a = kept.select("transaction_id", F.col("product_id").alias("product_a"))
-    b = kept.select("transaction_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "transaction_id").where(F.col("product_a") < F.col("product_b"))
-    return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
-            .where(F.col("orders") >= min_orders))
+    sizes = kept.groupBy("transaction_id").agg(F.expr(f"CAST(ceil(count(1) / {int(chunk)}) AS INT) AS _chunks"))
+    placed = kept.join(sizes, "transaction_id").selectExpr(
+        "transaction_id", "product_id", "_chunks", "pmod(hash(product_id), _chunks) AS _chunk")
+    left = placed.selectExpr("transaction_id", "product_id AS a", "_chunk AS ci",
+                             "explode(sequence(_chunk, _chunks - 1)) AS cj")
+    right = placed.selectExpr("transaction_id", "product_id AS b", "_chunk AS cj",
+                              "explode(sequence(0, _chunk)) AS ci")
+    blocks = left.join(right, ["transaction_id", "ci", "cj"])
+    pairs = blocks.where("(ci = cj AND a < b) OR (ci < cj AND a <> b)").selectExpr(
+        "least(a, b) AS product_a", "greatest(a, b) AS product_b")
+    return (pairs.groupBy("product_a", "product_b").agg(F.expr("count(1) AS orders"))
+            .where(f"orders >= {int(min_orders)}"))

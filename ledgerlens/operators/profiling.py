@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import sql
 from ledgerlens.functions.missing import null_missing_text
 
 PROFILE_SCHEMA = ("table_name string, column_name string, dtype string, non_null_count bigint, "
@@ -19,30 +20,34 @@ PROFILE_SCHEMA = ("table_name string, column_name string, dtype string, non_null
 
 
 def profile_columns_of(name: str, df: DataFrame) -> DataFrame:
-    """Profile every column of one table (missing tokens in text count as null)."""
+    """Profile every column of one table (missing tokens in text count as null).
+
+    Present counts and sample values come from one plain aggregation.  Each
+    column's exact distinct count is its own branch reading only that column,
+    so no row is expanded once per column and the branches run side by side.
+    """
     cleaned = null_missing_text(df)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cleaned.columns):
-        col = F.col(f"`{c}`")
-        aggs += [F.count(col).alias(f"_nn{i}"),
-                 F.count_distinct(col).alias(f"_u{i}"),
-                 F.first(col, ignorenulls=True).cast("string").alias(f"_s{i}")]
-    row = cleaned.agg(*aggs)
-    rows = F.col("_rows")
-    structs = []
-    for i, f in enumerate(cleaned.schema.fields):
-        nulls = rows - F.col(f"_nn{i}")
-        structs.append(F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("dtype"),
-            F.col(f"_nn{i}").cast("bigint").alias("non_null_count"),
-            nulls.cast("bigint").alias("null_count"),
-            F.when(rows > 0, F.bround(nulls / rows * 100, 2)).alias("null_pct"),
-            F.col(f"_u{i}").cast("bigint").alias("unique_count"),
-            F.col(f"_s{i}").alias("sample_value"),
-        ))
-    return row.select(F.inline(F.array(*structs)))
+    cols = [f"`{c}`" for c in cleaned.columns]
+    base = cleaned.agg(
+        F.expr("count(1) AS _rows"),
+        *[F.expr(f"count({c}) AS _nn{i}") for i, c in enumerate(cols)],
+        *[F.expr(f"CAST(first({c}, true) AS STRING) AS _s{i}") for i, c in enumerate(cols)])
+    per_column = base.selectExpr("inline(array({}))".format(", ".join(
+        f"named_struct('idx', {i}, 'column_name', {sql.quote(f.name)}, 'dtype', "
+        f"{sql.quote(f.dataType.simpleString())}, 'rows', _rows, 'nn', _nn{i}, 'sample', _s{i})"
+        for i, f in enumerate(cleaned.schema.fields))))
+    distinct = None
+    for i, c in enumerate(cols):
+        one = (cleaned.selectExpr(f"{c} AS v").where("v IS NOT NULL").distinct()
+               .agg(F.expr(f"{i} AS idx"), F.expr("count(1) AS unique_count")))
+        distinct = one if distinct is None else distinct.unionByName(one)
+    return per_column.join(distinct, "idx").selectExpr(
+        f"{sql.quote(name)} AS table_name", "column_name", "dtype",
+        "CAST(nn AS BIGINT) AS non_null_count",
+        "CAST(rows - nn AS BIGINT) AS null_count",
+        "CASE WHEN rows > 0 THEN bround((rows - nn) / rows * 100, 2) END AS null_pct",
+        "CAST(unique_count AS BIGINT) AS unique_count",
+        "sample AS sample_value")
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -83,3 +83,17 @@ def test_forecast_shape(spark, small):
     rows = analytics.revenue_forecast(spark, small).collect()
     assert [r.month for r in rows] == ["2025-01", "2025-02", "2025-03"]
     assert all(r.forecast_revenue >= 0 for r in rows)
+
+
+def test_basket_pairs_large_orders_split_in_chunks(spark):
+    from ledgerlens.operators.baskets import basket_pairs
+    # Made-up orders: order 1 holds 40 products, orders 2 and 3 repeat some of them.
+    rows = [(1, p) for p in range(40)] + [(2, p) for p in range(0, 40, 3)] + [(3, p) for p in range(0, 40, 2)]
+    df = spark.createDataFrame(rows + rows[:5], "transaction_id bigint, product_id bigint")
+    orders = defaultdict(set)
+    for o, p in rows:
+        orders[o].add(p)
+    counts = Counter(pr for items in orders.values() for pr in combinations(sorted(items), 2))
+    expected = {k: v for k, v in counts.items() if v >= 2}
+    got = {(r.product_a, r.product_b): r.orders for r in basket_pairs(df, 2, chunk=4).collect()}
+    assert got == expected
