@@ -97,3 +97,36 @@ def test_basket_pairs_large_orders_split_in_chunks(spark):
     expected = {k: v for k, v in counts.items() if v >= 2}
     got = {(r.product_a, r.product_b): r.orders for r in basket_pairs(df, 2, chunk=4).collect()}
     assert got == expected
+
+
+def test_forecast_backtest_error(spark, data_root):
+    from ledgerlens.operators import models, sales
+    monthly = sales.monthly_trends(reports.line_financials(spark, f"{data_root}/sf0.1"))
+    months = sorted(r.month for r in monthly.select("month").collect())
+    train, held = months[:-3], months[-3:]
+    forecast = {r.month: r.forecast_revenue for r in
+                models.revenue_forecast(monthly.where(F.col("month").isin(train))).collect()}
+    actual = {r.month: r.total_revenue for r in monthly.where(F.col("month").isin(held)).collect()}
+    assert sorted(forecast) == held
+    mape = sum(abs(forecast[m] - actual[m]) / actual[m] for m in held) / 3
+    assert mape <= 0.25
+
+
+def test_kmeans_members_nearest_own_mean(spark, small):
+    from ledgerlens.operators import customers, models
+    lf = reports.line_financials(spark, small)
+    measures = models.rfm_measures(customers.customer_totals(lf), customers.reference_date(lf))
+    clusters = models.rfm_kmeans(measures)
+    feats = ["recency_days", "frequency", "monetary"]
+    rows = measures.join(clusters, "customer_id").collect()
+    n = len(rows)
+    mean = {c: sum(r[c] for r in rows) / n for c in feats}
+    sd = {c: math.sqrt(sum((r[c] - mean[c]) ** 2 for r in rows) / n) or 1.0 for c in feats}
+    z = [([(r[c] - mean[c]) / sd[c] for c in feats], r.cluster) for r in rows]
+    centers = {}
+    for k in {c for _, c in z}:
+        members = [v for v, c in z if c == k]
+        centers[k] = [sum(v[j] for v in members) / len(members) for j in range(3)]
+    assert len(centers) == 4
+    dist = lambda v, c: sum((a - b) ** 2 for a, b in zip(v, c))
+    assert all(dist(v, centers[k]) <= min(dist(v, c) for c in centers.values()) + 1e-9 for v, k in z)
