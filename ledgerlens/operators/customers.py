@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import sql
 from ledgerlens.functions.arith import money, money_sum, pct, ratio
 from ledgerlens.operators.order_stats import values_at_ranks
 from ledgerlens.session import cut_lineage
@@ -37,20 +38,20 @@ def reference_date(lines: DataFrame) -> DataFrame:
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Per non-null customer: orders, units, revenue, mean line value, first and last purchase."""
-    per_order = (lines.where(F.col("customer_id").isNotNull())
+    per_order = (lines.where("customer_id IS NOT NULL")
                  .groupBy("customer_id", "transaction_id")
-                 .agg(F.sum("quantity").alias("_qty"),
-                      F.sum(money("selling_amount")).alias("_rev"),
-                      F.count("selling_amount").alias("_priced"),
-                      F.min("transaction_date").alias("_first"),
-                      F.max("transaction_date").alias("_last")))
+                 .agg(F.expr("sum(quantity) AS _qty"),
+                      F.expr(f"sum({sql.money('selling_amount')}) AS _rev"),
+                      F.expr("count(selling_amount) AS _priced"),
+                      F.expr("min(transaction_date) AS _first"),
+                      F.expr("max(transaction_date) AS _last")))
     return per_order.groupBy("customer_id").agg(
-        F.count("transaction_id").alias("total_transactions"),
-        F.coalesce(F.sum("_qty"), F.lit(0)).cast("bigint").alias("total_quantity"),
-        F.coalesce(F.sum("_rev"), F.lit(0)).cast("double").alias("total_revenue"),
-        ratio(F.sum("_rev").cast("double"), F.sum("_priced")).alias("avg_order_value"),
-        F.min("_first").alias("first_purchase"),
-        F.max("_last").alias("last_purchase"),
+        F.expr("count(transaction_id) AS total_transactions"),
+        F.expr("CAST(COALESCE(sum(_qty), 0) AS BIGINT) AS total_quantity"),
+        F.expr("CAST(COALESCE(sum(_rev), 0) AS DOUBLE) AS total_revenue"),
+        F.expr(f"{sql.ratio('CAST(sum(_rev) AS DOUBLE)', 'sum(_priced)')} AS avg_order_value"),
+        F.expr("min(_first) AS first_purchase"),
+        F.expr("max(_last) AS last_purchase"),
     )
 
 
@@ -64,10 +65,11 @@ def tercile_edges(customers: DataFrame, value: str = "total_revenue") -> tuple:
 def label_segments(customers: DataFrame, e1, e2, value: str = "total_revenue",
                    labels: Sequence[str] = SEGMENTS) -> DataFrame:
     """Low when value <= e1, Medium when <= e2, else High; equal values share a label."""
-    v = F.col(value)
-    seg = (F.when(v.isNull(), F.lit(None).cast("string"))
-           .when(v <= F.lit(e1), labels[0]).when(v <= F.lit(e2), labels[1]).otherwise(labels[2]))
-    return customers.withColumn("value_segment", seg)
+    v = sql.ident(value)
+    lit = lambda x: "CAST(NULL AS DOUBLE)" if x is None else f"CAST({float(x)!r} AS DOUBLE)"
+    seg = (f"CASE WHEN {v} IS NULL THEN CAST(NULL AS STRING) WHEN {v} <= {lit(e1)} THEN {sql.quote(labels[0])} "
+           f"WHEN {v} <= {lit(e2)} THEN {sql.quote(labels[1])} ELSE {sql.quote(labels[2])} END")
+    return customers.selectExpr("*", f"{seg} AS value_segment")
 
 
 def customer_behavior(lines: DataFrame) -> DataFrame:
@@ -80,8 +82,10 @@ def customer_behavior(lines: DataFrame) -> DataFrame:
 def top_customers(behavior: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest revenue (ties: smaller id), with position."""
     top = behavior.orderBy(F.desc("total_revenue"), F.asc("customer_id")).limit(n)
-    w = Window.orderBy(F.desc("total_revenue"), F.asc("customer_id"))
-    return top.select(F.row_number().over(w).cast("int").alias("position"), *BEHAVIOR_COLUMNS)
+    # At most n rows reach the ranking window.
+    return top.selectExpr(
+        "CAST(row_number() OVER (ORDER BY total_revenue DESC, customer_id) AS INT) AS position",
+        *BEHAVIOR_COLUMNS)
 
 
 def segment_summary(behavior: DataFrame, labels: Sequence[str] = SEGMENTS) -> DataFrame:
@@ -100,10 +104,6 @@ def segment_summary(behavior: DataFrame, labels: Sequence[str] = SEGMENTS) -> Da
                     "avg_revenue_per_customer", "revenue_pct"))
 
 
-def _cutoffs(ref: DataFrame, periods: Sequence[int]) -> DataFrame:
-    return ref.select(*[F.add_months("ref_date", -n).alias(f"_c{n}") for n in periods])
-
-
 def customer_windows(lines: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
     """Per customer: last dated purchase and distinct orders on or after each cutoff.
 
@@ -111,39 +111,37 @@ def customer_windows(lines: DataFrame, periods: Sequence[int] = PERIODS) -> Data
     (clamped to month end).  The one-row cutoff table is joined to every
     customer row by a broadcast nested-loop join.
     """
-    ref = reference_date(lines)
-    per_order = (lines.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    cutoffs = lines.agg(*[F.expr(f"add_months(max(transaction_date), -{n}) AS _c{n}") for n in periods])
+    per_order = (lines.where("customer_id IS NOT NULL AND transaction_date IS NOT NULL")
                  .groupBy("customer_id", "transaction_id")
-                 .agg(F.max("transaction_date").alias("_d")))
-    joined = per_order.crossJoin(F.broadcast(_cutoffs(ref, periods)))
+                 .agg(F.expr("max(transaction_date) AS _d")))
+    joined = per_order.crossJoin(F.broadcast(cutoffs))
     return joined.groupBy("customer_id").agg(
-        F.max("_d").alias("last_date"),
-        *[F.count_if(F.col("transaction_id").isNotNull() & (F.col("_d") >= F.col(f"_c{n}"))).alias(f"_o{n}")
-          for n in periods],
-        *[F.first(f"_c{n}").alias(f"_c{n}") for n in periods],
+        F.expr("max(_d) AS last_date"),
+        *[F.expr(f"count_if(transaction_id IS NOT NULL AND _d >= _c{n}) AS _o{n}") for n in periods],
+        *[F.expr(f"first(_c{n}) AS _c{n}") for n in periods],
     )
 
 
 def _per_period(summary_row: DataFrame, periods: Sequence[int], value_expr, out: str, out_type: str):
     parts = ", ".join(f"{n}, {value_expr.format(n=n)}" for n in periods)
-    return summary_row.selectExpr(f"stack({len(periods)}, {parts}) as (period_months, {out})").select(
-        F.col("period_months").cast("int"), F.col(out).cast(out_type))
+    return summary_row.selectExpr(f"stack({len(periods)}, {parts}) as (period_months, {out})").selectExpr(
+        "CAST(period_months AS INT) AS period_months", f"CAST({out} AS {out_type}) AS {out}")
 
 
 def active_customers_summary(lines: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
     """Distinct customers with a line on or after each trailing-window cutoff (always one row per period)."""
     w = customer_windows(lines, periods)
-    counts = w.agg(*[F.count_if(F.col("last_date") >= F.col(f"_c{n}")).alias(f"a{n}") for n in periods])
+    counts = w.agg(*[F.expr(f"count_if(last_date >= _c{n}) AS a{n}") for n in periods])
     return _per_period(counts, periods, "a{n}", "active_customers", "bigint")
 
 
 def repeat_customer_summary(lines: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
     """Share of each window's active customers with more than one distinct order in it."""
     w = customer_windows(lines, periods)
-    counts = w.agg(*[F.count_if(F.col("last_date") >= F.col(f"_c{n}")).alias(f"a{n}") for n in periods],
-                   *[F.count_if(F.col(f"_o{n}") > 1).alias(f"r{n}") for n in periods])
-    rates = counts.select(*[F.when(F.col(f"a{n}") > 0, F.col(f"r{n}") / F.col(f"a{n}") * 100)
-                            .alias(f"p{n}") for n in periods])
+    counts = w.agg(*[F.expr(f"count_if(last_date >= _c{n}) AS a{n}") for n in periods],
+                   *[F.expr(f"count_if(_o{n} > 1) AS r{n}") for n in periods])
+    rates = counts.selectExpr(*[f"CASE WHEN a{n} > 0 THEN r{n} / a{n} * 100 END AS p{n}" for n in periods])
     return _per_period(rates, periods, "p{n}", "repeat_customer_rate_pct", "double")
 
 
