@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.missing import MISSING_TOKENS, null_missing
+from ledgerlens.functions import sql
+from ledgerlens.functions.missing import MISSING_TOKENS
 
 # One field after a comma: a quoted field (doubled quotes inside, optionally
 # followed by stray text or running to the end of the line) or plain text.
@@ -41,62 +42,60 @@ QUARANTINE_SCHEMA = "file_name string, line_number bigint, line string, reason s
 MAX_BROADCAST_HEADERS = 1_000_000
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
+def split_csv_sql(line: str) -> str:
+    """SQL text: the fields of a CSV line as an array of text (quotes removed)."""
+    unquote = (f"CASE WHEN startswith(f, '\"') THEN concat(replace(regexp_extract(f, {sql.quote(_QUOTED)}, 1), "
+               f"'\"\"', '\"'), regexp_extract(f, {sql.quote(_QUOTED)}, 2)) ELSE f END")
+    return (f"transform(regexp_extract_all(concat(',', {line}), {sql.quote(FIELD_PATTERN)}, 1), "
+            f"f -> {unquote})")
 
 
 def split_csv_line(line: Column) -> Column:
     """Fields of one CSV line, as an array of text (quotes removed)."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1),
+        lambda f: F.when(f.startswith('"'), F.concat(
+            F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"')),
+            F.regexp_extract(f, _QUOTED, 2))).otherwise(f))
 
 
-def _whole_number(text: Column) -> tuple[Column, Column]:
-    ok = text.rlike(r"^[+-]?[0-9]+(\.0+)?$")
-    value = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
-    return ok & value.isNotNull(), value
-
-
-def _decimal_number(text: Column) -> tuple[Column, Column]:
-    ok = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
-    return ok, text.try_cast("double")
+# Accepted spellings of numbers: whole numbers (ids, quantity) may end in a
+# point and zeros; prices may hold one point.
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def parse_feed(feed: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """Every non-empty data line with its typed fields and a refusal reason (null when accepted)."""
-    headers = (feed.where(F.col("line_number") == 1)
-               .select("file_name", split_csv_line(F.col("line")).alias("_header")))
-    data = feed.where((F.col("line_number") > 1) & (F.col("line") != ""))
+    headers = (feed.where("line_number = 1")
+               .selectExpr("file_name", f"{split_csv_sql('line')} AS _header"))
+    data = feed.where("line_number > 1 AND line <> ''")
     if headers.count() <= MAX_BROADCAST_HEADERS:
         headers = F.broadcast(headers)
-    joined = data.join(headers, "file_name", "left")
-    fields = split_csv_line(F.col("line"))
-    joined = joined.withColumn("_fields", fields)
-    width_ok = F.col("_header").isNotNull() & (F.size("_fields") == F.size("_header"))
-
-    def field(name: str) -> Column:
-        position = F.array_position(F.col("_header"), F.lit(name))
-        value = F.when(width_ok & (position > 0), F.element_at(F.col("_fields"), position.cast("int")))
-        return null_missing(value, tokens)
-
-    cols, checks = {}, []
-    for name in ID_COLUMNS:
-        text = field(name)
-        ok, value = _whole_number(text)
-        cols[name] = value
-        checks.append(text.isNull() | ok)
-    price_text = field("price")
-    price_ok, price_value = _decimal_number(price_text)
-    cols["price"] = price_value
-    checks.append(price_text.isNull() | price_ok)
-    for name in TEXT_COLUMNS:
-        cols[name] = field(name)
-    numbers_ok = F.lit(True)
-    for c in checks:
-        numbers_ok = numbers_ok & c
-    reason = F.when(~width_ok, "field_count").when(~numbers_ok, "bad_number")
-    return joined.select("file_name", "line_number", "line", reason.alias("reason"),
-                         *[c.alias(n) for n, c in cols.items()])
+    joined = data.join(headers, "file_name", "left").selectExpr(
+        "file_name", "line_number", "line", "_header", f"{split_csv_sql('line')} AS _fields")
+    width_ok = "(_header IS NOT NULL AND size(_fields) = size(_header))"
+    names = list(ID_COLUMNS) + ["price"] + list(TEXT_COLUMNS)
+
+    def field(name: str) -> str:
+        pos = f"array_position(_header, {sql.quote(name)})"
+        value = f"CASE WHEN {width_ok} AND {pos} > 0 THEN element_at(_fields, CAST({pos} AS INT)) END"
+        return f"{sql.missing(f'({value})', tokens)} AS `_t_{name}`"
+
+    texts = joined.selectExpr("file_name", "line_number", "line", f"{width_ok} AS _width_ok",
+                              *[field(n) for n in names])
+    checks = [f"(`_t_{n}` IS NULL OR `_t_{n}` RLIKE {sql.quote(WHOLE_NUMBER)})" for n in ID_COLUMNS]
+    checks.append(f"(`_t_price` IS NULL OR `_t_price` RLIKE {sql.quote(DECIMAL_NUMBER)})")
+    values = [f"try_cast(regexp_extract(`_t_{n}`, '^([+-]?[0-9]+)', 1) AS BIGINT)" for n in ID_COLUMNS]
+    # A whole number too large for a bigint is refused like any other bad number.
+    checks += [f"(`_t_{n}` IS NULL OR {v} IS NOT NULL)" for n, v in zip(ID_COLUMNS, values)]
+    reason = (f"CASE WHEN NOT _width_ok THEN 'field_count' WHEN NOT ({' AND '.join(checks)}) "
+              f"THEN 'bad_number' END")
+    return texts.selectExpr(
+        "file_name", "line_number", "line", f"{reason} AS reason",
+        *[f"{v} AS {n}" for n, v in zip(ID_COLUMNS, values)],
+        "try_cast(`_t_price` AS DOUBLE) AS price",
+        *[f"`_t_{n}` AS {n}" for n in TEXT_COLUMNS])
 
 
 def ingest_feed(feed: DataFrame) -> DataFrame:
