@@ -9,32 +9,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.arith import money, money_sum, pct, ratio
+from ledgerlens.functions import sql
+from ledgerlens.functions.arith import money_sum
 
 MONEY_COLS = ("cost_amount", "selling_amount", "profit")
 
 
 def _totals():
-    return [money_sum("cost_amount").alias("total_cost"),
-            money_sum("selling_amount").alias("total_revenue"),
-            money_sum("profit").alias("total_profit")]
+    return [F.expr(f"{sql.money_sum('cost_amount')} AS total_cost"),
+            F.expr(f"{sql.money_sum('selling_amount')} AS total_revenue"),
+            F.expr(f"{sql.money_sum('profit')} AS total_profit")]
 
 
 def totals_by(lines: DataFrame, *keys: str) -> DataFrame:
     """Sums of cost, revenue and profit, and markup, per non-null key combination."""
-    kept = lines
-    for k in keys:
-        kept = kept.where(F.col(k).isNotNull())
-    return (kept.groupBy(*keys).agg(*_totals())
-            .withColumn("profit_pct", pct("total_profit", "total_cost")))
+    kept = lines.where(" AND ".join(f"{sql.ident(k)} IS NOT NULL" for k in keys))
+    return kept.groupBy(*keys).agg(*_totals()).selectExpr(
+        "*", f"{sql.pct('total_profit', 'total_cost')} AS profit_pct")
 
 
 def growth(df: DataFrame, value: str, order: str, partition: list[str] | None = None,
            out: str = "revenue_growth_pct") -> DataFrame:
     """Percent change of ``value`` from the previous row in ``order`` (null for the first)."""
-    w = Window.orderBy(order) if not partition else Window.partitionBy(*partition).orderBy(order)
-    prev = F.lag(value).over(w)
-    return df.withColumn(out, pct(F.col(value) - prev, prev))
+    over = (f"PARTITION BY {', '.join(sql.ident(p) for p in partition)} " if partition else "") + \
+        f"ORDER BY {sql.ident(order)}"
+    prev = f"lag({sql.ident(value)}) OVER ({over})"
+    return df.selectExpr("*", f"{sql.pct(f'{sql.ident(value)} - {prev}', prev)} AS {sql.ident(out)}")
 
 
 def monthly_trends(lines: DataFrame) -> DataFrame:
@@ -61,21 +61,22 @@ def monthly_aov(lines: DataFrame) -> DataFrame:
     Lines are first combined per (month, order), so the distinct count needs
     no row expansion and the month-level shuffle carries one row per order.
     """
-    per_order = (lines.where(F.col("month").isNotNull())
+    per_order = (lines.where("month IS NOT NULL")
                  .groupBy("month", "transaction_id")
-                 .agg(F.sum(money("selling_amount")).alias("_rev")))
+                 .agg(F.expr(f"sum({sql.money('selling_amount')}) AS _rev")))
     return (per_order.groupBy("month")
-            .agg(F.coalesce(F.sum("_rev"), F.lit(0)).cast("double").alias("total_revenue"),
-                 F.count("transaction_id").alias("total_transactions"))
-            .withColumn("aov", ratio("total_revenue", "total_transactions")))
+            .agg(F.expr("CAST(COALESCE(sum(_rev), 0) AS DOUBLE) AS total_revenue"),
+                 F.expr("count(transaction_id) AS total_transactions"))
+            .selectExpr("*", f"{sql.ratio('total_revenue', 'total_transactions')} AS aov"))
 
 
 def top_products(product_metrics_df: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest revenue (ties: smaller id), with position."""
     top = product_metrics_df.orderBy(F.desc("total_revenue"), F.asc("product_id")).limit(n)
-    w = Window.orderBy(F.desc("total_revenue"), F.asc("product_id"))
-    return top.select(F.row_number().over(w).cast("int").alias("position"),
-                      "product_id", "total_revenue", "profit_pct")
+    # At most n rows reach the ranking window.
+    return top.selectExpr(
+        "CAST(row_number() OVER (ORDER BY total_revenue DESC, product_id) AS INT) AS position",
+        "product_id", "total_revenue", "profit_pct")
 
 
 def monthly_category_trends(lines: DataFrame) -> DataFrame:
