@@ -32,12 +32,13 @@ def group_median(
     """
     keys = [key] if isinstance(key, str) else list(key)
     ks = ", ".join(f"`{k}`" for k in keys)
+    key_cols = [f"`{k}`" for k in keys]
     v = f"`{value}`"
     present = " AND ".join(f"`{k}` IS NOT NULL" for k in keys)
     counted = (df.where(present).groupBy(*keys, value).agg(F.expr("count(1) AS _c"))
-               .selectExpr(ks, v, f"CASE WHEN {v} IS NOT NULL THEN _c ELSE 0 END AS _n"))
+               .selectExpr(*key_cols, v, f"CASE WHEN {v} IS NOT NULL THEN _c ELSE 0 END AS _n"))
     ranked = counted.selectExpr(
-        ks, v,
+        *key_cols, v,
         f"sum(_n) OVER (PARTITION BY {ks} ORDER BY {v} ASC NULLS FIRST "
         f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum",
         f"sum(_n) OVER (PARTITION BY {ks}) AS _tot")
@@ -46,7 +47,7 @@ def group_median(
         F.expr(f"min(CASE WHEN {present_value} AND _cum >= floor((_tot + 1) / 2) THEN {v} END) AS _lo"),
         F.expr(f"min(CASE WHEN {present_value} AND _cum >= floor(_tot / 2) + 1 THEN {v} END) AS _hi"),
         F.expr("max(_tot) AS _tot"))
-    cols = [ks, f"CAST((_lo + _hi) / 2 AS DOUBLE) AS `{out}`"]
+    cols = [*key_cols, f"CAST((_lo + _hi) / 2 AS DOUBLE) AS `{out}`"]
     if count_out:
         cols.append(f"CAST(_tot AS BIGINT) AS `{count_out}`")
     return result.selectExpr(*cols)

@@ -196,3 +196,216 @@ WITH c AS ({CLEAN_CUSTOMERS_SQL})
 SELECT country, CAST(COUNT(customer_id) AS BIGINT) AS customer_count
 FROM c WHERE country IS NOT NULL GROUP BY country
 """
+
+MONTHLY_CATEGORY_TRENDS_SQL = _LINES_CTE + f""",
+m AS (SELECT month, category, {_SUMS} FROM lines
+      WHERE month IS NOT NULL AND category IS NOT NULL GROUP BY month, category),
+g AS (SELECT *, lag(total_revenue) OVER (PARTITION BY category ORDER BY month) AS prev FROM m)
+SELECT month, category, total_cost, total_revenue, total_profit,
+       {_ratio('total_profit', 'total_cost')} * 100 AS profit_pct,
+       {_ratio('total_revenue - prev', 'prev')} * 100 AS revenue_growth_pct
+FROM g
+"""
+
+REVENUE_ROLLUP_SQL = _LINES_CTE + f""",
+d AS (SELECT *, CAST(year(transaction_date) AS INTEGER) AS y,
+             CAST(quarter(transaction_date) AS INTEGER) AS q FROM lines WHERE month IS NOT NULL)
+SELECT 'month' AS level, y AS year, q AS quarter, month, {_SUMS} FROM d GROUP BY y, q, month
+UNION ALL
+SELECT 'quarter', y, q, NULL, {_SUMS} FROM d GROUP BY y, q
+UNION ALL
+SELECT 'year', y, NULL, NULL, {_SUMS} FROM d GROUP BY y
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, {_SUMS} FROM d
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = _LINES_CTE + """,
+p AS (SELECT category, product_id,
+             CAST(COALESCE(SUM(CAST(selling_amount AS DECIMAL(38,6))), 0) AS DOUBLE) AS total_revenue
+      FROM lines WHERE category IS NOT NULL AND product_id IS NOT NULL GROUP BY category, product_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY total_revenue DESC, product_id) AS rn FROM p)
+SELECT category, CAST(rn AS INTEGER) AS position, product_id, total_revenue FROM r WHERE rn <= 3
+"""
+
+STATUS_REVENUE_SUMMARY_SQL = _LINES_CTE + """
+SELECT month, status, CAST(COUNT(*) AS BIGINT) AS line_count,
+       CAST(COALESCE(SUM(CAST(selling_amount AS DECIMAL(38,6))), 0) AS DOUBLE) AS total_revenue
+FROM lines WHERE month IS NOT NULL GROUP BY month, status
+"""
+
+PRODUCT_MONTHLY_MEDIAN_PRICE_SQL = f"""
+WITH ct AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT product_id, strftime(transaction_date, '%Y-%m') AS month, median(price) AS median_price,
+       CAST(COUNT(*) AS BIGINT) AS line_count
+FROM ct WHERE product_id IS NOT NULL AND transaction_date IS NOT NULL AND price IS NOT NULL
+GROUP BY 1, 2
+"""
+
+MEDIAN_PRICE_BY_PRODUCT_SQL = """
+SELECT product_id, median(price) AS median_price, CAST(COUNT(price) AS BIGINT) AS price_count
+FROM shop_transactions WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+MISSING_STATUS_ROWS_SQL = f"""
+SELECT * FROM shop_transactions WHERE status IS NULL OR status IN ({_TOKENS})
+"""
+
+STANDARDIZE_DATES_SQL = f"""
+WITH raw AS (SELECT transaction_date AS raw_text FROM shop_transactions
+             UNION SELECT signup_date FROM shop_customers)
+SELECT raw_text, {_date('raw_text')} AS parsed FROM raw WHERE raw_text IS NOT NULL
+"""
+
+STANDARDIZE_COUNTRY_SQL = f"""
+WITH raw AS (SELECT DISTINCT country AS raw_country FROM shop_customers WHERE country IS NOT NULL),
+c0 AS (SELECT raw_country, {_nn('raw_country')} AS country FROM raw),
+c1 AS (SELECT *, replace(lower(regexp_replace(country, '^\\s+|\\s+$', '', 'g')), '.', '') AS k FROM c0)
+SELECT raw_country, {_COUNTRY} AS country FROM c1
+"""
+
+_BEHAVIOR_BASE = _LINES_CTE + """,
+cb AS (
+  SELECT customer_id, COUNT(DISTINCT transaction_id) AS total_transactions,
+         CAST(COALESCE(SUM(CAST(selling_amount AS DECIMAL(38,6))), 0) AS DOUBLE) AS total_revenue,
+         MIN(transaction_date) AS first_purchase, MAX(transaction_date) AS last_purchase
+  FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id)
+"""
+
+CUSTOMER_RFM_SCORES_SQL = _BEHAVIOR_BASE + """,
+ref AS (SELECT MAX(transaction_date) AS ref_date FROM lines),
+base AS (SELECT customer_id, CAST(ref_date - last_purchase AS INTEGER) AS recency_days,
+                CAST(total_transactions AS BIGINT) AS frequency, total_revenue AS monetary FROM cb, ref),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY recency_days) - 1 AS r_rk, COUNT(recency_days) OVER () AS r_n,
+         row_number() OVER (ORDER BY frequency) - 1 AS f_rk, COUNT(frequency) OVER () AS f_n,
+         row_number() OVER (ORDER BY monetary) - 1 AS m_rk, COUNT(monetary) OVER () AS m_n FROM base),
+edges AS (
+  SELECT k,
+         MAX(CASE WHEN recency_days IS NOT NULL AND r_rk = k * (r_n - 1) // 5 THEN recency_days END) AS re,
+         MAX(CASE WHEN frequency IS NOT NULL AND f_rk = k * (f_n - 1) // 5 THEN frequency END) AS fe,
+         MAX(CASE WHEN monetary IS NOT NULL AND m_rk = k * (m_n - 1) // 5 THEN monetary END) AS me
+  FROM ranked, range(1, 5) t(k) GROUP BY k)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(CASE WHEN recency_days IS NOT NULL THEN 6 - (1 + (SELECT COUNT(*) FROM edges WHERE re < recency_days)) END AS INTEGER) AS r_score,
+       CAST(CASE WHEN frequency IS NOT NULL THEN 1 + (SELECT COUNT(*) FROM edges WHERE fe < frequency) END AS INTEGER) AS f_score,
+       CAST(CASE WHEN monetary IS NOT NULL THEN 1 + (SELECT COUNT(*) FROM edges WHERE me < monetary) END AS INTEGER) AS m_score
+FROM base
+"""
+
+COHORT_RETENTION_SQL = _BEHAVIOR_BASE + """,
+co AS (SELECT customer_id, strftime(first_purchase, '%Y-%m') AS cohort_month FROM cb WHERE first_purchase IS NOT NULL),
+sz AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM co GROUP BY cohort_month),
+act AS (SELECT DISTINCT customer_id, month FROM lines WHERE customer_id IS NOT NULL AND month IS NOT NULL),
+j AS (SELECT co.cohort_month, act.customer_id,
+             (CAST(substr(act.month, 1, 4) AS INTEGER) * 12 + CAST(substr(act.month, 6, 2) AS INTEGER))
+           - (CAST(substr(co.cohort_month, 1, 4) AS INTEGER) * 12 + CAST(substr(co.cohort_month, 6, 2) AS INTEGER)) AS ms
+      FROM act JOIN co USING (customer_id))
+SELECT j.cohort_month, CAST(ms AS INTEGER) AS months_since, CAST(COUNT(*) AS BIGINT) AS active_customers,
+       CAST(cohort_size AS BIGINT) AS cohort_size, COUNT(*) / cohort_size * 100 AS retention_pct
+FROM j JOIN sz USING (cohort_month) GROUP BY j.cohort_month, ms, cohort_size
+"""
+
+SIGNUP_TO_FIRST_PURCHASE_SQL = _BEHAVIOR_BASE + f""",
+cc AS ({CLEAN_CUSTOMERS_SQL}),
+s AS (SELECT customer_id, MIN(signup_date) AS signup_date FROM cc GROUP BY customer_id)
+SELECT s.customer_id, s.signup_date, cb.first_purchase,
+       CAST(cb.first_purchase - s.signup_date AS INTEGER) AS days_to_first_purchase
+FROM s LEFT JOIN cb USING (customer_id)
+"""
+
+COUNTRY_REVENUE_SQL = _LINES_CTE + f""",
+cc AS ({CLEAN_CUSTOMERS_SQL}),
+pairs AS (SELECT DISTINCT customer_id, country FROM cc WHERE country IS NOT NULL)
+SELECT country, CAST(COUNT(DISTINCT lines.customer_id) AS BIGINT) AS customers,
+       CAST(COALESCE(SUM(CAST(selling_amount AS DECIMAL(38,6))), 0) AS DOUBLE) AS total_revenue
+FROM lines JOIN pairs ON lines.customer_id = pairs.customer_id GROUP BY country
+"""
+
+REPEAT_RATE_BY_SEGMENT_SQL = f"""
+WITH b AS ({CUSTOMER_BEHAVIOR_SQL})
+SELECT value_segment, CAST(COUNT(*) AS BIGINT) AS num_customers,
+       CAST(COUNT(*) FILTER (WHERE total_transactions > 1) AS BIGINT) AS repeat_customers,
+       COUNT(*) FILTER (WHERE total_transactions > 1) / COUNT(*) * 100 AS repeat_rate_pct
+FROM b GROUP BY value_segment
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = _BEHAVIOR_BASE + """,
+act AS (SELECT DISTINCT month, customer_id FROM lines WHERE customer_id IS NOT NULL AND month IS NOT NULL)
+SELECT month, CAST(COUNT(*) AS BIGINT) AS active_customers,
+       CAST(COUNT(*) FILTER (WHERE strftime(cb.first_purchase, '%Y-%m') = act.month) AS BIGINT) AS new_customers,
+       CAST(COUNT(*) - COUNT(*) FILTER (WHERE strftime(cb.first_purchase, '%Y-%m') = act.month) AS BIGINT)
+         AS returning_customers
+FROM act LEFT JOIN cb USING (customer_id) GROUP BY month
+"""
+
+DUPLICATE_TRANSACTION_LINES_SQL = """
+SELECT *, CAST(COUNT(*) AS BIGINT) AS copies FROM shop_transactions GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+RESENT_TRANSACTION_LINES_SQL = """
+SELECT transaction_id, customer_id, product_id, transaction_date, quantity, price, status,
+       CAST(COUNT(*) AS BIGINT) AS copies, MIN(loaded_at) AS first_loaded_at, MAX(loaded_at) AS last_loaded_at
+FROM shop_transactions GROUP BY ALL HAVING COUNT(DISTINCT loaded_at) > 1
+"""
+
+CONFLICTING_PRODUCT_ROWS_SQL = f"""
+WITH p AS ({CLEAN_PRODUCTS_SQL})
+SELECT product_id, CAST(COUNT(*) AS BIGINT) AS row_count,
+       CAST(COUNT(DISTINCT product_name) AS BIGINT) AS distinct_names,
+       CAST(COUNT(DISTINCT cost_price) AS BIGINT) AS distinct_costs,
+       CAST(COUNT(DISTINCT category) AS BIGINT) AS distinct_categories
+FROM p WHERE product_id IS NOT NULL GROUP BY product_id HAVING COUNT(*) > 1
+"""
+
+ORPHAN_TRANSACTION_LINES_SQL = """
+WITH f AS (
+  SELECT transaction_id, customer_id, product_id, loaded_at,
+         product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL)
+           AS missing_product,
+         customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+           AS missing_customer
+  FROM shop_transactions)
+SELECT * FROM f WHERE missing_product OR missing_customer
+"""
+
+INVALID_DATE_ROWS_SQL = f"""
+SELECT 'shop_transactions' AS table_name, transaction_id AS row_id, transaction_date AS raw_text
+FROM shop_transactions WHERE {_nn('transaction_date')} IS NOT NULL AND {_date('transaction_date')} IS NULL
+UNION ALL
+SELECT 'shop_customers', customer_id, signup_date
+FROM shop_customers WHERE {_nn('signup_date')} IS NOT NULL AND {_date('signup_date')} IS NULL
+"""
+
+SHARED_EMAIL_ACCOUNTS_SQL = f"""
+WITH e AS (SELECT DISTINCT lower(regexp_replace({_nn('email')}, '^\\s+|\\s+$', '', 'g')) AS email, customer_id
+           FROM shop_customers)
+SELECT email, CAST(COUNT(*) AS BIGINT) AS customer_count, list_sort(list(customer_id)) AS customer_ids
+FROM e WHERE email IS NOT NULL AND customer_id IS NOT NULL GROUP BY email HAVING COUNT(*) > 1
+"""
+
+CUSTOMER_ID_CONFLICTS_SQL = """
+WITH v AS (SELECT *, COUNT(*) AS n FROM shop_customers GROUP BY ALL)
+SELECT customer_id, CAST(SUM(n) AS BIGINT) AS row_count, CAST(COUNT(*) AS BIGINT) AS distinct_rows
+FROM v GROUP BY customer_id HAVING SUM(n) > 1
+"""
+
+LATE_ARRIVING_LINES_SQL = f"""
+WITH ct AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT transaction_id, product_id, transaction_date, loaded_at,
+       CAST(floor(epoch_us(loaded_at - CAST(transaction_date AS TIMESTAMP)) / 86400000000) AS INTEGER) AS delay_days
+FROM ct WHERE transaction_date IS NOT NULL AND loaded_at > CAST(transaction_date AS TIMESTAMP) + INTERVAL 7 DAY
+"""
+
+PRICE_IMPUTATION_AUDIT_SQL = """
+WITH med AS (SELECT product_id, median(price) AS m FROM shop_transactions
+             WHERE product_id IS NOT NULL AND price IS NOT NULL GROUP BY product_id)
+SELECT t.transaction_id, t.product_id, t.loaded_at, med.m AS imputed_price
+FROM shop_transactions t LEFT JOIN med ON t.product_id = med.product_id WHERE t.price IS NULL
+"""
+
+PROFILE_SHAPE_SQL = """
+SELECT 'shop_customers' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, CAST(5 AS INTEGER) AS column_count
+FROM shop_customers
+UNION ALL SELECT 'shop_products', COUNT(*), 4 FROM shop_products
+UNION ALL SELECT 'shop_transactions', COUNT(*), 8 FROM shop_transactions
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from ledgerlens.plans import duckdb_sql, reports
+from ledgerlens.plans import checks, duckdb_sql, reports
 from tests.helpers import norm, sorted_rows
 
 QUERIES = [
@@ -15,6 +15,13 @@ QUERIES = [
     "product_metrics", "category_metrics", "monthly_aov", "top_products", "customer_behavior",
     "top_10_customers", "segment_summary", "reference_date", "active_customers_summary",
     "repeat_customer_summary", "customer_country_summary",
+    "monthly_category_trends", "revenue_rollup", "top_products_per_category", "status_revenue_summary",
+    "product_monthly_median_price", "median_price_by_product", "missing_status_rows", "standardize_dates",
+    "standardize_country", "customer_rfm_scores", "cohort_retention", "signup_to_first_purchase",
+    "country_revenue", "repeat_rate_by_segment", "monthly_active_customers",
+    "duplicate_transaction_lines", "resent_transaction_lines", "conflicting_product_rows",
+    "orphan_transaction_lines", "invalid_date_rows", "shared_email_accounts", "customer_id_conflicts",
+    "late_arriving_lines", "price_imputation_audit", "profile_shape",
 ]
 
 
@@ -31,8 +38,9 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     con = _duck(path)
     rel = con.sql(getattr(duckdb_sql, name.upper() + "_SQL"))
-    expected = sorted_rows([tuple(norm(v, 6) for v in r) for r in rel.fetchall()])
-    df = getattr(reports, name)(spark, path)
+    expected = sorted_rows([tuple(norm(list(v) if isinstance(v, (list, tuple)) else v, 6) for v in r)
+                            for r in rel.fetchall()])
+    df = getattr(reports if hasattr(reports, name) else checks, name)(spark, path)
     assert df.columns == rel.columns
-    got = sorted_rows([tuple(norm(v, 6) for v in r) for r in df.collect()])
+    got = sorted_rows([tuple(norm(list(v) if isinstance(v, list) else v, 6) for v in r) for r in df.collect()])
     assert got == expected
