@@ -52,18 +52,27 @@ def flag_and_fill(df: DataFrame, col: str, flag: str, fill) -> DataFrame:
                          f"{c} IS NULL AS {sql.ident(flag)}")
 
 
-def impute_group_median(df: DataFrame, value: str = "price", by: str = "product_id") -> DataFrame:
+# Largest per-group median table joined to the lines by broadcast.
+MAX_BROADCAST_GROUPS = 2_000_000
+
+
+def impute_group_median(df: DataFrame, value: str = "price", by: str = "product_id",
+                        max_broadcast: int = MAX_BROADCAST_GROUPS) -> DataFrame:
     """Fill a null ``value`` with the exact median of its ``by`` group's non-null values.
 
-    Only the rows that need a fill go through the join with the per-group
-    medians; the rest pass by unchanged, so most rows are never shuffled.
-    A row with a null key, or whose group has no value, stays null.
+    The per-group medians are materialized once and counted.  A table of
+    catalogue size is broadcast, so the lines are read once more and never
+    shuffled.  Beyond ``max_broadcast`` groups only the rows that need a fill
+    go through a shuffled join; the rest pass by unchanged.  A row with a
+    null key, or whose group has no value, stays null.
     """
-    medians = group_median(df, by, value, out="_median")
+    medians = cut_lineage(group_median(df, by, value, out="_median"))
     v = sql.ident(value)
+    filled = [f"COALESCE({v}, _median) AS {v}" if x == value else sql.ident(x) for x in df.columns]
+    if medians.count() <= max_broadcast:
+        return df.join(F.broadcast(medians), on=by, how="left").selectExpr(*filled)
     known = df.where(f"{v} IS NOT NULL")
-    missing = (df.where(f"{v} IS NULL").join(medians, on=by, how="left")
-               .selectExpr(*[f"_median AS {v}" if x == value else sql.ident(x) for x in df.columns]))
+    missing = df.where(f"{v} IS NULL").join(medians, on=by, how="left").selectExpr(*filled)
     return known.unionByName(missing)
 
 
