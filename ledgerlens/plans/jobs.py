@@ -27,6 +27,15 @@ CLEAN_TABLES = ("clean_customers", "clean_products", "clean_transactions")
 REPORTS = ("monthly_trends", "product_metrics", "category_metrics", "monthly_aov",
            "customer_behavior", "top_10_customers", "segment_summary",
            "active_customers_summary", "repeat_customer_summary", "customer_country_summary")
+# Clean tables made from CSV exports keep text ids.
+CSV_CLEAN_SCHEMAS = {
+    "clean_customers": schemas.CLEAN_CUSTOMERS.replace("customer_id bigint", "customer_id string"),
+    "clean_products": schemas.CLEAN_PRODUCTS.replace("product_id bigint", "product_id string"),
+    "clean_transactions": (schemas.CLEAN_TRANSACTIONS.replace("transaction_id bigint", "transaction_id string")
+                           .replace("customer_id bigint", "customer_id string")
+                           .replace("product_id bigint", "product_id string")
+                           .replace(", loaded_at timestamp_ntz", "")),
+}
 CLEAN_SCHEMAS = {
     "clean_customers": schemas.CLEAN_CUSTOMERS,
     "clean_products": schemas.CLEAN_PRODUCTS,
@@ -48,11 +57,20 @@ def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], root: str, fm
     return counts
 
 
+def read_raw_tables(spark: SparkSession, raw_dir: str, raw_format: str = "parquet") -> dict[str, DataFrame]:
+    """Raw tables keyed by their table names, from Parquet tables or from the three CSV exports."""
+    if raw_format == "csv":
+        csv = tables.read_raw_csv(spark, raw_dir)
+        return {schemas.CUSTOMERS: csv["customers"], schemas.PRODUCTS: csv["products"],
+                schemas.TRANSACTIONS: csv["transactions"]}
+    return {name: tables.read_table(spark, raw_dir, name)
+            for name in (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.TRANSACTIONS)}
+
+
 def clean_job(spark: SparkSession, raw_dir: str, clean_root: str, start=None, end=None,
-              fmt: str = "parquet", profile_root: str | None = None) -> DataFrame:
+              fmt: str = "parquet", profile_root: str | None = None, raw_format: str = "parquet") -> DataFrame:
     """Profile the raw tables, then write the three clean tables; return rows written per table."""
-    raw = {name: tables.read_table(spark, raw_dir, name)
-           for name in (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.TRANSACTIONS)}
+    raw = read_raw_tables(spark, raw_dir, raw_format)
     profile_root = profile_root or f"{clean_root.rstrip('/')}/_profiles"
     layers.write_version(profiling.profile_columns(raw), profile_root, "profile_columns")
     layers.write_version(profiling.profile_shape(raw), profile_root, "profile_shape")
@@ -64,9 +82,10 @@ def clean_job(spark: SparkSession, raw_dir: str, clean_root: str, start=None, en
     return _written(spark, _write_all(spark, outputs, clean_root, fmt))
 
 
-def read_clean_layer(spark: SparkSession, clean_root: str) -> dict[str, DataFrame]:
+def read_clean_layer(spark: SparkSession, clean_root: str, schemas_by_name=None) -> dict[str, DataFrame]:
     """The newest committed clean tables, with their declared types (CSV is read strictly)."""
-    return {name: layers.read_latest(spark, clean_root, name, CLEAN_SCHEMAS[name]) for name in CLEAN_TABLES}
+    declared = schemas_by_name or CLEAN_SCHEMAS
+    return {name: layers.read_latest(spark, clean_root, name, declared[name]) for name in CLEAN_TABLES}
 
 
 def build_reports(clean: dict[str, DataFrame], start=None, end=None) -> dict[str, DataFrame]:
@@ -89,29 +108,32 @@ def build_reports(clean: dict[str, DataFrame], start=None, end=None) -> dict[str
 
 
 def analysis_job(spark: SparkSession, clean_root: str, reports_root: str, start=None, end=None,
-                 fmt: str = "parquet") -> DataFrame:
+                 fmt: str = "parquet", schemas_by_name=None) -> DataFrame:
     """Read the clean layer and write the ten reports; return rows written per report."""
-    reports = build_reports(read_clean_layer(spark, clean_root), start, end)
+    reports = build_reports(read_clean_layer(spark, clean_root, schemas_by_name), start, end)
     return _written(spark, _write_all(spark, reports, reports_root, fmt))
 
 
 def end_to_end_job(spark: SparkSession, raw_dir: str, clean_root: str, reports_root: str,
-                   start=None, end=None, fmt: str = "parquet") -> DataFrame:
+                   start=None, end=None, fmt: str = "parquet", raw_format: str = "parquet") -> DataFrame:
     """Clean, then analyse what was written; thirteen outputs with their row counts."""
-    cleaned = clean_job(spark, raw_dir, clean_root, start, end, fmt).collect()
-    analysed = analysis_job(spark, clean_root, reports_root, start, end, fmt).collect()
+    cleaned = clean_job(spark, raw_dir, clean_root, start, end, fmt, raw_format=raw_format).collect()
+    declared = CSV_CLEAN_SCHEMAS if raw_format == "csv" else None
+    analysed = analysis_job(spark, clean_root, reports_root, start, end, fmt, declared).collect()
     return _written(spark, [(r.output_name, r.row_count) for r in cleaned + analysed])
 
 
-def export_reports_csv(spark: SparkSession, clean_root: str, reports_root: str, export_root: str) -> DataFrame:
+def export_reports_csv(spark: SparkSession, clean_root: str, reports_root: str, export_root: str,
+                       schemas_by_name=None) -> DataFrame:
     """Publish the newest clean tables and reports as headered CSV folders.
 
     Values are written exactly (no trimming, quotes doubled); each folder is a
     committed version, so a consumer never sees a half-written export.
     """
     counts = []
+    declared = schemas_by_name or CLEAN_SCHEMAS
     for name in CLEAN_TABLES:
-        df = layers.read_latest(spark, clean_root, name, CLEAN_SCHEMAS[name])
+        df = layers.read_latest(spark, clean_root, name, declared[name])
         layers.write_version(df, export_root, name, "csv")
         counts.append((name, df.count()))
     for name in REPORTS:

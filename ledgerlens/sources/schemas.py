@@ -22,3 +22,14 @@ CUSTOMERS = "shop_customers"
 PRODUCTS = "shop_products"
 TRANSACTIONS = "shop_transactions"
 FEED = "transaction_feed"
+
+# Raw CSV exports: ids are opaque text there, so they are read as strings.
+CSV_CUSTOMERS = "customer_id string, name string, email string, signup_date string, country string"
+CSV_PRODUCTS = "product_id string, product_name string, category string, cost_price double"
+CSV_TRANSACTIONS = (
+    "transaction_id string, customer_id string, product_id string, transaction_date string, "
+    "quantity bigint, price double, status string"
+)
+CSV_FILES = {"customers": ("customers.csv", CSV_CUSTOMERS),
+             "products": ("products.csv", CSV_PRODUCTS),
+             "transactions": ("transactions.csv", CSV_TRANSACTIONS)}

@@ -47,6 +47,12 @@ def read_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def read_raw_csv(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The three raw CSV exports (customers.csv, products.csv, transactions.csv), bound by header name."""
+    return {key: read_csv_table(spark, os.path.join(raw_dir, file), schema)
+            for key, (file, schema) in schemas.CSV_FILES.items()}
+
+
 def _decimal_to_long(col):
     # Whole numbers written as "2.0" are accepted; "2.5" or "two" are not.
     d = col.try_cast("decimal(38,10)")
