@@ -6,8 +6,8 @@
   nothing in the last months, from behaviour before that window.
 * ``revenue_forecast``: seasonal forecast of monthly revenue (same month a
   year earlier, scaled by the latest year-over-year growth).
-* ``impute_categories``: naive Bayes on product-name words predicting a
-  missing catalogue category.
+* ``impute_categories``: logistic regression on product-name words
+  predicting a missing catalogue category.
 * ``lifetime_value``: regression of the next months' revenue on past
   behaviour, trained on an earlier cut-off and applied to today's history.
 
@@ -17,7 +17,7 @@ Training and held-out rows are split by id so evaluation never leaks.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler,
                                 StringIndexer, VectorAssembler)
@@ -181,7 +181,7 @@ def category_label(col: str) -> F.Column:
 
 
 def category_model(train: DataFrame):
-    """Fit name words -> category (naive Bayes on TF-IDF of lower-cased words).
+    """Fit name words -> category (multinomial logistic regression on TF-IDF of lower-cased words).
 
     Returns (feature pipeline model, classifier, label list).
     """
@@ -191,7 +191,8 @@ def category_model(train: DataFrame):
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features"),
     ]).fit(train)
-    classifier = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0).fit(
+    classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
+                                    family="multinomial").fit(
         indexer.transform(featurize.transform(train)))
     return featurize, classifier, list(indexer.labels)
 
