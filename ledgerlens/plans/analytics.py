@@ -59,7 +59,7 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.lifetime_value(reports.line_financials(spark, data_dir))
 
 
-def infer_date_format_like_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_single_date_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both date columns read with one format each, guessed from the column's first value.
 
     Transactions are taken in arrival order; customers, which carry no order,

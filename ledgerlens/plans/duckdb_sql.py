@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the main queries return.
+"""DuckDB SQL stating what the main queries return.
 
 Each constant is a complete query over views named after the raw tables
 (``shop_customers``, ``shop_products``, ``shop_transactions``).  The test

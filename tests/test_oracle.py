@@ -1,4 +1,4 @@
-"""Spark queries agree with the DuckDB reference SQL on the sample tables."""
+"""Spark queries agree with the DuckDB statements of what they return, on the sample tables."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def _duck(folder: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     con = _duck(path)
     rel = con.sql(getattr(duckdb_sql, name.upper() + "_SQL"))
