@@ -115,3 +115,25 @@ def status_revenue_summary(lines: DataFrame) -> DataFrame:
     return (lines.where(F.col("month").isNotNull())
             .groupBy("month", "status")
             .agg(F.count(F.lit(1)).alias("line_count"), money_sum("selling_amount").alias("total_revenue")))
+
+
+def return_rate_by_category(lines: DataFrame) -> DataFrame:
+    """Per category: lines, and the share of lines and revenue cancelled or refunded.
+
+    Status text is compared after trimming and lower-casing, so 'Refunded',
+    ' refunded' and 'REFUNDED' count alike; lines without a status count as
+    neither.  The revenue reports include every status, so this shows how much
+    of a category's revenue did not stick.
+    """
+    status = "lower(regexp_replace(status, '(?U)^\\\\s+|\\\\s+$', ''))"
+    lost = f"{status} IN ('cancelled', 'refunded')"
+    return (lines.where("category IS NOT NULL")
+            .groupBy("category")
+            .agg(F.expr("count(1) AS line_count"),
+                 F.expr(f"count_if({lost}) AS lost_lines"),
+                 F.expr(f"{sql.money_sum('selling_amount')} AS total_revenue"),
+                 F.expr(f"CAST(COALESCE(sum(CASE WHEN {lost} THEN {sql.money('selling_amount')} END), 0) AS DOUBLE)"
+                        " AS lost_revenue"))
+            .selectExpr("category", "line_count", "lost_lines", "total_revenue", "lost_revenue",
+                        f"{sql.pct('lost_lines', 'line_count')} AS lost_line_pct",
+                        f"{sql.pct('lost_revenue', 'total_revenue')} AS lost_revenue_pct"))

@@ -13,3 +13,7 @@ def ingest_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.quarantine_feed(tables.read_table(spark, data_dir, schemas.FEED))
+
+
+def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_file_summary(tables.read_table(spark, data_dir, schemas.FEED))

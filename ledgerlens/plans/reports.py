@@ -150,3 +150,7 @@ def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.standardize_country_lookup(tables.read_customers(spark, data_dir))
+
+
+def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.return_rate_by_category(line_financials(spark, data_dir))

@@ -110,3 +110,28 @@ def quarantine_feed(feed: DataFrame) -> DataFrame:
     """Refused lines exactly as delivered, with the reason."""
     parsed = parse_feed(feed)
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
+
+
+def feed_file_summary(feed: DataFrame) -> DataFrame:
+    """Per delivered file: data lines, accepted lines, refused lines by reason, and empty lines.
+
+    Files delivered again under a ``_resend`` name are listed separately, so a
+    re-delivery is visible next to the file it repeats.
+    """
+    parsed = parse_feed(feed)
+    per_file = parsed.groupBy("file_name").agg(
+        F.expr("count(1) AS data_lines"),
+        F.expr("count_if(reason IS NULL) AS accepted_lines"),
+        F.expr("count_if(reason = 'field_count') AS field_count_lines"),
+        F.expr("count_if(reason = 'bad_number') AS bad_number_lines"))
+    empty = (feed.where("line_number > 1 AND line = ''").groupBy("file_name")
+             .agg(F.expr("count(1) AS empty_lines")))
+    files = feed.select("file_name").distinct()
+    return (files.join(per_file, "file_name", "left").join(empty, "file_name", "left")
+            .selectExpr("file_name",
+                        "CAST(COALESCE(data_lines, 0) AS BIGINT) AS data_lines",
+                        "CAST(COALESCE(accepted_lines, 0) AS BIGINT) AS accepted_lines",
+                        "CAST(COALESCE(field_count_lines, 0) AS BIGINT) AS field_count_lines",
+                        "CAST(COALESCE(bad_number_lines, 0) AS BIGINT) AS bad_number_lines",
+                        "CAST(COALESCE(empty_lines, 0) AS BIGINT) AS empty_lines",
+                        "file_name LIKE '%\\\\_resend.csv' AS is_resend"))

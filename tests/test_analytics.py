@@ -130,3 +130,22 @@ def test_kmeans_members_nearest_own_mean(spark, small):
     assert len(centers) == 4
     dist = lambda v, c: sum((a - b) ** 2 for a, b in zip(v, c))
     assert all(dist(v, centers[k]) <= min(dist(v, c) for c in centers.values()) + 1e-9 for v, k in z)
+
+
+def test_return_rates_and_feed_summary(spark, tiny):
+    from ledgerlens.plans import feed as feed_plans
+    lines = reports.line_financials(spark, tiny).collect()
+    per = defaultdict(lambda: [0, 0])
+    for r in lines:
+        if r.category is not None:
+            per[r.category][0] += 1
+            if r.status.strip().lower() in ("cancelled", "refunded"):
+                per[r.category][1] += 1
+    got = {r.category: [r.line_count, r.lost_lines] for r in reports.return_rate_by_category(spark, tiny).collect()}
+    assert got == dict(per)
+    summary = feed_plans.feed_file_summary(spark, tiny).collect()
+    accepted = feed_plans.ingest_transaction_feed(spark, tiny).count()
+    refused = feed_plans.feed_quarantine(spark, tiny).count()
+    assert sum(r.accepted_lines for r in summary) == accepted
+    assert sum(r.field_count_lines + r.bad_number_lines for r in summary) == refused
+    assert all(r.data_lines == r.accepted_lines + r.field_count_lines + r.bad_number_lines for r in summary)
