@@ -48,12 +48,13 @@ def _written(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 
 
 def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], root: str, fmt: str) -> list[tuple[str, int]]:
+    """Write each output as a committed version; count the rows of what was written."""
     counts = []
     for name, df in outputs.items():
         version = layers.write_version(df, root, name, fmt)
-        written = layers.read_latest(spark, root, name, CLEAN_SCHEMAS.get(name)) if fmt == "csv" else \
-            spark.read.format(fmt).load(layers.version_path(root, name, version))
-        counts.append((name, written.count()))
+        path = layers.version_path(root, name, version)
+        reader = spark.read.options(**layers.CSV_OPTIONS) if fmt == "csv" else spark.read
+        counts.append((name, reader.format(fmt).load(path).count()))
     return counts
 
 
@@ -88,6 +89,30 @@ def read_clean_layer(spark: SparkSession, clean_root: str, schemas_by_name=None)
     return {name: layers.read_latest(spark, clean_root, name, declared[name]) for name in CLEAN_TABLES}
 
 
+# Row order of each written report: descending by revenue or count where that
+# is the point of the report, else by its key or period list; ties by key.
+REPORT_ORDER = {
+    "monthly_trends": ["month"],
+    "product_metrics": ["product_id"],
+    "category_metrics": ["category"],
+    "monthly_aov": ["month"],
+    "customer_behavior": ["total_revenue DESC", "customer_id"],
+    "top_10_customers": ["position"],
+    "segment_summary": ["array_position(array('Low', 'Medium', 'High'), value_segment)"],
+    "active_customers_summary": ["period_months DESC"],
+    "repeat_customer_summary": ["period_months DESC"],
+    "customer_country_summary": ["customer_count DESC", "country"],
+}
+
+
+def ordered_report(name: str, df: DataFrame) -> DataFrame:
+    """Sort a report for writing (a range-partitioned sort, so part files follow the order)."""
+    keys = REPORT_ORDER.get(name)
+    if not keys:
+        return df
+    return df.orderBy(*[F.expr(k[:-5]).desc() if k.endswith(" DESC") else F.expr(k).asc() for k in keys])
+
+
 def build_reports(clean: dict[str, DataFrame], start=None, end=None) -> dict[str, DataFrame]:
     """The ten reports from clean tables; sale lines are bounded again by the date range."""
     lf = lines.line_financials(clean["clean_transactions"], clean["clean_products"])
@@ -111,7 +136,8 @@ def analysis_job(spark: SparkSession, clean_root: str, reports_root: str, start=
                  fmt: str = "parquet", schemas_by_name=None) -> DataFrame:
     """Read the clean layer and write the ten reports; return rows written per report."""
     reports = build_reports(read_clean_layer(spark, clean_root, schemas_by_name), start, end)
-    return _written(spark, _write_all(spark, reports, reports_root, fmt))
+    ordered = {name: ordered_report(name, df) for name, df in reports.items()}
+    return _written(spark, _write_all(spark, ordered, reports_root, fmt))
 
 
 def end_to_end_job(spark: SparkSession, raw_dir: str, clean_root: str, reports_root: str,

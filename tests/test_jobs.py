@@ -60,3 +60,15 @@ def test_csv_clean_layer_fails_on_unreadable_dates(spark, out_dir):
     import pytest
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_written_reports_keep_their_order(spark, tiny, out_dir):
+    jobs.end_to_end_job(spark, tiny, f"{out_dir}/c", f"{out_dir}/r", fmt="csv")
+    import glob
+    import csv as pycsv
+    parts = sorted(glob.glob(f"{out_dir}/r/monthly_trends/*/part-*.csv"))
+    months = [row["month"] for p in parts for row in pycsv.DictReader(open(p))]
+    assert months and months == sorted(months)
+    parts = sorted(glob.glob(f"{out_dir}/r/customer_country_summary/*/part-*.csv"))
+    counts = [int(row["customer_count"]) for p in parts for row in pycsv.DictReader(open(p))]
+    assert counts == sorted(counts, reverse=True)
