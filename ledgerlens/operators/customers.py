@@ -36,6 +36,20 @@ def reference_date(lines: DataFrame) -> DataFrame:
     return lines.agg(F.max("transaction_date").alias("ref_date"))
 
 
+def trailing_months(lines: DataFrame, n_months: int, ref_date=None) -> DataFrame:
+    """Lines dated on or after ``ref_date`` minus ``n_months`` calendar months (no upper bound).
+
+    The cutoff day is clamped to the month's end (2024-05-31 minus 3 months is
+    2024-02-29).  Without ``ref_date`` the latest sale date anchors the window;
+    it reaches the lines through a broadcast of its one-row table.
+    """
+    if ref_date is not None:
+        cutoff = F.add_months(F.lit(ref_date).cast("date"), -int(n_months))
+        return lines.where(F.col("transaction_date") >= cutoff)
+    ref = lines.agg(F.expr(f"add_months(max(transaction_date), -{int(n_months)}) AS _cutoff"))
+    return lines.crossJoin(F.broadcast(ref)).where("transaction_date >= _cutoff").drop("_cutoff")
+
+
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Per non-null customer: orders, units, revenue, mean line value, first and last purchase."""
     per_order = (lines.where("customer_id IS NOT NULL")

@@ -94,3 +94,11 @@ def test_empty_sales_give_five_window_rows(spark):
     empty = spark.createDataFrame([], "transaction_id string, customer_id string, transaction_date date")
     assert rows_of(customers.active_customers_summary(empty)) == expect([(n, 0) for n in (15, 12, 9, 6, 3)])
     assert rows_of(customers.repeat_customer_summary(empty)) == expect([(n, None) for n in (15, 12, 9, 6, 3)])
+
+
+def test_trailing_months_clamps_to_month_end(line_rows):
+    kept = customers.trailing_months(line_rows, 3)
+    assert min(r.transaction_date for r in kept.collect()).isoformat() == "2024-02-29"
+    assert customers.trailing_months(line_rows, 3, "2024-05-31").count() == kept.count()
+    # Active customers of the 3-month window are the distinct customers of these lines.
+    assert kept.where("customer_id IS NOT NULL").select("customer_id").distinct().count() == 3
