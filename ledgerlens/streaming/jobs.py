@@ -150,7 +150,12 @@ DEDUP_SCHEMA = (
 
 
 def dedup_lines(stream: DataFrame, out_root: str, checkpoint: str) -> None:
-    """Keep one row per line (all fields but arrival time), with its first arrival and copies."""
+    """Keep one row per line (all fields but arrival time), with its first arrival and copies.
+
+    Each micro-batch also appends the lines seen for the first time to
+    ``first_arrivals`` (one folder per batch, rewritten whole if the batch is
+    replayed), so every line is emitted exactly once, when it first arrives.
+    """
     groups = stream.groupBy(*LINE_FIELDS).agg(F.min("loaded_at").alias("loaded_at"),
                                               F.count(F.lit(1)).alias("copies"))
 
@@ -159,11 +164,22 @@ def dedup_lines(stream: DataFrame, out_root: str, checkpoint: str) -> None:
         if state.is_committed(spark, out_root, "lines", batch_id):
             return
         old = state.read_before(spark, out_root, "lines", batch_id, DEDUP_SCHEMA)
+        fresh = batch.join(old.select(*LINE_FIELDS), state.null_safe_match(batch, old, LINE_FIELDS), "left_anti")
+        (fresh.select(*LINE_FIELDS, "loaded_at").write.mode("overwrite")
+         .parquet(f"{out_root}/first_arrivals/batch_id={batch_id}"))
         state.commit(state.upsert(old, batch, LINE_FIELDS), out_root, "lines", batch_id)
 
     run_available(groups, checkpoint, handle, output_mode="update")
 
 
+def first_arrivals_result(spark: SparkSession, out_root: str) -> DataFrame:
+    """Lines emitted at their first arrival, from committed batches only."""
+    batches = [int(v) for v in state.committed_versions(spark, out_root, "lines")]
+    schema = "batch_id bigint, " + DEDUP_SCHEMA.replace(", copies bigint", "")
+    return (spark.read.schema(schema).parquet(f"{out_root}/first_arrivals")
+            .where(F.col("batch_id").isin(batches)).drop("batch_id"))
+
+
 def dedup_lines_result(spark: SparkSession, out_root: str) -> DataFrame:
     return state.read_current(spark, out_root, "lines", DEDUP_SCHEMA)
 

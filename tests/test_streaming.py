@@ -25,7 +25,8 @@ def _land(raw, folder, lo, hi, n_files):
 
 
 def _sorted(df):
-    return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+    rows = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()]
+    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def test_daily_revenue_resumes_after_stop(spark, tiny, out_dir):
@@ -65,3 +66,14 @@ def test_replayed_batch_is_not_applied_twice(spark, out_dir):
             old = state.read_before(spark, out_dir, "t", 1, schema)
             state.commit(state.merge_add(old, second, ["k"], ["n"]), out_dir, "t", 1)
     assert sorted(map(tuple, state.read_current(spark, out_dir, "t", schema).collect())) == [("a", 6), ("b", 2)]
+
+
+def test_dedup_emits_each_line_once(spark, tiny, out_dir):
+    raw = tables.read_transactions(spark, tiny)
+    landing, out = f"{out_dir}/landing", f"{out_dir}/out"
+    _land(raw, landing, 0.0, 1.0, 3)
+    jobs.dedup_lines(jobs.read_transaction_stream(spark, landing), out, f"{out}/_ckpt")
+    emitted = jobs.first_arrivals_result(spark, out)
+    groups = raw.groupBy(*jobs.LINE_FIELDS).agg(F.min("loaded_at").alias("loaded_at"))
+    assert emitted.count() == groups.count()
+    assert _sorted(emitted) == _sorted(groups.select(*emitted.columns))
