@@ -409,3 +409,28 @@ FROM shop_customers
 UNION ALL SELECT 'shop_products', COUNT(*), 4 FROM shop_products
 UNION ALL SELECT 'shop_transactions', COUNT(*), 8 FROM shop_transactions
 """
+
+BASKET_PAIRS_SQL = f"""
+WITH ct AS ({CLEAN_TRANSACTIONS_SQL}),
+items AS (SELECT DISTINCT transaction_id, product_id FROM ct
+          WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, CAST(COUNT(*) AS BIGINT) AS orders
+FROM items a JOIN items b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 3
+"""
+
+RETURN_RATE_BY_CATEGORY_SQL = _LINES_CTE + f""",
+c AS (SELECT category, COUNT(*) AS line_count,
+             COUNT(*) FILTER (WHERE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g'))
+                              IN ('cancelled', 'refunded')) AS lost_lines,
+             CAST(COALESCE(SUM(CAST(selling_amount AS DECIMAL(38,6))), 0) AS DOUBLE) AS total_revenue,
+             CAST(COALESCE(SUM(CASE WHEN lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g'))
+                                        IN ('cancelled', 'refunded')
+                                   THEN CAST(selling_amount AS DECIMAL(38,6)) END), 0) AS DOUBLE) AS lost_revenue
+      FROM lines WHERE category IS NOT NULL GROUP BY category)
+SELECT category, CAST(line_count AS BIGINT) AS line_count, CAST(lost_lines AS BIGINT) AS lost_lines,
+       total_revenue, lost_revenue,
+       {_ratio('lost_lines', 'line_count')} * 100 AS lost_line_pct,
+       {_ratio('lost_revenue', 'total_revenue')} * 100 AS lost_revenue_pct
+FROM c
+"""

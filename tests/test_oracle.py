@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from ledgerlens.plans import checks, duckdb_sql, reports
+from ledgerlens.plans import analytics, checks, duckdb_sql, reports
 from tests.helpers import norm, sorted_rows
 
 QUERIES = [
@@ -21,7 +21,8 @@ QUERIES = [
     "country_revenue", "repeat_rate_by_segment", "monthly_active_customers",
     "duplicate_transaction_lines", "resent_transaction_lines", "conflicting_product_rows",
     "orphan_transaction_lines", "invalid_date_rows", "shared_email_accounts", "customer_id_conflicts",
-    "late_arriving_lines", "price_imputation_audit", "profile_shape",
+    "late_arriving_lines", "price_imputation_audit", "profile_shape", "basket_pairs",
+    "return_rate_by_category",
 ]
 
 
@@ -40,7 +41,8 @@ def test_matches_duckdb_sql(spark, data_root, folder, name):
     rel = con.sql(getattr(duckdb_sql, name.upper() + "_SQL"))
     expected = sorted_rows([tuple(norm(list(v) if isinstance(v, (list, tuple)) else v, 6) for v in r)
                             for r in rel.fetchall()])
-    df = getattr(reports if hasattr(reports, name) else checks, name)(spark, path)
+    module = next(m for m in (reports, checks, analytics) if hasattr(m, name))
+    df = getattr(module, name)(spark, path)
     assert df.columns == rel.columns
     got = sorted_rows([tuple(norm(list(v) if isinstance(v, list) else v, 6) for v in r) for r in df.collect()])
     assert got == expected
