@@ -1,11 +1,8 @@
 """Customer identity clusters: ids linked through shared email addresses.
 
-Customer ids and normalized emails form a bipartite graph; its connected
-components are found by min-label propagation with DataFrame joins.  Each
-round, every email takes the smallest label of its ids and every id the
-smallest label of its emails.  Rounds stop when no label changes; the
-number of rounds grows with the longest chain of shared emails, not with the
-number of customers.  Lineage is cut every round.
+Every id is linked to the smallest id that uses the same normalized email, and
+the connected components of those links are the clusters.  An address shared
+by very many ids therefore gives one link per id, never one per pair.
 """
 
 from __future__ import annotations
@@ -13,33 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.quality import normalized_email
 from ledgerlens.session import cut_lineage
 
-MAX_ROUNDS = 100
 
-
-def identity_clusters(customers: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """One row per distinct customer id: the smallest id of its linked group and the group size."""
-    rows = customers.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", normalized_email(F.col("email")).alias("email"))
-    edges = cut_lineage(rows.where(F.col("email").isNotNull()).distinct())
-    labels = cut_lineage(rows.select("customer_id").distinct().withColumn("label", F.col("customer_id")))
-    for _ in range(max_rounds):
-        email_label = (edges.join(labels, "customer_id")
-                       .groupBy("email").agg(F.min("label").alias("elabel")))
-        offer = (edges.join(email_label, "email")
-                 .groupBy("customer_id").agg(F.min("elabel").alias("offer")))
-        updated = cut_lineage(
-            labels.join(offer, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.col("offer") < F.col("label")).alias("_moved")))
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    rows = cut_lineage(customers.where(F.col("customer_id").isNotNull())
+                       .select("customer_id", normalized_email(F.col("email")).alias("email")).distinct())
+    known = rows.where(F.col("email").isNotNull())
+    first = known.groupBy("email").agg(F.min("customer_id").alias("first_id"))
+    groups = connected_components(known.join(first, "email"), "customer_id", "first_id")
+    labels = (rows.select("customer_id").distinct()
+              .join(groups, F.col("customer_id") == F.col("node"), "left")
+              .selectExpr("customer_id", "coalesce(component, customer_id) AS cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

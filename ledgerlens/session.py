@@ -1,43 +1,45 @@
 """Session helpers: where to cut lineage.
 
 Long plans are cut with ``DataFrame.checkpoint()``, which writes to the shared
-folder the cluster names in ``spark.checkpoint.dir``.  The library never picks
-a machine-local folder itself: when no checkpoint folder is configured it
-falls back to ``persist()``, which Spark recomputes from lineage if an
-executor is lost.
+folder the cluster names in ``spark.checkpoint.dir``.  Where that setting is
+missing, as in a local session, checkpoints go below the session's warehouse
+folder, which every executor of a session shares.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The configured checkpoint folder, registering it with the context if needed."""
+def checkpoint_root(spark: SparkSession) -> str:
+    """The checkpoint folder: the context's, else the configured one, else one below the warehouse."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if conf_dir:
-        sc.setCheckpointDir(conf_dir)
-        return sc.getCheckpointDir()
-    return None
+    if not current:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+        current = sc.getCheckpointDir()
+    return current
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably: checkpoint when a folder is configured, else persist."""
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Materialize ``df`` reliably in the checkpoint folder and read it from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint folder for a job's own outputs."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit output folder")
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the checkpoint folder and read it back.
+
+    Unlike a checkpoint the copy is compressed and readers prune its columns.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
