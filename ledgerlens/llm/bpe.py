@@ -41,8 +41,8 @@ class MergeRounds:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (word[:-1] == word[1:]), self.ranks[at], _NONE)
 
-    def __call__(self, pieces: list[str]) -> list[list[int]]:
-        """Ids of each piece; pieces are written in byte stand-in characters."""
+    def __call__(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece as 32-bit integers; pieces are written in byte stand-in characters."""
         if not pieces:
             return []
         symbols = np.array([self.vocab[c] for p in pieces for c in (*p[:-1], p[-1] + self.suffix)], np.int64)
@@ -67,8 +67,9 @@ class MergeRounds:
             symbols, word = symbols[open_], word[open_]
         words, ids = (np.concatenate(x) for x in zip(*done, strict=True))
         order = np.argsort(words, kind="stable")
-        cuts = np.cumsum(np.bincount(words, minlength=len(pieces)))[:-1]
-        return [x.tolist() for x in np.split(ids[order], cuts)]
+        flat = ids[order].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(words, minlength=len(pieces)))).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
 
 @lru_cache(maxsize=2)

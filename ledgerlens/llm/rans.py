@@ -49,7 +49,7 @@ def encode_blocks(blocks: list[np.ndarray], table: FrequencyTable) -> list[bytes
     order = np.argsort([-len(b) for b in blocks], kind="stable")
     lengths = np.array([len(blocks[k]) for k in order], np.int64)
     steps, most = _grid(lengths)
-    ids = np.zeros((len(blocks), most * LANES), np.int64)
+    ids = np.zeros((len(blocks), most * LANES), np.int32)
     for row, k in enumerate(order):
         ids[row, :lengths[row]] = blocks[k]
     by_step = (len(blocks), most, LANES)
@@ -102,10 +102,11 @@ def decode_blocks(blocks: list[bytes], lengths: list[int], table: FrequencyTable
         x = table.freq[symbol] * (x >> np.uint64(SCALE)) + slot - table.start[symbol]
         # lanes past the end of a block decode idle slots, behind all real ones of the last step
         read = (x < _LOW) & (t * LANES + np.arange(LANES) < count[:active, None])
-        upto = np.cumsum(read, axis=1)
-        source = np.minimum(at[:active, None] + upto - 1, len(stream) - 1)
-        state[:active] = np.where(read, (x << _WORD) | stream[source], x)
-        at[:active] += upto[:, -1]
+        upto = np.cumsum(read).reshape(active, LANES)
+        before = np.concatenate([[0], upto[:-1, -1]])
+        word = stream[(at[:active] - before)[:, None] + upto - 1] * read
+        state[:active] = (x << (read * _WORD)) | word
+        at[:active] += upto[:, -1] - before
     flat = ids.transpose(1, 0, 2).reshape(len(blocks), -1)
     result: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(blocks)
     for row, k in enumerate(order):

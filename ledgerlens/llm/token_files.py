@@ -10,6 +10,7 @@ shared frequency table lies beside them in the folder ``<path>/frequencies``.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.rans import BLOCK, FrequencyTable, decode_blocks, encode_blocks
+from ledgerlens.llm.text_bytes import byte_slices
 from ledgerlens.llm.word_tokens import TextEncoder
 from ledgerlens.session import stored
 
@@ -33,7 +35,7 @@ def _library_encoder(path: str) -> TextEncoder:
     from tokenizers import Tokenizer
 
     tokenize = Tokenizer.from_file(path).model.tokenize
-    return TextEncoder(path, lambda pieces: [[token.id for token in tokenize(p)] for p in pieces])
+    return TextEncoder(path, lambda pieces: [array("i", [token.id for token in tokenize(p)]).tobytes() for p in pieces])
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -63,8 +65,8 @@ def id_frequencies(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for row in batch.column("ids"):
-                counts = np.bincount(np.frombuffer(row.as_buffer(), "<u4"), minlength=len(total))
+            for _, data, _ in byte_slices(batch.column("ids")):
+                counts = np.bincount(np.frombuffer(data, "<u4"), minlength=len(total))
                 counts[:len(total)] += total
                 total = counts
         seen = np.flatnonzero(total)

@@ -65,38 +65,38 @@ class _Numbered(dict):
 
 
 class TextEncoder:
-    """Ids of whole texts; ``encode_pieces`` returns the ids of each distinct new piece.
+    """Ids of whole texts; ``encode_pieces`` returns the ids of each distinct new piece as 32-bit integers.
 
     At most ``keep`` words are remembered; beyond that the memory starts anew,
     which changes speed only.
     """
 
-    def __init__(self, path: str, encode_pieces: Callable[[list[str]], list[list[int]]], keep: int = 1_200_000):
+    def __init__(self, path: str, encode_pieces: Callable[[list[str]], list[bytes]], keep: int = 900_000):
         self.pieces, self.encode_pieces, self.keep = WordPieces(path), encode_pieces, keep
         self._special = regex.compile(b"(" + b"|".join(map(regex.escape, self.pieces.special)) + b")")
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.known_pieces = _Numbered(), _Numbered()
-        self.piece_ids: list[list[int]] = []
+        self.piece_ids: list[bytes] = []
         self.ids = np.zeros(1 << 16, np.int32)
         self.used = 0
         self.begin = np.zeros(1 << 14, np.int64)
         self.count = np.zeros(1 << 14, np.int64)
         for name in self.pieces.special:
             self.known[b" " + name]
-        self._add([[i] for i in self.pieces.special.values()])
+        self._add([np.int32(i).tobytes() for i in self.pieces.special.values()])
 
-    def _add(self, ids: list[list[int]]) -> None:
+    def _add(self, ids: list[bytes]) -> None:
         """Store the ids of the words that were numbered since the last call."""
         self.known.new = []
-        first, lengths = len(self.known) - len(ids), np.fromiter(map(len, ids), np.int64, len(ids))
+        first, lengths = len(self.known) - len(ids), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         total = int(lengths.sum())
         while self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while len(self.known) > len(self.begin):
             self.begin, self.count = (np.concatenate([a, np.zeros_like(a)]) for a in (self.begin, self.count))
-        self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(ids), np.int32, total)
+        self.ids[self.used:self.used + total] = np.frombuffer(b"".join(ids), np.int32)
         self.begin[first:len(self.known)] = self.used + np.cumsum(lengths) - lengths
         self.count[first:len(self.known)] = lengths
         self.used += total
@@ -108,11 +108,12 @@ class TextEncoder:
         return [w for k, part in enumerate(parts) for w in ([b" " + part] if k % 2 else part.lower().split())]
 
     def _learn(self) -> None:
-        cut = [list(map(self.known_pieces.__getitem__, self.pieces(w))) for w in self.known.new]
+        number = self.known_pieces.__getitem__
+        cut = [list(map(number, self.pieces(w))) for w in self.known.new]
         self.piece_ids += self.encode_pieces(self.known_pieces.new)
         self.known_pieces.new = []
-        ids = self.piece_ids
-        self._add([ids[c[0]] if len(c) == 1 else list(chain.from_iterable(ids[p] for p in c)) for c in cut])
+        ids = self.piece_ids.__getitem__
+        self._add([b"".join(map(ids, c)) for c in cut])
 
     def __call__(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text (null and empty texts have none)."""
