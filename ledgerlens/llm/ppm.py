@@ -27,11 +27,11 @@ from ledgerlens.session import stored
 
 ORDER = 3
 MAX_CONTEXTS = 32_768
-FREQUENT_WORDS = 400_000
+FREQUENT_WORDS = 250_000
 SMOOTHING = 0.1
 #: Counted like a word after the last one of each document; no word has a space in it.
 END = b" "
-_FLUSH = 1_000_000
+_FLUSH = 500_000
 
 
 def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,24 +96,26 @@ class ByteModel:
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
         """(row of each three-byte context, log10 probability by row and byte); built once per worker."""
         if self._tables is None:
-            parents, row_of = np.full((1, 256), 1 / 256), np.zeros(1, np.int32)
-            blocks, first = [parents], 1
-            for length, (context, byte, count) in enumerate(self.counts):
-                known, row = np.unique(context, return_inverse=True)
-                seen = np.zeros((len(known), 256))
-                seen[row, byte] = count
-                longer = np.tile(row_of, 256) if length else row_of
-                below = np.concatenate(blocks)[longer[known]]
-                different = (seen > 0).sum(1, keepdims=True)
-                left = np.where(seen > 0, 0, below)
+            levels = [np.unique(context) for context, _, _ in self.counts]
+            share = np.empty((1 + sum(map(len, levels)), 256), np.float32)
+            share[0], row_of, first = 1 / 256, np.zeros(1, np.int32), 1
+            for length, (known, (context, byte, count)) in enumerate(zip(levels, self.counts, strict=True)):
+                row_of = np.tile(row_of, 256) if length else row_of
+                seen = np.zeros((len(known), 256), np.float32)
+                seen[np.searchsorted(known, context), byte] = count
+                # what is left for bytes not seen here: the shorter context's shares of them
+                left = share[row_of[known]]
+                left[seen > 0] = 0
                 weight = left.sum(1, keepdims=True)
-                escape = np.where(weight > 0, different, 0)
+                escape = np.where(weight > 0, (seen > 0).sum(1, keepdims=True), 0).astype(np.float32)
                 total = seen.sum(1, keepdims=True) + escape
-                blocks.append((seen + escape * left / np.where(weight > 0, weight, 1)) / total)
-                row_of = longer.copy()
+                left *= escape / np.where(weight > 0, weight, 1)
+                seen += left
+                seen /= total
+                share[first:first + len(known)] = seen
                 row_of[known] = first + np.arange(len(known))
                 first += len(known)
-            self._tables = row_of, np.log10(np.concatenate(blocks)).astype(np.float32)
+            self._tables = row_of, np.log10(share, out=share)
         return self._tables
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
