@@ -4,15 +4,16 @@ Two documents link when ``100 * intersection >= threshold * union``.  The work
 runs in four steps, each a Spark job over all documents:
 
 1. One pass over the texts gives each document its set size, a digest of the
-   set, a bitmap signature (each shingle flips one of ``BITS`` bits) and its
-   prefix: the smallest shingle hashes, of which two linked sets always share
+   set, a bitmap signature (each shingle flips one bit; larger sets have more
+   bits) and its prefix: the smallest shingle hashes, of which two linked sets always share
    at least one.  Equal sets are joined by digest and stand for one class.
 2. Near copies mostly share their very smallest hashes.  Each class is checked
    against one class that shares such a hash, which joins large groups of near
    copies with one link per member instead of one per pair.
 3. Hashes whose classes are still in different groups are cut into tiles of
-   similar set size.  Within a tile, bit counts of the signatures bound the
-   overlap from above, and only pairs of different groups that pass are kept.
+   similar set size.  Tiles with equal members, as the many hashes of one shared
+   passage have, count once.  Within a tile, bit counts of the signatures bound
+   the overlap from above, and only pairs of different groups that pass are kept.
 4. Those pairs are decided by intersecting their sorted shingle arrays.
 
 The groups are the connected components of all confirmed links.
@@ -30,9 +31,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.text_bytes import byte_slices, mix, shingle_hashes, word_hashes
 from ledgerlens.operators.components import connected_components
-from ledgerlens.session import stored
+from ledgerlens.session import discard, stored
 
-BITS = 1024
+LEAST_BITS = 256
 TILE_ROWS = 1000
 SMALLEST = 4
 BROADCAST_IDS = 2_000_000
@@ -59,10 +60,11 @@ def shingle_summaries(docs: DataFrame, threshold: int) -> DataFrame:
             for s in sets:
                 n = len(s)
                 prefix = s[:n - -(-threshold * n // 100) + 1] if n else s
-                odd = np.bincount((s >> np.uint64(20)).astype(np.int64) % BITS, minlength=BITS).astype(np.uint8) & 1
+                width = max(LEAST_BITS, 1 << n.bit_length())
+                odd = np.bincount((s >> np.uint64(20)).astype(np.int64) % width, minlength=width).astype(np.uint8) & 1
                 for column, value in zip(columns, (n, int(s.sum().astype(np.int64)) if n else 0,
                                                    int(mix(s).sum().astype(np.int64)) if n else 0,
-                                                   prefix.view(np.int64), np.packbits(odd).tobytes()), strict=True):
+                                                   prefix.view(np.int64), np.packbits(odd, bitorder='little').tobytes()), strict=True):
                     column.append(value)
             types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
@@ -98,12 +100,21 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, threshold: int, limit: in
     return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInArrow(compare, "a long, b long"), "links")
 
 
+def _same_width(signatures: list[np.ndarray]) -> np.ndarray:
+    """Signatures cut to the narrowest one: its bits are those of its halves, combined."""
+    width = min(map(len, signatures))
+    return np.stack([np.bitwise_xor.reduce(s.reshape(-1, width)) if len(s) > width else s for s in signatures])
+
+
 def _similar_in_tile(tile: dict[str, np.ndarray], threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of row and column members of one tile whose signatures allow enough overlap."""
-    rows, columns = np.flatnonzero(tile["as_row"]), np.flatnonzero(~tile["as_row"])
+    rows, columns = np.flatnonzero(tile["role"] != "column"), np.flatnonzero(tile["role"] != "row")
+    if not len(rows) or tile["component"].min() == tile["component"].max():
+        return
+    bits = _same_width(tile["bits"])
     for at in range(0, len(rows), 64):
         r = rows[at:at + 64]
-        apart = np.bitwise_count(tile["bits"][r][:, None] ^ tile["bits"][columns][None]).sum(-1, dtype=np.int64)
+        apart = np.bitwise_count(bits[r][:, None] ^ bits[columns][None]).sum(-1, dtype=np.int64)
         size = tile["n_shingles"][r][:, None] + tile["n_shingles"][columns][None]
         ok = (size - apart) * (100 + threshold) >= 2 * threshold * size
         ok &= tile["component"][r][:, None] != tile["component"][columns][None]
@@ -111,6 +122,21 @@ def _similar_in_tile(tile: dict[str, np.ndarray], threshold: int) -> Iterator[tu
         yield tile["doc_id"][r[x]], tile["doc_id"][columns[y]]
 
 
+def _plausible(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (a, b) whose signatures allow enough overlap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column("size").to_numpy()
+            both = ([np.frombuffer(v, np.uint64) for v in batch.column(c).to_pylist()] for c in ("x", "y"))
+            apart = np.array([int(np.bitwise_count(np.bitwise_xor(*_same_width(xy))).sum()) for xy in zip(*both, strict=True)], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((size - apart) * (100 + threshold) >= 2 * threshold * size))
+
+    own = classes.select("doc_id", "n_shingles", "bits")
+    return (pairs.join(own.toDF("a", "n", "x"), "a").join(own.toDF("b", "m", "y"), "b")
+            .selectExpr("a", "b", "n + m AS size", "x", "y").mapInArrow(run, "a long, b long"))
+
+
 def _tile_pairs(threshold: int):
     keys = ["key", "band", "i", "j"]
 
@@ -118,8 +144,9 @@ def _tile_pairs(threshold: int):
         rest: pa.Table | None = None
 
         def pairs(table: pa.Table) -> pa.RecordBatch:
-            tile = {n: table.column(n).to_numpy() for n in ("doc_id", "n_shingles", "component", "as_row", *keys)}
-            tile["bits"] = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(table), -1)
+            tile = {n: table.column(n).to_numpy() for n in ("doc_id", "n_shingles", "component", *keys)}
+            tile["role"] = np.array(table.column("role").to_pylist())
+            tile["bits"] = [np.frombuffer(b, np.uint64) for b in table.column("bits").to_pylist()]
             change = np.any([np.diff(tile[k]) != 0 for k in keys], axis=0)
             cuts = [0, *(np.flatnonzero(change) + 1).tolist(), len(table)]
             found = [p for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b - a > 1
@@ -155,12 +182,20 @@ def _open_pairs(classes: DataFrame, groups: DataFrame, threshold: int, tile_rows
     seat = "CAST(pmod(xxhash64(doc_id), m) AS INT)"
     rows = (postings.join(open_keys, "key")
             .selectExpr("*", f"CAST(floor(ln(n_shingles) / {width}) AS INT) AS own", f"{seat} AS seat")
-            .selectExpr("key", "doc_id", "n_shingles", "component", """inline(concat(
-                transform(sequence(0, m - 1), k -> named_struct('band', own, 'i', seat, 'j', k, 'as_row', true)),
-                transform(sequence(0, m - 1), k -> named_struct('band', own, 'i', k, 'j', seat, 'as_row', false)),
-                transform(sequence(0, m - 1), k -> named_struct('band', own - 1, 'i', k, 'j', seat, 'as_row', false))))"""))
+            .selectExpr("key", "doc_id", "n_shingles", "component", """inline(CASE WHEN m = 1 THEN array(
+                named_struct('band', own, 'i', 0, 'j', 0, 'role', 'both'), named_struct('band', own - 1, 'i', 0, 'j', 0, 'role', 'column'))
+              ELSE concat(
+                transform(sequence(0, m - 1), k -> named_struct('band', own, 'i', seat, 'j', k, 'role', 'row')),
+                transform(sequence(0, m - 1), k -> named_struct('band', own, 'i', k, 'j', seat, 'role', 'column')),
+                transform(sequence(0, m - 1), k -> named_struct('band', own - 1, 'i', k, 'j', seat, 'role', 'column'))) END)"""))
     tile = ["key", "band", "i", "j"]
-    return (rows.join(classes.select("doc_id", "bits"), "doc_id").repartition(*tile).sortWithinPartitions(*tile)
+    rows = stored(rows, "tile-rows")
+    useful = (rows.groupBy(*tile).agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.max(F.expr("role <> 'column'")).alias("used"),
+                                      F.expr("bit_xor(xxhash64(doc_id, role))").alias("members"), F.count("key").alias("n"))
+              .where("lo < hi AND used").groupBy("members", "n", "lo", "hi").agg(F.expr(f"min(struct({', '.join(tile)})) AS tile"))
+              .select("tile.*"))
+    return (rows.join(useful, tile, "left_semi").join(classes.select("doc_id", "bits"), "doc_id")
+            .repartition(*tile).sortWithinPartitions(*tile)
             .mapInArrow(_tile_pairs(threshold), "a long, b long").distinct())
 
 
@@ -179,11 +214,13 @@ def jaccard_components(docs: DataFrame, threshold: int = 80, tile_rows: int = TI
                      .selectExpr("doc_id", "n_shingles", "coalesce(class_id, doc_id) AS class_id"), "shingle-classes")
     classes = stored(sets.join(members.where("doc_id = class_id AND n_shingles > 0").select("doc_id").distinct(), "doc_id", "left_semi"),
                      "class-sets")
+    discard(sets)
 
     smallest = classes.selectExpr("doc_id", f"explode(slice(prefix, 1, {SMALLEST})) AS key")
     centres = smallest.groupBy("key").agg(F.min("doc_id").alias("centre"))
     near = smallest.join(centres, "key").groupBy("doc_id").agg(F.min("centre").alias("a")).where("a < doc_id")
-    links = confirmed_links(docs, stored(near.selectExpr("a", "doc_id AS b"), "near-pairs"), threshold)
+    near = stored(_plausible(near.selectExpr("a", "doc_id AS b"), classes, threshold), "near-pairs")
+    links = confirmed_links(docs, near, threshold)
     groups = connected_components(links, "a", "b")
 
     more = stored(_open_pairs(classes, groups, threshold, tile_rows), "open-pairs")
