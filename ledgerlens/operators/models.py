@@ -49,7 +49,7 @@ def rfm_measures(totals: DataFrame, ref: DataFrame) -> DataFrame:
                     F.col("total_revenue").cast("double").alias("monetary")))
 
 
-def rfm_kmeans(measures: DataFrame, k: int = 4, max_refine: int = 100) -> DataFrame:
+def rfm_kmeans(measures: DataFrame, k: int = 4) -> DataFrame:
     """Cluster customers (all three measures present) into ``k`` groups on standardized RFM."""
     feats = ["recency_days", "frequency", "monetary"]
     rows = measures.where(F.col(feats[0]).isNotNull() & F.col(feats[1]).isNotNull() & F.col(feats[2]).isNotNull())
@@ -63,7 +63,7 @@ def rfm_kmeans(measures: DataFrame, k: int = 4, max_refine: int = 100) -> DataFr
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = cut_lineage(z.withColumn("cluster", _nearest(centers, feats)))
     # Lloyd refinement on the exact cluster means until assignments settle.
-    for _ in range(max_refine):
+    while True:
         means = {r["cluster"]: [r[c] for c in feats] for r in
                  assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in feats]).collect()}
         centers = [means.get(i, centers[i]) for i in range(k)]
@@ -177,7 +177,7 @@ def revenue_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
 def category_label(col: str) -> F.Column:
     """Trimmed text with the first letter upper-case and the rest lower-case."""
     t = F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substr(t, F.lit(2))))
 
 
 def category_model(train: DataFrame):

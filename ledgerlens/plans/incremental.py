@@ -37,6 +37,10 @@ def _cutoff_version(cutoff: dt.datetime) -> str:
     return cutoff.strftime("%Y%m%dT%H%M%S%f")
 
 
+def _cutoff_time(version: str) -> dt.datetime:
+    return dt.datetime.strptime(version, "%Y%m%dT%H%M%S%f")
+
+
 def last_cutoff(spark: SparkSession, root: str) -> str | None:
     versions = state.committed_versions(spark, root, TABLE)
     return versions[-1] if versions else None
@@ -73,16 +77,21 @@ def merge_batch(spark: SparkSession, root: str, raw_batch: DataFrame, cutoff: dt
 
 
 def merge_arrivals(spark: SparkSession, raw: DataFrame, root: str, cutoffs: list[dt.datetime]) -> DataFrame:
-    """Merge ``raw`` in arrival batches ending at each cut-off, resuming after the last committed one."""
+    """Merge ``raw`` in arrival batches ending at each cut-off.
+
+    A batch holds the lines that arrived after the last committed cut-off, so
+    a later call may bring new lines and any new cut-offs without merging a
+    line twice.
+    """
     done = last_cutoff(spark, root)
-    previous = None
+    merged_to = _cutoff_time(done) if done else None
     for cutoff in sorted(cutoffs):
-        if done is None or _cutoff_version(cutoff) > done:
+        if merged_to is None or cutoff > merged_to:
             batch = raw.where(F.col("loaded_at") <= F.lit(cutoff))
-            if previous is not None:
-                batch = batch.where(F.col("loaded_at") > F.lit(previous))
+            if merged_to is not None:
+                batch = batch.where(F.col("loaded_at") > F.lit(merged_to))
             merge_batch(spark, root, cut_lineage(batch), cutoff)
-        previous = cutoff
+            merged_to = cutoff
     return current_table(spark, root)
 
 

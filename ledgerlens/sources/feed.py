@@ -18,7 +18,7 @@ micro-batch of newly arrived files in the streaming job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import sql
@@ -26,8 +26,9 @@ from ledgerlens.functions.missing import MISSING_TOKENS
 
 # One field after a comma: a quoted field (doubled quotes inside, optionally
 # followed by stray text or running to the end of the line) or plain text.
-FIELD_PATTERN = r',("(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"?(.*)$'
+# Possessive groups keep the matcher from recursing once per character.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"[^,]*|$)|[^,]*)'
+_QUOTED = r'^"((?:[^"]++|"")*+)"?(.*)$'
 
 ID_COLUMNS = ("transaction_id", "customer_id", "product_id", "quantity")
 TEXT_COLUMNS = ("transaction_date", "status", "channel")
@@ -50,15 +51,6 @@ def split_csv_sql(line: str) -> str:
             f"f -> {unquote})")
 
 
-def split_csv_line(line: Column) -> Column:
-    """Fields of one CSV line, as an array of text (quotes removed)."""
-    return F.transform(
-        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1),
-        lambda f: F.when(f.startswith('"'), F.concat(
-            F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"')),
-            F.regexp_extract(f, _QUOTED, 2))).otherwise(f))
-
-
 # Accepted spellings of numbers: whole numbers (ids, quantity) may end in a
 # point and zeros; prices may hold one point.
 WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
@@ -73,7 +65,9 @@ def parse_feed(feed: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     if headers.count() <= MAX_BROADCAST_HEADERS:
         headers = F.broadcast(headers)
     joined = data.join(headers, "file_name", "left").selectExpr(
-        "file_name", "line_number", "line", "_header", f"{split_csv_sql('line')} AS _fields")
+        "file_name", "line_number", "line", "_header",
+        # Filters do not cross a generator, so the line is split once.
+        f"inline(array(named_struct('_fields', {split_csv_sql('line')})))")
     width_ok = "(_header IS NOT NULL AND size(_fields) = size(_header))"
     names = list(ID_COLUMNS) + ["price"] + list(TEXT_COLUMNS)
 

@@ -67,7 +67,7 @@ def latest_version(spark: SparkSession, root: str, name: str) -> tuple[str, str]
             f"{_table_root(root, name)}/_commits/*")
         row = commits.orderBy(F.desc("version")).select("version", "format").first()
     except Exception as err:  # no commit folder yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if "PATH_NOT_FOUND" in str(err):
             return None
         raise
     return (row["version"], row["format"]) if row else None

@@ -47,9 +47,14 @@ def read_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def read_raw_csv(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """The three raw CSV exports (customers.csv, products.csv, transactions.csv), bound by header name."""
-    return {key: read_csv_table(spark, os.path.join(raw_dir, file), schema)
+def read_raw_csv(spark: SparkSession, raw_dir: str, types: dict[str, str] | None = None,
+                 multi_line: bool = True) -> dict[str, DataFrame]:
+    """The three raw CSV exports (customers.csv, products.csv, transactions.csv), bound by header name.
+
+    ``types`` replaces the declared columns of a table, for example to read
+    fractional quantities: ``{"transactions": "..., quantity double, ..."}``.
+    """
+    return {key: read_csv_table(spark, os.path.join(raw_dir, file), (types or {}).get(key, schema), multi_line=multi_line)
             for key, (file, schema) in schemas.CSV_FILES.items()}
 
 
@@ -65,6 +70,7 @@ def read_csv_table(
     schema: str | StructType,
     tokens=MISSING_TOKENS,
     strict: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a headered CSV export, binding columns by header name.
 
@@ -73,12 +79,15 @@ def read_csv_table(
     ``strict`` a missing column or a non-null field that does not cast raises
     an error instead of silently turning into null.  Extra columns pass
     through as text after the declared ones.
+
+    Quoted fields may hold line breaks, so each file is read by one task;
+    ``multi_line=False`` splits large files that are known to have none.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("inferSchema", False).csv(path))
+           .option("inferSchema", False).option("multiLine", multi_line).csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")

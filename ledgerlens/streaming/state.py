@@ -25,7 +25,7 @@ def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     try:
         rows = spark.read.schema("version string").json(f"{root.rstrip('/')}/{name}/_commits/*").collect()
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if "PATH_NOT_FOUND" in str(err):
             return []
         raise
     return sorted(r["version"] for r in rows)

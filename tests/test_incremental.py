@@ -18,3 +18,13 @@ def test_batches_equal_full_clean_and_resume(spark, tiny, out_dir):
     result = incremental.merge_arrivals(spark, raw, out_dir, cutoffs)
     assert _rows(result) == _rows(reports.clean_transactions(spark, tiny))
     assert not incremental.merge_batch(spark, out_dir, raw, cutoffs[-1])
+
+
+def test_later_run_with_new_arrivals_adds_each_line_once(spark, tiny, out_dir):
+    raw = tables.read_transactions(spark, tiny)
+    first = incremental.arrival_cutoffs(raw, 2)[0]
+    early = raw.where(raw.loaded_at <= first)
+    incremental.merge_arrivals(spark, early, out_dir, incremental.arrival_cutoffs(early, 2))
+    # All lines come again with new ones, under cut-offs of their own.
+    result = incremental.merge_arrivals(spark, raw, out_dir, incremental.arrival_cutoffs(raw, 3)[-1:])
+    assert _rows(result) == _rows(reports.clean_transactions(spark, tiny))
