@@ -74,7 +74,7 @@ class MergeRounds:
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> TextEncoder:
-    return TextEncoder(path, MergeRounds(WordPieces(path).spec))
+    return TextEncoder(path, MergeRounds(WordPieces(path).spec), keep=350_000)
 
 
 @lru_cache(maxsize=2)
