@@ -5,15 +5,18 @@ runs in four steps, each a Spark job over all documents:
 
 1. One pass over the texts gives each document its set size, a digest of the
    set, a bitmap signature (each shingle flips one bit; larger sets have more
-   bits) and its prefix: the smallest shingle hashes, of which two linked sets always share
-   at least one.  Equal sets are joined by digest and stand for one class.
+   bits) and its smallest shingle hashes.  Equal sets are joined by digest and
+   stand for one class.
 2. Near copies mostly share their very smallest hashes.  Each class is checked
    against one class that shares such a hash, which joins large groups of near
    copies with one link per member instead of one per pair.
-3. Hashes whose classes are still in different groups are cut into tiles of
-   similar set size.  Tiles with equal members, as the many hashes of one shared
-   passage have, count once.  Within a tile, bit counts of the signatures bound
-   the overlap from above, and only pairs of different groups that pass are kept.
+3. Two linked sets always share a hash of their prefixes, the first hashes of each
+   set in any one order.  Here hashes that many classes hold come last, so a
+   passage that runs through many texts brings no pairs together.  Prefix hashes
+   whose classes are still in different groups are cut into tiles of similar set
+   size; tiles with equal members count once.  Within a tile, bit counts of the
+   signatures bound the overlap from above, and only pairs of different groups
+   that pass are kept.
 4. Those pairs are decided by intersecting their sorted shingle arrays.
 
 The groups are the connected components of all confirmed links.
@@ -36,9 +39,10 @@ from ledgerlens.session import discard, stored
 LEAST_BITS = 256
 TILE_ROWS = 1000
 SMALLEST = 4
+COMMON = 6
 BROADCAST_IDS = 2_000_000
 
-_SETS = "doc_id long, n_shingles long, digest long, digest2 long, prefix array<long>, bits binary"
+_SETS = "doc_id long, n_shingles long, digest long, digest2 long, low array<long>, bits binary"
 
 
 def _document_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -52,23 +56,26 @@ def _document_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list
 
 
 def shingle_summaries(docs: DataFrame, threshold: int) -> DataFrame:
-    """Set size, digest, prefix and signature of each document; a text without words has an empty set."""
+    """Set size, digest, smallest hashes and signature of each document; a text without words has an empty set.
+
+    Twice as many hashes are listed as a prefix has, so that common ones can be passed over.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _document_shingles(batches):
             columns: list[list] = [[], [], [], [], []]
             for s in sets:
                 n = len(s)
-                prefix = s[:n - -(-threshold * n // 100) + 1] if n else s
+                low = s[:2 * (n - -(-threshold * n // 100) + 1)]
                 width = max(LEAST_BITS, 1 << n.bit_length())
                 odd = np.bincount((s >> np.uint64(20)).astype(np.int64) % width, minlength=width).astype(np.uint8) & 1
                 for column, value in zip(columns, (n, int(s.sum().astype(np.int64)) if n else 0,
                                                    int(mix(s).sum().astype(np.int64)) if n else 0,
-                                                   prefix.view(np.int64), np.packbits(odd, bitorder='little').tobytes()), strict=True):
+                                                   low.view(np.int64), np.packbits(odd, bitorder='little').tobytes()), strict=True):
                     column.append(value)
             types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                                             ["doc_id", "n_shingles", "digest", "digest2", "prefix", "bits"])
+                                             ["doc_id", "n_shingles", "digest", "digest2", "low", "bits"])
 
     return docs.select("doc_id", "text").mapInArrow(run, _SETS)
 
@@ -171,11 +178,40 @@ def _tile_pairs(threshold: int):
     return run
 
 
-def _open_pairs(classes: DataFrame, groups: DataFrame, threshold: int, tile_rows: int) -> DataFrame:
+def _rare_first(sets: DataFrame, common: DataFrame, threshold: int) -> DataFrame:
+    """Rows of ``sets`` with their prefix; ``whole`` is false where ``low`` lists too few hashes to fill it."""
+    held = (sets.selectExpr("doc_id", "explode(low) AS key").join(common, "key")
+            .groupBy("doc_id").agg(F.collect_list("key").alias("common")))
+    size = f"CAST(n_shingles - ceil({threshold} * n_shingles / 100) + 1 AS INT)"
+    return (sets.join(held, "doc_id", "left").withColumn("common", F.expr("coalesce(common, array())"))
+            .withColumn("rare", F.expr("array_except(low, common)"))
+            .selectExpr("doc_id", "n_shingles", "component", f"size(rare) >= {size} OR size(low) = n_shingles AS whole",
+                        f"slice(concat(rare, array_intersect(low, common)), 1, {size}) AS prefix"))
+
+
+def _prefixes(docs: DataFrame, nodes: DataFrame, threshold: int, limit: int = BROADCAST_IDS) -> DataFrame:
+    """Prefix of each class, with hashes that many classes of different groups hold put last."""
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _document_shingles(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "low"])
+
+    common = stored(nodes.selectExpr("explode(low) AS key", "component").groupBy("key")
+                    .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("key").alias("n"))
+                    .where(f"lo < hi AND n >= {COMMON}").select("key"), "common-hashes")
+    common = F.broadcast(common) if common.count() <= limit else common
+    known = stored(_rare_first(nodes, common, threshold), "prefixes")
+    short = known.where("NOT whole").select("doc_id", "n_shingles", "component")
+    texts = _only(docs.select("doc_id", "text"), short.select("doc_id"), limit)
+    rest = _rare_first(short.join(texts.mapInArrow(whole_sets, "doc_id long, low array<long>"), "doc_id"), common, threshold)
+    return known.where("whole").unionByName(stored(rest, "late-prefixes")).drop("whole")
+
+
+def _open_pairs(docs: DataFrame, classes: DataFrame, groups: DataFrame, threshold: int, tile_rows: int) -> DataFrame:
     """Candidate pairs of classes that share a prefix hash but not yet a group."""
     nodes = (classes.join(groups, classes.doc_id == groups.node, "left")
-             .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component", "prefix"))
-    postings = nodes.selectExpr("explode(prefix) AS key", "doc_id", "n_shingles", "component")
+             .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component", "low"))
+    postings = _prefixes(docs, nodes, threshold).selectExpr("explode(prefix) AS key", "doc_id", "n_shingles", "component")
     open_keys = (postings.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("key").alias("n"))
                  .where("lo < hi").selectExpr("key", f"CAST(ceil(n / {tile_rows}) AS INT) AS m"))
     width = -math.log(threshold / 100) if threshold < 100 else 1e-9
@@ -216,14 +252,14 @@ def jaccard_components(docs: DataFrame, threshold: int = 80, tile_rows: int = TI
                      "class-sets")
     discard(sets)
 
-    smallest = classes.selectExpr("doc_id", f"explode(slice(prefix, 1, {SMALLEST})) AS key")
+    smallest = classes.selectExpr("doc_id", f"explode(slice(low, 1, {SMALLEST})) AS key")
     centres = smallest.groupBy("key").agg(F.min("doc_id").alias("centre"))
     near = smallest.join(centres, "key").groupBy("doc_id").agg(F.min("centre").alias("a")).where("a < doc_id")
     near = stored(_plausible(near.selectExpr("a", "doc_id AS b"), classes, threshold), "near-pairs")
     links = confirmed_links(docs, near, threshold)
     groups = connected_components(links, "a", "b")
 
-    more = stored(_open_pairs(classes, groups, threshold, tile_rows), "open-pairs")
+    more = stored(_open_pairs(docs, classes, groups, threshold, tile_rows), "open-pairs")
     links = links.unionByName(confirmed_links(docs, more, threshold))
     groups = connected_components(links, "a", "b")
     return (members.join(groups, members.class_id == groups.node, "left")
