@@ -11,8 +11,8 @@ runs in four steps, each a Spark job over all documents:
    against one class that shares such a hash, which joins large groups of near
    copies with one link per member instead of one per pair.
 3. Two linked sets always share a hash of their prefixes, the first hashes of each
-   set in any one order.  Here hashes that many classes hold come last, so a
-   passage that runs through many texts brings no pairs together.  Prefix hashes
+   set in any one order.  Here hashes that several groups hold come last, so a
+   passage that runs through many texts brings few pairs together.  Prefix hashes
    whose classes are still in different groups are cut into tiles of similar set
    size; tiles with equal members count once.  Within a tile, bit counts of the
    signatures bound the overlap from above, and only pairs of different groups
@@ -39,7 +39,6 @@ from ledgerlens.session import discard, stored
 LEAST_BITS = 256
 TILE_ROWS = 1000
 SMALLEST = 4
-COMMON = 6
 BROADCAST_IDS = 2_000_000
 
 _SETS = "doc_id long, n_shingles long, digest long, digest2 long, low array<long>, bits binary"
@@ -190,15 +189,15 @@ def _rare_first(sets: DataFrame, common: DataFrame, threshold: int) -> DataFrame
 
 
 def _prefixes(docs: DataFrame, nodes: DataFrame, threshold: int, limit: int = BROADCAST_IDS) -> DataFrame:
-    """Prefix of each class, with hashes that many classes of different groups hold put last."""
+    """Prefix of each class, with hashes that several groups hold put last."""
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _document_shingles(batches):
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "low"])
 
     common = stored(nodes.selectExpr("explode(low) AS key", "component").groupBy("key")
-                    .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("key").alias("n"))
-                    .where(f"lo < hi AND n >= {COMMON}").select("key"), "common-hashes")
+                    .agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+                    .where("lo < hi").select("key"), "common-hashes")
     common = F.broadcast(common) if common.count() <= limit else common
     known = stored(_rare_first(nodes, common, threshold), "prefixes")
     short = known.where("NOT whole").select("doc_id", "n_shingles", "component")
@@ -209,6 +208,7 @@ def _prefixes(docs: DataFrame, nodes: DataFrame, threshold: int, limit: int = BR
 
 def _open_pairs(docs: DataFrame, classes: DataFrame, groups: DataFrame, threshold: int, tile_rows: int) -> DataFrame:
     """Candidate pairs of classes that share a prefix hash but not yet a group."""
+    groups = F.broadcast(groups) if groups.count() <= BROADCAST_IDS else groups
     nodes = (classes.join(groups, classes.doc_id == groups.node, "left")
              .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component", "low"))
     postings = _prefixes(docs, nodes, threshold).selectExpr("explode(prefix) AS key", "doc_id", "n_shingles", "component")
