@@ -103,7 +103,9 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, threshold: int, limit: in
 
     sets = stored(_only(docs.select("doc_id", "text"), ids, limit).mapInArrow(as_sets, "doc_id long, shingles binary"), "pair-sets")
     left, right = (sets.selectExpr(f"doc_id AS {key}", f"shingles AS {name}") for key, name in (("a", "left_set"), ("b", "right_set")))
-    return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInArrow(compare, "a long, b long"), "links")
+    links = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInArrow(compare, "a long, b long"), "links")
+    discard(sets)
+    return links
 
 
 def _same_width(signatures: list[np.ndarray]) -> np.ndarray:
@@ -177,19 +179,35 @@ def _tile_pairs(threshold: int):
     return run
 
 
-def _rare_first(sets: DataFrame, common: DataFrame, threshold: int) -> DataFrame:
-    """Rows of ``sets`` with their prefix; ``whole`` is false where ``low`` lists too few hashes to fill it."""
-    held = (sets.selectExpr("doc_id", "explode(low) AS key").join(common, "key")
-            .groupBy("doc_id").agg(F.collect_list("key").alias("common")))
+def _least_shared(threshold: int) -> str:
+    """SQL for the fewest listed hashes that a class shares with a class it links to.
+
+    Of two linked classes, take the one whose list ends at the smaller hash: at
+    most a prefix less one of its hashes is missing from the other, and the rest
+    of its list is in both lists.  The other class may be smaller by the threshold.
+    """
+    smaller = f"ceil({threshold} * n_shingles / 100)"
+    overlap = f"ceil({threshold} * {smaller} / 100)"
+    return f"least({smaller} - {overlap} + 2, {overlap})"
+
+
+def _rare_first(sets: DataFrame, common: DataFrame, threshold: int, limit: int = BROADCAST_IDS) -> DataFrame:
+    """Rows of ``sets`` that can link to another group, with their prefix.
+
+    ``whole`` is false where ``low`` lists too few hashes to fill the prefix.
+    """
+    held = stored(sets.selectExpr("doc_id", "n_shingles", "explode(low) AS key").join(common, "key")
+                  .groupBy("doc_id", "n_shingles").agg(F.collect_list("key").alias("common"))
+                  .where(f"size(common) >= {_least_shared(threshold)}").select("doc_id", "common"), "shared-hashes")
     size = f"CAST(n_shingles - ceil({threshold} * n_shingles / 100) + 1 AS INT)"
-    return (sets.join(held, "doc_id", "left").withColumn("common", F.expr("coalesce(common, array())"))
+    return (_only(sets, held.select("doc_id"), limit).join(held, "doc_id")
             .withColumn("rare", F.expr("array_except(low, common)"))
             .selectExpr("doc_id", "n_shingles", "component", f"size(rare) >= {size} OR size(low) = n_shingles AS whole",
                         f"slice(concat(rare, array_intersect(low, common)), 1, {size}) AS prefix"))
 
 
 def _prefixes(docs: DataFrame, nodes: DataFrame, threshold: int, limit: int = BROADCAST_IDS) -> DataFrame:
-    """Prefix of each class, with hashes that several groups hold put last."""
+    """Prefix of each class that can link to another group, with hashes that several groups hold put last."""
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _document_shingles(batches):
@@ -199,10 +217,10 @@ def _prefixes(docs: DataFrame, nodes: DataFrame, threshold: int, limit: int = BR
                     .agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                     .where("lo < hi").select("key"), "common-hashes")
     common = F.broadcast(common) if common.count() <= limit else common
-    known = stored(_rare_first(nodes, common, threshold), "prefixes")
+    known = stored(_rare_first(nodes, common, threshold, limit), "prefixes")
     short = known.where("NOT whole").select("doc_id", "n_shingles", "component")
     texts = _only(docs.select("doc_id", "text"), short.select("doc_id"), limit)
-    rest = _rare_first(short.join(texts.mapInArrow(whole_sets, "doc_id long, low array<long>"), "doc_id"), common, threshold)
+    rest = _rare_first(short.join(texts.mapInArrow(whole_sets, "doc_id long, low array<long>"), "doc_id"), common, threshold, limit)
     return known.where("whole").unionByName(stored(rest, "late-prefixes")).drop("whole")
 
 
