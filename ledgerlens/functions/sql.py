@@ -31,9 +31,13 @@ def missing(col: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
     return f"CASE WHEN {col} IN ({', '.join(quote(t) for t in tokens)}) THEN NULL ELSE {col} END"
 
 
-def date_text(col: str, patterns: Sequence[str] = DATE_PATTERNS) -> str:
-    """Calendar day of date text (see ``ledgerlens.functions.dates``), NULL when unreadable."""
-    t = f"translate(regexp_replace(CAST({col} AS STRING), {quote(r'(?U)\s+')}, ''), '/', '-')"
+def normal_date_text(col: str) -> str:
+    """Date text without white space and with dashes for slashes."""
+    return f"translate(regexp_replace(CAST({col} AS STRING), {quote(r'(?U)\s+')}, ''), '/', '-')"
+
+
+def normal_date(t: str, patterns: Sequence[str] = DATE_PATTERNS) -> str:
+    """Calendar day of normalized date text, NULL when unreadable."""
     parts = []
     for p in patterns:
         parsed = f"try_to_date({t}, {quote(p)})"
@@ -42,6 +46,11 @@ def date_text(col: str, patterns: Sequence[str] = DATE_PATTERNS) -> str:
     return f"COALESCE({', '.join(parts)})"
 
 
+def date_text(col: str, patterns: Sequence[str] = DATE_PATTERNS) -> str:
+    """Calendar day of date text (see ``ledgerlens.functions.dates``), NULL when unreadable."""
+    return normal_date(normal_date_text(col), patterns)
+
+
 def strip_space(col: str) -> str:
     return f"regexp_replace({col}, {quote(r'(?U)^\s+|\s+$')}, '')"
 

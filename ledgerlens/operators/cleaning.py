@@ -76,36 +76,25 @@ def impute_group_median(df: DataFrame, value: str = "price", by: str = "product_
     return known.unionByName(missing)
 
 
-# Largest number of distinct date spellings parsed through a broadcast lookup;
-# above it every row is parsed where it stands.
-MAX_DATE_LOOKUP = 2_000_000
+def parse_date_column(df: DataFrame, col: str) -> DataFrame:
+    """Replace date text in ``col`` by its calendar day; the text is normalized once per row."""
+    c = sql.ident(col)
+    text = df.selectExpr("*", f"{sql.normal_date_text(sql.missing(c))} AS _date_text")
+    return text.selectExpr(*[f"{sql.normal_date('_date_text')} AS {c}" if x == col else sql.ident(x) for x in df.columns])
 
 
-def parse_date_column(df: DataFrame, col: str, max_lookup: int = MAX_DATE_LOOKUP) -> DataFrame:
-    """Replace date text in ``col`` by its calendar day, parsing each distinct spelling once.
+def clean_transactions(transactions: DataFrame, start: DateBound = None, end: DateBound = None,
+                       fill_prices: bool = True) -> DataFrame:
+    """Clean transaction lines (one output row per input row in range; repeats kept).
 
-    Date text repeats heavily (a few spellings per calendar day), so the
-    distinct spellings are parsed into a small lookup that is broadcast back
-    to every row after its size is checked.  When the lookup is too large to
-    broadcast, each row is parsed in place instead; both give the same result.
+    Without ``fill_prices`` missing prices stay null, which spares reports that
+    read no price the pass over all lines for the medians.
     """
-    c = sql.ident(col)
-    lookup = (df.selectExpr(f"{c} AS _raw").where("_raw IS NOT NULL").distinct()
-              .selectExpr("_raw", f"{sql.date_text(sql.missing('_raw'))} AS _parsed"))
-    lookup = cut_lineage(lookup)
-    if lookup.count() > max_lookup:
-        return df.selectExpr(*[f"{sql.date_text(sql.missing(c))} AS {c}" if x == col else sql.ident(x)
-                               for x in df.columns])
-    joined = df.join(F.broadcast(lookup), F.expr(f"{c} = _raw"), "left")
-    return joined.selectExpr(*[f"_parsed AS {c}" if x == col else sql.ident(x) for x in df.columns])
-
-
-def clean_transactions(transactions: DataFrame, start: DateBound = None, end: DateBound = None) -> DataFrame:
-    """Clean transaction lines (one output row per input row in range; repeats kept)."""
     t = null_missing_text(transactions, [c for c in transactions.columns if c != "transaction_date"])
     t = parse_date_column(t, "transaction_date")
     t = filter_date_range(t, "transaction_date", start, end)
-    t = impute_group_median(t, "price", "product_id")
+    if fill_prices:
+        t = impute_group_median(t, "price", "product_id")
     return flag_and_fill(t, "status", "status_missing", "Unknown")
 
 

@@ -69,6 +69,11 @@ def customer_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def first_purchases(lines: DataFrame) -> DataFrame:
+    """Per non-null customer: the day of the first purchase (null when no line is dated)."""
+    return lines.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.expr("min(transaction_date) AS first_purchase"))
+
+
 def tercile_edges(customers: DataFrame, value: str = "total_revenue") -> tuple:
     """Exact tercile edges (e1, e2) of ``value`` over all rows, or (None, None) when empty."""
     edges = values_at_ranks(customers, {value: lambda n: [(n - 1) // 3, 2 * (n - 1) // 3] if n else []})
@@ -206,9 +211,9 @@ def _month_index(month_col) -> F.Column:
     return F.year(d) * 12 + F.month(d)
 
 
-def cohort_retention(lines: DataFrame, totals: DataFrame) -> DataFrame:
+def cohort_retention(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Share of each first-purchase-month cohort buying again n calendar months later."""
-    cohorts = (totals.where(F.col("first_purchase").isNotNull())
+    cohorts = (firsts.where(F.col("first_purchase").isNotNull())
                .select("customer_id", F.date_format("first_purchase", "yyyy-MM").alias("cohort_month")))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (lines.where(F.col("customer_id").isNotNull() & F.col("month").isNotNull())
@@ -222,11 +227,29 @@ def cohort_retention(lines: DataFrame, totals: DataFrame) -> DataFrame:
                     (F.col("active_customers") / F.col("cohort_size") * 100).alias("retention_pct")))
 
 
-def signup_to_first_purchase(clean_customers_df: DataFrame, totals: DataFrame) -> DataFrame:
+def cohort_revenue_retention(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Revenue of each first-purchase-month cohort n calendar months later, and its share of the first month's."""
+    cohorts = firsts.where("first_purchase IS NOT NULL").selectExpr(
+        "customer_id", "date_format(first_purchase, 'yyyy-MM') AS cohort_month")
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    monthly = (lines.where("customer_id IS NOT NULL AND month IS NOT NULL").groupBy("customer_id", "month")
+               .agg(F.expr(f"sum({sql.money('selling_amount')}) AS _rev")))
+    revenue = (monthly.join(cohorts, "customer_id")
+               .withColumn("months_since", (_month_index(F.col("month")) - _month_index(F.col("cohort_month"))).cast("int"))
+               .groupBy("cohort_month", "months_since")
+               .agg(F.expr("CAST(COALESCE(sum(_rev), 0) AS DOUBLE) AS total_revenue")))
+    # One row per cohort and month: the window is small.
+    first_month = "max(CASE WHEN months_since = 0 THEN total_revenue END) OVER (PARTITION BY cohort_month)"
+    return (revenue.selectExpr("*", f"{first_month} AS _start").join(sizes, "cohort_month")
+            .selectExpr("cohort_month", "months_since", "cohort_size", "total_revenue",
+                        f"{sql.pct('total_revenue', '_start')} AS revenue_retention_pct"))
+
+
+def signup_to_first_purchase(clean_customers_df: DataFrame, firsts: DataFrame) -> DataFrame:
     """Per customer of the customer table: earliest signup, first purchase and the days between."""
     signups = (clean_customers_df.where(F.col("customer_id").isNotNull())
                .groupBy("customer_id").agg(F.min("signup_date").alias("signup_date")))
-    return (signups.join(totals.select("customer_id", "first_purchase"), "customer_id", "left")
+    return (signups.join(firsts.select("customer_id", "first_purchase"), "customer_id", "left")
             .select("customer_id", "signup_date", "first_purchase",
                     F.datediff("first_purchase", "signup_date").cast("int").alias("days_to_first_purchase")))
 
@@ -256,12 +279,12 @@ def repeat_rate_by_segment(behavior: DataFrame) -> DataFrame:
             .withColumn("repeat_rate_pct", F.col("repeat_customers") / F.col("num_customers") * 100))
 
 
-def monthly_active_customers(lines: DataFrame, totals: DataFrame) -> DataFrame:
+def monthly_active_customers(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Per month: distinct buying customers, those buying for the first time, and the rest."""
     active = (lines.where(F.col("customer_id").isNotNull() & F.col("month").isNotNull())
               .select("month", "customer_id").distinct())
-    firsts = totals.select("customer_id", F.date_format("first_purchase", "yyyy-MM").alias("_first"))
-    return (active.join(firsts, "customer_id", "left")
+    months = firsts.select("customer_id", F.date_format("first_purchase", "yyyy-MM").alias("_first"))
+    return (active.join(months, "customer_id", "left")
             .groupBy("month")
             .agg(F.count(F.lit(1)).alias("active_customers"),
                  F.count_if(F.col("_first") == F.col("month")).alias("new_customers"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import approx, baskets, cleaning, customers, identity, models, sales
+from ledgerlens.operators import approx, baskets, cleaning, customers, identity, lines, models, sales
 from ledgerlens.plans import reports
 from ledgerlens.sources import tables
 
@@ -15,7 +15,8 @@ def approx_median_price_by_product(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_customers_monthly(reports.line_financials(spark, data_dir))
+    return approx.approx_distinct_customers_monthly(
+        lines.join_products(reports.dated_lines(spark, data_dir), reports.clean_products(spark, data_dir)))
 
 
 def approx_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def approx_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.top_products_by_units(reports.clean_transactions(spark, data_dir))
+    return approx.top_products_by_units(reports.dated_lines(spark, data_dir))
 
 
 def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    return baskets.basket_pairs(reports.clean_transactions(spark, data_dir), min_orders)
+    return baskets.basket_pairs(reports.dated_lines(spark, data_dir), min_orders)
 
 
 def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def customer_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arriving_lines(spark: SparkSession, data_dir: str, max_delay_days: int = 7) -> DataFrame:
-    return quality.late_arriving_lines(reports.clean_transactions(spark, data_dir), max_delay_days)
+    return quality.late_arriving_lines(reports.dated_lines(spark, data_dir), max_delay_days)
 
 
 def price_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each function takes a SparkSession and the folder holding the raw tables
 (``shop_customers``, ``shop_products``, ``shop_transactions`` as Parquet) and
-returns a lazy DataFrame.  They chain the cleaning operators, the product
+returns a DataFrame.  They chain the cleaning operators, the product
 join and one report, exactly as the full cleaning + analysis run would.
 """
 
@@ -33,6 +33,12 @@ def line_financials(spark: SparkSession, data_dir: str, start=None, end=None) ->
                                  clean_products(spark, data_dir))
 
 
+def dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transaction lines with their month, for reports that read neither prices nor the catalogue."""
+    cleaned = cleaning.clean_transactions(tables.read_transactions(spark, data_dir), fill_prices=False)
+    return cleaned.selectExpr("*", "date_format(transaction_date, 'yyyy-MM') AS month")
+
+
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_trends(line_financials(spark, data_dir))
 
@@ -82,39 +88,39 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.reference_date(line_financials(spark, data_dir))
+    return customers.reference_date(dated_lines(spark, data_dir))
 
 
 def active_customers_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.active_customers_summary(line_financials(spark, data_dir))
+    return customers.active_customers_summary(dated_lines(spark, data_dir))
 
 
 def repeat_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.repeat_customer_summary(line_financials(spark, data_dir))
+    return customers.repeat_customer_summary(dated_lines(spark, data_dir))
 
 
 def customer_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_country_summary(clean_customers(spark, data_dir))
 
 
-def _totals(spark: SparkSession, data_dir: str):
-    lf = line_financials(spark, data_dir)
-    return lf, customers.customer_totals(lf)
-
-
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     lf = line_financials(spark, data_dir)
     return customers.customer_rfm_scores(customers.customer_totals(lf), customers.reference_date(lf))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    lf, totals = _totals(spark, data_dir)
-    return customers.cohort_retention(lf, totals)
+    sold = dated_lines(spark, data_dir)
+    return customers.cohort_retention(sold, customers.first_purchases(sold))
+
+
+def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    firsts = customers.first_purchases(dated_lines(spark, data_dir))
+    return customers.cohort_revenue_retention(line_financials(spark, data_dir), firsts)
 
 
 def signup_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, totals = _totals(spark, data_dir)
-    return customers.signup_to_first_purchase(clean_customers(spark, data_dir), totals)
+    firsts = customers.first_purchases(dated_lines(spark, data_dir))
+    return customers.signup_to_first_purchase(clean_customers(spark, data_dir), firsts)
 
 
 def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +132,8 @@ def repeat_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    lf, totals = _totals(spark, data_dir)
-    return customers.monthly_active_customers(lf, totals)
+    sold = dated_lines(spark, data_dir)
+    return customers.monthly_active_customers(sold, customers.first_purchases(sold))
 
 
 def product_monthly_median_price(spark: SparkSession, data_dir: str) -> DataFrame:

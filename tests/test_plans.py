@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from ledgerlens.plans import checks, feed, reports
+from ledgerlens.plans import analytics, checks, feed, reports
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                     "PythonUDF", "CartesianProduct")
@@ -38,5 +38,18 @@ def test_scan_reads_only_needed_columns(spark, tiny):
 
 def test_lines_are_not_shuffled_before_aggregation(spark, tiny):
     plan = _plan(reports.monthly_trends(spark, tiny))
-    # Catalogue, medians and the date lookup reach the lines as broadcasts.
-    assert plan.count("BroadcastHashJoin") >= 3 and "SortMergeJoin" not in plan
+    # Catalogue and medians reach the lines as broadcasts.
+    assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("query", [
+    reports.reference_date, reports.active_customers_summary, reports.repeat_customer_summary,
+    reports.monthly_active_customers, reports.cohort_retention, reports.signup_to_first_purchase,
+    reports.customer_country_summary, checks.late_arriving_lines, analytics.basket_pairs,
+    analytics.approx_top_products, analytics.approx_distinct_customers_monthly,
+])
+def test_reports_without_prices_need_no_medians(spark, tiny, query):
+    plan = _plan(query(spark, tiny))
+    assert "ExistingRDD" not in plan  # a materialized median or lookup would be scanned as one
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    assert schemas and all("price:" not in s.replace("cost_price:", "") for s in schemas)
