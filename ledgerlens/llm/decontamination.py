@@ -1,21 +1,22 @@
 """Find passages of benchmark items inside documents.
 
-Every window of a document is fingerprinted with a 64-bit SimHash of its words
-and looked up among the fingerprints of the items.  Windows are sized like the
-items: item lengths fall into classes ``STEP`` apart, and an item is looked up
-by the central words of its class length.  The fingerprint is cut into
-``RADIUS + 1`` blocks; two fingerprints at most ``RADIUS`` bits apart agree in
-at least one block, so the block tables miss none of them.  Each candidate is
-then decided on the words themselves: the weighted Jaccard similarity of the
-five-word shingles (weights are their counts) of the item and of an equally
-long passage of the document.  Words are compared in lower case and without
-punctuation.
+A passage is as long as the item, or ends with its document.  It is compared by
+the weighted Jaccard similarity of the five-word shingles (weights are their
+counts), in lower case and without punctuation.
+
+A passage of similarity s holds at least the share s of the item's shingles.
+So of any ``(1 - s) * n + 1`` of an item's n shingles, at least one stands in
+the passage unedited: that many are listed for each item, those that the fewest
+items share, and looked up at every word of the documents.  Around each place
+found, the similarity of all passages that hold it is computed from the words
+themselves.  No passage is missed, wherever and however it was edited.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,119 +26,128 @@ from pyspark.sql import types as T
 
 from ledgerlens.llm.text_bytes import LOWER, byte_slices, word_hashes
 
-RADIUS = 5
-STEP = 1.25
-LONGEST = 100
+SHINGLE = 5
 ITEMS_PER_PASS = 20_000
 
 # letters, digits and bytes beyond ASCII count; all other characters separate words
 _PLAIN = np.array([b if chr(b).isalnum() or b >= 128 else 32 for b in LOWER], np.uint8)
-_CUTS = np.linspace(0, 64, RADIUS + 2).astype(int)
 _U64 = np.uint64
-# the eight bits of a byte, spread over the lowest bit of eight bytes
-_SPREAD = np.array([sum(((b >> k) & 1) << (8 * k) for k in range(8)) for b in range(256)], np.uint64)
+_FACTOR = _U64(0x9FB21C651E98DF25)
 
 
-def running_bit_counts(hashes: np.ndarray) -> np.ndarray:
-    """Eight running totals of packed bit counts; a window's counts are the difference of two of them.
-
-    Each total packs the counts of eight bits into single bytes.  Totals wrap
-    around, but the difference over a window of up to 127 words is exact.
-    """
-    lanes = np.zeros((8, len(hashes) + 1), np.uint64)
-    for k in range(8):
-        np.cumsum(_SPREAD[((hashes >> _U64(8 * k)) & _U64(255)).astype(np.int64)], out=lanes[k, 1:])
-    return lanes
-
-
-def window_fingerprints(lanes: np.ndarray, width: int) -> np.ndarray:
-    """SimHash of every window of ``width`` words: a bit is set where more than half of the words set it."""
-    lift = _U64(0x0101010101010101 * (127 - width // 2))
-    result = np.zeros(max(0, lanes.shape[1] - width), np.uint64)
-    for k in range(8):
-        counts = lanes[k, width:] - lanes[k, :-width]
-        counts += lift
-        counts &= _U64(0x8080808080808080)
-        counts >>= _U64(7)
-        counts *= _U64(0x0102040810204080)
-        counts >>= _U64(56)
-        result |= counts << _U64(8 * k)
-    return result
-
-
-def _shingles(words: list[bytes]) -> Counter:
-    return Counter(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4)))
+def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` words, from the hashes of the words."""
+    n = max(0, len(hashes) - width + 1)
+    total = np.zeros(n, np.uint64)
+    for k in range(width):
+        total *= _FACTOR
+        total += hashes[k:k + n]
+    return total
 
 
 class ItemIndex:
-    """Items grouped by window length, with one lookup table per fingerprint block."""
+    """Items, and the places to look for: for each shingle width, sorted hashes and the item of each."""
 
-    def __init__(self, items: list[tuple[object, str]]):
-        self.items = []
-        by_width: dict[int, list[tuple[int, int]]] = {}
+    def __init__(self, items: list[tuple[object, str]], similarity: float):
+        self.items: list[tuple[object, list[bytes]]] = []
+        self._counts: dict[int, Counter] = {}
+        by_width: dict[int, list[tuple[int, np.ndarray]]] = {}
         for key, text in items:
             plain = _PLAIN[np.frombuffer((text or "").encode(), np.uint8)]
             words = plain.tobytes().split()
-            if not words:
-                continue
-            width = 1
-            while (wider := max(width + 1, int(width * STEP))) <= min(len(words), LONGEST):
-                width = wider
-            skip = (len(words) - width) // 2
-            hashes, _, _ = word_hashes(plain, np.array([0, len(plain)]))
-            mark = int(window_fingerprints(running_bit_counts(hashes[skip:skip + width]), width)[0])
-            by_width.setdefault(width, []).append((mark, len(self.items)))
-            self.items.append((key, words, skip, _shingles(words)))
-        self.classes = []
-        for width, marks in by_width.items():
-            prints = np.array([m for m, _ in marks], np.uint64)
-            tables = []
-            for low, high in zip(_CUTS[:-1], _CUTS[1:], strict=True):
-                table = np.zeros(1 << int(high - low), bool)
-                table[((prints >> _U64(low)) & _U64(len(table) - 1)).astype(np.int64)] = True
-                tables.append((_U64(low), _U64(len(table) - 1), table))
-            self.classes.append((width, prints, np.array([k for _, k in marks]), tables))
-
-    def candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(first word of the window, item) for every window within the radius of an item."""
-        lanes = running_bit_counts(hashes)
-        for width, prints, items, tables in self.classes:
-            windows = window_fingerprints(lanes, width)
-            hit = np.zeros(len(windows), bool)
-            for low, mask, table in tables:
-                hit |= table[((windows >> low) & mask).astype(np.int64)]
-            near = np.flatnonzero(hit)
-            for at in range(0, len(near), 1 + 4_000_000 // len(prints)):
-                some = near[at:at + 1 + 4_000_000 // len(prints)]
-                x, y = np.nonzero(np.bitwise_count(windows[some][:, None] ^ prints[None]) <= RADIUS)
-                yield from zip(some[x].tolist(), items[y].tolist(), strict=True)
+            if words:
+                width = min(SHINGLE, len(words))
+                hashes, _, _ = word_hashes(plain, np.array([0, len(plain)]))
+                by_width.setdefault(width, []).append((len(self.items), _run_hashes(hashes, width)))
+                self.items.append((key, words))
+        self.listed = []
+        for width, found in by_width.items():
+            _, kind, times = np.unique(np.concatenate([h for _, h in found]), return_inverse=True, return_counts=True)
+            shared, at, hashes, owners = times[kind], 0, [], []
+            for item, own in found:
+                rarest = np.argsort(shared[at:at + len(own)], kind="stable")
+                at += len(own)
+                # the small term keeps rounding from listing one too few
+                listed = np.unique(own[rarest[:int((1 - similarity) * len(own) + 1e-6) + 1]])
+                hashes.append(listed)
+                owners.append(np.full(len(listed), item))
+            hashes, owners = np.concatenate(hashes), np.concatenate(owners)
+            order = np.argsort(hashes, kind="stable")
+            self.listed.append((width, hashes[order], owners[order]))
+        self._filters: list[tuple[np.uint64, np.ndarray]] = []
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_filters": [], "_counts": {}}
+
+    def places(self, hashes: np.ndarray, upto: np.ndarray) -> dict[tuple[int, int], list[int]]:
+        """Words at which a listed shingle begins, in ascending order, by document and item."""
+        if not self._filters:
+            for _, listed, _ in self.listed:
+                bits = len(listed).bit_length() + 4
+                table = np.zeros(1 << bits, bool)
+                table[listed >> _U64(64 - bits)] = True
+                self._filters.append((_U64(64 - bits), table))
+        result = defaultdict(list)
+        for (width, listed, owners), (shift, table) in zip(self.listed, self._filters, strict=True):
+            runs = _run_hashes(hashes, width)
+            at = np.flatnonzero(table[runs >> shift])
+            low, high = np.searchsorted(listed, runs[at]), np.searchsorted(listed, runs[at], "right")
+            doc = np.searchsorted(upto, at, "right") - 1
+            real = (high > low) & (at + width <= upto[doc + 1])
+            for d, word, a, b in zip(doc[real].tolist(), (at - upto[doc])[real].tolist(), low[real].tolist(), high[real].tolist(), strict=True):
+                for item in owners[a:b].tolist():
+                    result[d, item].append(word)
+        return result
+
+    def best_passage(self, words: list[bytes], item: int, places: list[int]) -> tuple[float, int]:
+        """Similarity and first word of the passage most like the item, the first of equals, among those that hold one of the places."""
+        text = self.items[item][1]
+        width = min(SHINGLE, len(text))
+        size, there = len(text) - width + 1, len(words) - width + 1
+        if item not in self._counts:
+            self._counts[item] = Counter(tuple(text[k:k + width]) for k in range(size))
+        counts, best = self._counts[item], (0.0, 0)
+        breaks = [k for k in range(1, len(places)) if places[k] - places[k - 1] > size]
+        for a, b in zip([0, *breaks], [*breaks, len(places)], strict=True):
+            low, high = max(0, places[a] - size + 1), places[b - 1]
+            change, seen = [0] * (high - low + 2), defaultdict(list)
+            for k in range(low, min(there, high + size)):
+                shingle = tuple(words[k:k + width])
+                if most := counts.get(shingle):
+                    # shared with passages that begin here or before, but after the last one to hold enough of it already
+                    before = seen[shingle]
+                    first = max(low, k - size + 1, before[-most] + 1 if len(before) >= most else 0)
+                    before.append(k)
+                    if first <= high:
+                        change[first - low] += 1
+                        change[min(k, high) + 1 - low] -= 1
+            for start, shared in enumerate(accumulate(change[:-1]), low):
+                share = shared / (size + min(size, there - start) - shared)
+                if share > best[0]:
+                    best = share, start
+        return best
 
 
 def _search(index: ItemIndex, similarity: float, item_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            found: dict[tuple[int, int], tuple[float, int]] = {}
+            rows = []
             for first, data, offsets in byte_slices(batch.column("text")):
                 data = _PLAIN[data]
                 hashes, _, upto = word_hashes(data, offsets)
-                words: dict[int, list[bytes]] = {}
-                for at, k in index.candidates(hashes):
-                    doc = int(np.searchsorted(upto, at, "right")) - 1
-                    _, item, skip, shingles = index.items[k]
-                    if doc not in words:
-                        words[doc] = data[offsets[doc]:offsets[doc + 1]].tobytes().split()
-                    start = max(0, at - int(upto[doc]) - skip)
-                    here = _shingles(words[doc][start:start + len(item)])
-                    share = (here & shingles).total() / (here | shingles).total()
-                    if share >= similarity and (share, -start) > found.get((first + doc, k), (0.0, 0)):
-                        found[first + doc, k] = (share, -start)
-            rows = sorted(found.items())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([ids[d] for (d, _), _ in rows], pa.int64()), pa.array([index.items[k][0] for (_, k), _ in rows], item_type),
-                 pa.array([s for _, (s, _) in rows], pa.float64()), pa.array([-w for _, (_, w) in rows], pa.int64()),
-                 pa.array([len(index.items[k][1]) for (_, k), _ in rows], pa.int64())],
-                ["doc_id", "item_id", "similarity", "first_word", "n_words"])
+                last, words = -1, []
+                for (doc, item), places in sorted(index.places(hashes, upto).items()):
+                    if doc != last:
+                        last, words = doc, data[offsets[doc]:offsets[doc + 1]].tobytes().split()
+                    share, start = index.best_passage(words, item, places)
+                    if share >= similarity:
+                        key, text = index.items[item]
+                        rows.append((ids[first + doc], key, share, start, len(text)))
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            types = [pa.int64(), item_type, pa.float64(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                             ["doc_id", "item_id", "similarity", "first_word", "n_words"])
 
     return run
 
@@ -161,7 +171,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     result = None
     for k in range(passes):
         part = items.where(F.expr(f"pmod(xxhash64(item_id, text), {passes}) = {k}")).toArrow()
-        index = ItemIndex(list(zip(part.column("item_id").to_pylist(), part.column("text").to_pylist(), strict=True)))
+        index = ItemIndex(list(zip(part.column("item_id").to_pylist(), part.column("text").to_pylist(), strict=True)), similarity)
         found = docs.selectExpr("doc_id", "lower(text) AS text").mapInArrow(_search(index, similarity, part.schema.field("item_id").type), schema)
         result = found if result is None else result.unionByName(found)
     return result

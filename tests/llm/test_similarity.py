@@ -1,6 +1,7 @@
 """Similarity join and decontamination against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 from ledgerlens.llm.decontamination import benchmark_passages
@@ -54,3 +55,33 @@ def test_passages_are_found_wherever_they_lie(spark, docs, no_docs):
         got = benchmark_passages(texts, benchmark, items_per_pass=per_pass).collect()
         assert {(r.doc_id, r.item_id, r.first_word) for r in got} == {(k, k, k * 7) for k, text in items if text}
     assert benchmark_passages(docs, benchmark).count() == 0 and benchmark_passages(no_docs, benchmark).count() == 0
+
+
+def _best_passage(words, item):
+    shingles = lambda text: Counter(tuple(text[k:k + 5]) for k in range(max(1, len(text) - 4)))
+    wanted, best = shingles(item), (0, 0)
+    for start in range(len(words)):
+        here = shingles(words[start:start + len(item)])
+        best = max(best, ((here & wanted).total() / (here | wanted).total(), -start))
+    return best[0], -best[1]
+
+
+def test_edited_passages_equal_brute_force(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    items = {k: [word() for _ in range(n)] for k, n in enumerate((3, 15, 30, 55, 59, 59, 100, 150))}
+    items[8] = ["again", "and"] * 12 + items[3][:20]
+    texts = {}
+    for item in items.values():
+        for edits in range(20):
+            passage = list(item)
+            for _ in range(edits % 4):
+                at = rng.randrange(len(passage))
+                passage[at:at + rng.randrange(3)] = [word() for _ in range(rng.randrange(3))]
+            texts[len(texts)] = [word() for _ in range(rng.randrange(40))] + passage + [word() for _ in range(rng.choice((0, 40)))]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in items.items()], "item_id long, text string")
+    best = {(d, k): _best_passage(text, item) for d, text in texts.items() for k, item in items.items()}
+    for similarity in (0.8, 0.5):
+        got = {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in benchmark_passages(docs, benchmark, similarity).collect()}
+        assert got == {pair: found for pair, found in best.items() if found[0] >= similarity}
