@@ -1,13 +1,14 @@
 """Language-model scores: prediction by partial matching over bytes.
 
-The model is a trie of byte contexts up to three bytes long with the counts of
-the byte that follows.  In each context the escape estimate gives as much
-weight to "a new byte" as there are different bytes seen there; a byte not seen
-in the context is predicted by the next shorter one, where the bytes already
-seen are excluded and the rest scaled up to one.  Below the empty context all
-bytes are equally likely.  As contexts are at most three bytes long, the
-finished probabilities are one table per context, and whole texts are scored by
-array look-ups.
+The model counts which byte follows each context of up to five bytes.  In each
+context the escape estimate gives as much weight to "a new byte" as there are
+different bytes seen there; a byte not seen in the context is predicted by the
+next shorter one, where the bytes already seen are excluded and the rest scaled
+up to one.  Below the empty context all bytes are equally likely.
+
+Every count stays in a table that grows with the corpus.  Probabilities of the
+most frequent grams (a context and its next byte) travel to the tasks; all
+others are worked out once for each different gram and joined.
 
 Beside it stands a smoothed unigram model over words, for comparison.
 """
@@ -25,47 +26,44 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.text_bytes import byte_slices
 from ledgerlens.session import stored
 
-ORDER = 3
-MAX_CONTEXTS = 32_768
+ORDER = 5
+FREQUENT_GRAMS = 500_000
 FREQUENT_WORDS = 250_000
 SMOOTHING = 0.1
 #: Counted like a word after the last one of each document; no word has a space in it.
 END = b" "
-_FLUSH = 500_000
+_FLUSH_WORDS, _FLUSH_GRAMS = 500_000, 2_000_000
+_PER_CONTEXT = "OVER (PARTITION BY shiftright(gram, 8))"
 
 
-def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts with ``ORDER`` zero bytes before each, and the positions of their own bytes."""
-    shift = np.repeat(np.arange(1, len(offsets)) * ORDER, np.diff(offsets))
-    places = np.arange(len(data)) + shift
-    padded = np.zeros(len(data) + ORDER * (len(offsets) - 1), np.uint32)
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte of each text with the ``ORDER`` bytes before it, as one number; zero bytes stand before a text."""
+    places = np.arange(len(data)) + np.repeat(np.arange(1, len(offsets)) * ORDER, np.diff(offsets))
+    padded = np.zeros(len(data) + ORDER * (len(offsets) - 1), np.int64)
     padded[places] = data
-    return padded, places
-
-
-def _contexts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The three bytes before each byte of each text, as one number."""
-    padded, at = _padded(data, offsets)
-    return padded[at - 3] << 16 | padded[at - 2] << 8 | padded[at - 1]
+    grams = padded.copy()
+    for k in range(1, ORDER + 1):
+        grams[k:] |= padded[:-k] << (8 * k)
+    return grams[places]
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """Rows (gram, word, n): four-byte grams (as numbers) and words of all texts with their counts."""
+    """Rows (gram, word, n): grams (as numbers) and words of all texts with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
-        grams, times = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        grams, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
         def rows() -> pa.RecordBatch:
             n = len(grams)
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[grams, np.zeros(len(words), np.uint32)].astype(np.int64), mask=np.r_[np.zeros(n, bool), np.ones(len(words), bool)]),
-                 pa.array([None] * n + list(words), pa.binary()), pa.array(np.r_[times, np.fromiter(words.values(), np.int64, len(words))])],
+                [pa.concat_arrays([pa.array(grams), pa.nulls(len(words), pa.int64())]),
+                 pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array(list(words), pa.binary())]), pa.array(np.r_[times, np.fromiter(words.values(), np.int64, len(words))])],
                 ["gram", "word", "n"])
 
         for batch in batches:
             for _, data, offsets in byte_slices(batch.column("text")):
-                found, n = np.unique(_contexts(data, offsets) << 8 | data, return_counts=True)
+                found, n = np.unique(_grams(data, offsets), return_counts=True)
                 every, place = np.unique(np.r_[grams, found], return_inverse=True)
                 times = np.bincount(place, np.r_[times, n], len(every)).astype(np.int64)
                 grams = every
@@ -73,7 +71,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
                 for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
                     words.update(text[a:b].lower().split())
                 words[END] += len(offsets) - 1
-                if len(words) + len(grams) > _FLUSH:
+                if len(words) > _FLUSH_WORDS or len(grams) > _FLUSH_GRAMS:
                     yield rows()
                     words.clear()
                     grams, times = grams[:0], times[:0]
@@ -82,75 +80,66 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "gram long, word binary, n long").groupBy("gram", "word").agg(F.sum("n").alias("n"))
 
 
-class ByteModel:
-    """Log10 probabilities of the next byte after each known context."""
-
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        """``counts`` holds, from the empty context up, arrays (context, byte, count) of each length."""
-        self.counts = counts
-        self._tables: tuple[np.ndarray, np.ndarray] | None = None
-
-    def __getstate__(self) -> dict:
-        return {"counts": self.counts, "_tables": None}
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """(row of each three-byte context, log10 probability by row and byte); built once per worker."""
-        if self._tables is None:
-            levels = [np.unique(context) for context, _, _ in self.counts]
-            share = np.empty((1 + sum(map(len, levels)), 256), np.float32)
-            share[0], row_of, first = 1 / 256, np.zeros(1, np.int32), 1
-            for length, (known, (context, byte, count)) in enumerate(zip(levels, self.counts, strict=True)):
-                row_of = np.tile(row_of, 256) if length else row_of
-                seen = np.zeros((len(known), 256), np.float32)
-                seen[np.searchsorted(known, context), byte] = count
-                # what is left for bytes not seen here: the shorter context's shares of them
-                left = share[row_of[known]]
-                left[seen > 0] = 0
-                weight = left.sum(1, keepdims=True)
-                escape = np.where(weight > 0, (seen > 0).sum(1, keepdims=True), 0).astype(np.float32)
-                total = seen.sum(1, keepdims=True) + escape
-                left *= escape / np.where(weight > 0, weight, 1)
-                seen += left
-                seen /= total
-                share[first:first + len(known)] = seen
-                row_of[known] = first + np.arange(len(known))
-                first += len(known)
-            self._tables = row_of, np.log10(share, out=share)
-        return self._tables
-
-    def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text; an empty one scores 0."""
-        row_of, logs = self.tables()
-        upto = np.concatenate([[0.0], np.cumsum(logs[row_of[_contexts(data, offsets)], data], dtype=np.float64)])
-        return upto[offsets[1:]] - upto[offsets[:-1]]
-
-
-def train_byte_model(counts: DataFrame, max_contexts: int = MAX_CONTEXTS) -> ByteModel:
-    """Model from the gram counts; of each context length the most frequent ``max_contexts`` are kept."""
-    grams = counts.where("gram IS NOT NULL")
-    levels = []
+def gram_logs(grams: DataFrame) -> DataFrame:
+    """Rows (gram, log): log10 probability of each gram's last byte after the others.
+
+    ``grams`` has gram and n; a gram with n = 0 is asked for, but was not seen.
+    """
+    levels = stored(grams.selectExpr("gram", "n", f"explode(sequence(0, {ORDER})) AS length")
+                    .selectExpr("length", "gram & (shiftleft(1L, 8 * (length + 1)) - 1) AS gram", "n")
+                    .groupBy("length", "gram").agg(F.sum("n").alias("n")), "gram-counts")
+    result = None
     for length in range(ORDER + 1):
-        level = (grams.selectExpr(f"shiftright(gram, 8) % {256 ** length} AS context", "gram % 256 AS byte", "n")
-                 .groupBy("context", "byte").agg(F.sum("n").alias("n")))
-        if 256 ** length > max_contexts:
-            best = level.groupBy("context").agg(F.sum("n").alias("size")).orderBy(F.desc("size"), "context").limit(max_contexts)
-            level = level.join(best.select("context"), "context", "left_semi")
-        found = level.select("context", "byte", "n").toArrow()
-        levels.append(tuple(found.column(c).to_numpy().astype(np.int64) for c in ("context", "byte", "n")))
-    return ByteModel(levels)
-
-
-def _frequent(words: DataFrame, most: int) -> tuple[int, dict[bytes, int]]:
-    """The smallest power of two that at most ``most`` words reach, and those words."""
-    sizes = {r.bits: r.words for r in words.selectExpr("length(bin(n)) AS bits").groupBy("bits").agg(F.count("bits").alias("words")).collect()}
+        level = levels.where(f"length = {length}").selectExpr("gram", "n", f"gram & {256 ** length - 1}L AS rest")
+        if result is None:
+            level = level.selectExpr("*", "1L AS rest_n", "256L AS rest_total", "-log10(256) AS rest_log")
+        else:
+            level = level.join(result.selectExpr("gram AS rest", "n AS rest_n", "total AS rest_total", "log AS rest_log"), "rest")
+        # a context has at most 256 rows here
+        result = (level.selectExpr("*", f"sum(n) {_PER_CONTEXT} AS seen", f"count_if(n > 0) {_PER_CONTEXT} % 256 AS escape",
+                                   f"sum(IF(n > 0, rest_n, 0)) {_PER_CONTEXT} AS excluded")
+                  .selectExpr("*", "seen + escape AS total")
+                  .selectExpr("gram", "n", "total", """CASE WHEN n > 0 THEN log10(n / total) WHEN total = 0 THEN rest_log
+                              ELSE rest_log + log10(escape / total * rest_total / (rest_total - excluded)) END AS log"""))
+    return result.select("gram", "log")
+
+
+def _least(counts: DataFrame, most: int) -> int:
+    """The smallest power of two that at most ``most`` counts reach."""
+    sizes = {r.bits: r.rows for r in counts.selectExpr("length(bin(n)) AS bits").groupBy("bits").agg(F.count("bits").alias("rows")).collect()}
     least = max(sizes, default=0) + 1
     while least > 1 and sum(n for b, n in sizes.items() if b >= least - 1) <= most:
         least -= 1
-    found = words.where(f"n >= {2 ** (least - 1)}").toArrow()
-    return 2 ** (least - 1), dict(zip(found.column("word").to_pylist(), found.column("n").to_pylist(), strict=True))
-
-
-def score_texts(docs: DataFrame, train: DataFrame, max_contexts: int = MAX_CONTEXTS, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    return 2 ** (least - 1)
+
+
+class FrequentGrams:
+    """Log10 probabilities of the most frequent grams."""
+
+    def __init__(self, grams: DataFrame, most: int):
+        found = (grams.selectExpr("gram", "n", f"n / (sum(n) {_PER_CONTEXT} + count(n) {_PER_CONTEXT} % 256) AS share")
+                 .where(f"n >= {_least(grams, most)}").selectExpr("gram", "log10(share) AS log").orderBy("gram").toArrow())
+        # one more than any gram stands last, so that every search ends on an entry
+        self.grams = np.append(found.column("gram").to_numpy(), 256 ** (ORDER + 1))
+        self.logs = np.append(found.column("log").to_numpy(), 0.0)
+
+    def scores(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.MapArray]:
+        """Log10 probability of the frequent grams of each text, and how often each other gram stands in it."""
+        grams = _grams(data, offsets)
+        at = np.searchsorted(self.grams, grams)
+        known = self.grams[at] == grams
+        upto = np.concatenate([[0.0], np.cumsum(np.where(known, self.logs[at], 0.0))])
+        other = np.flatnonzero(~known)
+        text, other = np.searchsorted(offsets, other, "right") - 1, grams[other]
+        order = np.lexsort((other, text))
+        text, other = text[order], other[order]
+        first = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(other) != 0)][:len(text)])
+        lists = np.searchsorted(text[first], np.arange(len(offsets))).astype(np.int32)
+        times = np.diff(np.append(first, len(text)))
+        return upto[offsets[1:]] - upto[offsets[:-1]], pa.MapArray.from_arrays(pa.array(lists), pa.array(other[first]), pa.array(times))
+
+
+def score_texts(docs: DataFrame, train: DataFrame, frequent_grams: int = FREQUENT_GRAMS, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Score the whole text of each document with models learned from all texts of ``train``.
 
     Adds to doc_id: n_tokens (words and one end), n_known (tokens that occur in
@@ -159,15 +148,17 @@ def score_texts(docs: DataFrame, train: DataFrame, max_contexts: int = MAX_CONTE
     counts as empty: one token, score 0.  With an empty ``train`` all bytes are
     equally likely.  Repeated rows are scored alike; other columns are ignored.
 
-    Counts of the ``frequent_words`` most frequent words travel to the tasks;
-    those of all other words are joined.
+    At most ``frequent_grams`` grams and ``frequent_words`` words, the most
+    frequent ones, travel to the tasks; all others are joined.
     """
     counts = stored(corpus_counts(train), "corpus-counts")
     words = counts.where("word IS NOT NULL").select("word", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
-    least, frequent = _frequent(words, frequent_words)
-    model = train_byte_model(counts, max_contexts)
-    logs = {w: float(np.log10(n + SMOOTHING)) for w, n in frequent.items()}
+    grams = counts.where("gram IS NOT NULL").select("gram", "n")
+    model = FrequentGrams(grams, frequent_grams)
+    least = _least(words, frequent_words)
+    frequent = words.where(f"n >= {least}").toArrow()
+    logs = dict(zip(frequent.column("word").to_pylist(), np.log10(frequent.column("n").to_numpy() + SMOOTHING).tolist(), strict=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,18 +174,22 @@ def score_texts(docs: DataFrame, train: DataFrame, max_contexts: int = MAX_CONTE
                     known.append(len(found))
                     base.append(sum(found))
                     rare.append([w for w in tokens if w not in logs] if len(found) < len(tokens) else [])
+                score, other = model.scores(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, len(size)), pa.array(size, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-                     pa.array(model.scores(data, offsets)), pa.array(rare, pa.list_(pa.binary()))],
-                    ["doc_id", "n_tokens", "known", "base", "score", "rare"])
+                     pa.array(score), pa.array(rare, pa.list_(pa.binary())), other],
+                    ["doc_id", "n_tokens", "known", "base", "score", "rare", "grams"])
 
     scored = stored(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, known long, base double, score double, rare array<binary>")
+        run, "doc_id long, n_tokens long, known long, base double, score double, rare array<binary>, grams map<long,long>")
         .withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = (scored.selectExpr("row", "explode(rare) AS word")
             .join(words.where(f"n < {least}"), "word", "left")
             .groupBy("row").agg(F.count("n").alias("more"), F.sum(F.expr(f"log10(coalesce(n, 0) + {SMOOTHING})")).alias("rest")))
+    other = scored.selectExpr("row", "explode(grams) AS (gram, times)")
+    unseen = other.select("gram").distinct().selectExpr("gram", "0L AS n")
+    spelled = other.join(gram_logs(grams.unionByName(unseen)), "gram").groupBy("row").agg(F.sum(F.expr("times * log")).alias("spelled"))
     size = f"log10({total} + {SMOOTHING} * ({distinct} + 1))"
-    return scored.join(rare, "row", "left").selectExpr(
+    return scored.join(rare, "row", "left").join(spelled, "row", "left").selectExpr(
         "doc_id", "n_tokens", "known + coalesce(more, 0) AS n_known", f"CAST({total} AS BIGINT) AS train_tokens",
-        f"base + coalesce(rest, 0) - n_tokens * {size} AS base_score", "score")
+        f"base + coalesce(rest, 0) - n_tokens * {size} AS base_score", "score + coalesce(spelled, 0) AS score")

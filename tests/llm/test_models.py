@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 
@@ -73,6 +74,44 @@ def test_scores_match_brute_force(docs, no_docs):
     assert math.isclose(untrained[3], 6 * math.log10(1 / 256), rel_tol=1e-5)
 
 
-def test_byte_probabilities_sum_to_one(docs):
-    _, logs = ppm.train_byte_model(ppm.corpus_counts(docs), 300).tables()
-    assert np.allclose((10.0 ** logs).sum(1), 1, atol=1e-5)
+def _next_bytes(texts, order):
+    """Probabilities of all next bytes after a context, by the definition."""
+    counts = {}
+    for text in texts:
+        for k, byte in enumerate(padded := bytes(order) + text):
+            for length in range(order + 1 if k >= order else 0):
+                counts.setdefault(padded[k - length:k], Counter())[byte] += 1
+
+    @cache
+    def after(context):
+        shorter = after(context[1:]) if context else np.full(256, 1 / 256)
+        if context not in counts:
+            return shorter
+        seen = np.array([counts[context][b] for b in range(256)])
+        left = np.where(seen, 0, shorter)
+        escape = (seen > 0).sum() if left.any() else 0
+        return (seen + left * escape / (left.sum() or 1)) / (seen.sum() + escape)
+
+    return after
+
+
+def test_byte_scores_match_brute_force_with_many_contexts(spark):
+    rng = random.Random(4)
+    texts = [bytes(range(256)) * 2] + [bytes(rng.choices(range(60), k=rng.randrange(3000))) for _ in range(30)] + [b"the cat sat on the mat " * 20]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    train = table.where("doc_id % 5 <> 1")
+    after = _next_bytes([t for k, t in enumerate(texts) if k % 5 != 1], ppm.ORDER)
+    want = [sum(math.log10(after((bytes(ppm.ORDER) + t)[k:k + ppm.ORDER])[b]) for k, b in enumerate(t)) for t in texts]
+    for frequent in (0, 1000, 1_000_000):
+        got = {r.doc_id: r.score for r in ppm.score_texts(table, train, frequent_grams=frequent).collect()}
+        assert np.allclose([got[k] for k in range(len(texts))], want, rtol=1e-9)
+
+
+def test_byte_probabilities_sum_to_one(spark, docs):
+    starts = [b"", b"T", b"The c", b"tail\nt", b"qqqqqq", "日".encode()]
+    rows = [(1000 * k + b, start + bytes([b])) for k, start in enumerate(starts) for b in range(256)] + [(1000 * k + 999, s) for k, s in enumerate(starts)]
+    table = spark.createDataFrame(rows, "doc_id long, text binary")
+    for frequent in (300, 1_000_000):
+        got = {r.doc_id: r.score for r in ppm.score_texts(table, docs, frequent_grams=frequent).collect()}
+        for k in range(len(starts)):
+            assert math.isclose(sum(10 ** (got[1000 * k + b] - got[1000 * k + 999]) for b in range(256)), 1, rel_tol=1e-9)
