@@ -4,7 +4,8 @@ All columns are Spark SQL expressions.  After a base test on length and
 repetition, two histograms of each document are compared with the pooled ones
 of the corpus's languages by Jensen-Shannon distance: its characters by class
 (upper-case letters, digits, sentence punctuation, other symbols, white space,
-the rest) and its use of common words.  The nearest language counts.  Short
+the rest) and its use of common words.  The nearest language counts.  Texts in
+a language without a word list are compared by their characters only.  Short
 texts have unsteady histograms, so each comparison has a minimum length below
 which it is not made.
 """
@@ -29,6 +30,7 @@ MIN_CHARACTERS, MIN_WORDS = 100, 100
 MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.18, 0.3
 
 _WORD = r"[^\\x20\\x09-\\x0D]+"
+_LISTED = f"lang IN ({', '.join(repr(lang) for lang in COMMON_WORDS)})"
 _LIST = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
 
 
@@ -84,7 +86,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def language_references(measures: DataFrame) -> DataFrame:
-    """One row: the typical histograms of every language with a word list, over its texts that pass the base test.
+    """One row: the typical histograms of every language, over its texts that pass the base test.
+
+    Those of common words are taken only of languages with a word list.
 
     Typical is the median share of each class and the mean share of each word,
     so that a minority of odd texts does not shift the character classes.
@@ -92,14 +96,14 @@ def language_references(measures: DataFrame) -> DataFrame:
     def each(name: str, size: int, take: str) -> str:
         return f"array({', '.join(take.format(f'{name}[{k}]') for k in range(size))})"
 
-    by_language = (measures.where(F.col("lang").isin(*COMMON_WORDS)).where("NOT base_failed")
+    by_language = (measures.where("lang IS NOT NULL AND NOT base_failed")
                    .selectExpr("lang", f"{_shares('characters')} AS characters", f"{_shares('common')} AS common")
                    .groupBy("lang").agg(
                        F.expr(each("characters", len(CHARACTER_CLASSES) + 1, "percentile_approx({}, 0.5)")).alias("characters"),
                        F.expr(each("common", len(_LIST) + 1, "avg({})")).alias("common")))
     scaled = "transform({0}, x -> x / aggregate({0}, 0D, (s, y) -> s + y)) AS {0}"
-    return by_language.selectExpr(scaled.format("characters"), scaled.format("common")).agg(
-        F.collect_list("characters").alias("ref_characters"), F.collect_list("common").alias("ref_common"))
+    return by_language.selectExpr("lang", scaled.format("characters"), scaled.format("common")).agg(
+        F.collect_list("characters").alias("ref_characters"), F.expr(f"collect_list(CASE WHEN {_LISTED} THEN common END)").alias("ref_common"))
 
 
 def judge_quality(docs: DataFrame, max_character_distance: float = MAX_CHARACTER_DISTANCE,
@@ -109,8 +113,8 @@ def judge_quality(docs: DataFrame, max_character_distance: float = MAX_CHARACTER
     Needs doc_id, text and lang; other columns are ignored and repeated rows
     judged alike.  base_failed: fewer than ten words, so null and empty texts
     too, or over a fifth of the words in repeated sequences.  A distance is
-    null, and not held against the text, when the text is too short for it or
-    the corpus has no reference.
+    null, and not held against the text, when the text is too short for it, its
+    language has no word list, or the corpus has no reference.
     """
     measures = stored(text_measures(docs).withColumn(
         "base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")), "text-measures")
@@ -122,7 +126,7 @@ def judge_quality(docs: DataFrame, max_character_distance: float = MAX_CHARACTER
             .crossJoin(F.broadcast(language_references(measures)))
             .selectExpr("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                         f"CASE WHEN n_chars >= {MIN_CHARACTERS} THEN {nearest('characters')} END AS character_distance",
-                        f"CASE WHEN n_words >= {MIN_WORDS} THEN {nearest('common')} END AS word_distance")
+                        f"CASE WHEN n_words >= {MIN_WORDS} AND coalesce({_LISTED}, true) THEN {nearest('common')} END AS word_distance")
             .selectExpr("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                         f"NOT base_failed AND coalesce(character_distance <= {max_character_distance}, true)"
                         f" AND coalesce(word_distance <= {max_word_distance}, true) AS kept",

@@ -33,6 +33,16 @@ def test_rules_reject_odd_texts_only(spark, docs, no_docs):
     assert judge_quality(no_docs).count() == 0
 
 
+def test_rules_keep_clean_texts_of_other_languages(spark):
+    rng = random.Random(9)
+    word = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    rows = [(2000 + k, " ".join(word("aeiouklmnstv", 6) for _ in range(200)), "fi") for k in range(10)]
+    rows += [(3000 + k, " ".join(word("あいうえおかきくけこ", 40) for _ in range(20)), "ja") for k in range(10)]
+    others = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    verdicts = {r.doc_id: r.kept for r in judge_quality(_corpus(spark).unionByName(others)).collect()}
+    assert len(verdicts) == 90 and all(kept == (not 1000 <= k < 2000) for k, kept in verdicts.items())
+
+
 def test_classifier_ranks_odd_texts_lowest(spark, docs, no_docs):
     corpus = _corpus(spark, 20)
     labels = corpus.where("doc_id % 2 = 0").selectExpr("doc_id", "CAST(doc_id < 1000 AS INT) AS quality")
