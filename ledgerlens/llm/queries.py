@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm.bpe import decode_ids, encode_texts
 from ledgerlens.llm.chat_format import format_chats, read_chats, text_parts
+from ledgerlens.llm.collocations import collocations
 from ledgerlens.llm.decontamination import benchmark_passages
 from ledgerlens.llm.jaccard_join import jaccard_components
 from ledgerlens.llm.language_id import identify_language, train_languages
 from ledgerlens.llm.ppm import score_texts
 from ledgerlens.llm.quality_classifier import score_quality
 from ledgerlens.llm.quality_rules import judge_quality
+from ledgerlens.llm.simhash import simhash_components
 from ledgerlens.llm.token_attribution import section_token_counts
 from ledgerlens.llm.token_files import read_token_files, write_token_files
+from ledgerlens.llm.whitening import whiten
 from ledgerlens.session import scratch_path
 
 WORD_BPE, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
@@ -106,3 +109,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     return score_texts(docs, docs.where(f"{_fold(10)} <> 0")).selectExpr(
         "doc_id", f"{_fold(10)} = 0 AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(_documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of each embedding, one row per component."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    return whiten(vectors).selectExpr(
+        "row.vec_id AS vec_id", "n", "TRY_CAST(deviation AS BIGINT) AS deviation", "identity_error",
+        "posexplode(arrays_zip(whitened, explained)) AS (at, component)").selectExpr(
+        "vec_id", "at + 1 AS component", "n", "deviation", "component.whitened AS whitened", "component.explained AS explained", "identity_error")
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of each document whose fingerprints differ in at most three bits, followed transitively."""
+    return simhash_components(_documents(spark, folder))
