@@ -6,8 +6,8 @@ aggregation keeps a hot customer (such as a guest-checkout account holding a
 large share of all lines) from landing in one task as raw rows.
 
 Value segments use exact terciles of customer revenue: the values at
-zero-based ranks floor((n-1)/3) and floor(2(n-1)/3).  They are found with a
-bucketed selection, never a sort of all customers in one task.
+zero-based ranks floor((n-1)/3) and floor(2(n-1)/3).  They are found with
+distributed running counts, never a sort of all customers in one task.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import sql
 from ledgerlens.functions.arith import money, money_sum, pct, ratio
-from ledgerlens.operators.order_stats import values_at_ranks
-from ledgerlens.session import cut_lineage
+from ledgerlens.operators.order_stats import group_values_at_ranks, values_at_ranks
+from ledgerlens.session import cut_lineage, stored
 
 SEGMENTS = ("Low", "Medium", "High")
 PERIODS = (15, 12, 9, 6, 3)
@@ -98,6 +98,29 @@ def customer_behavior(lines: DataFrame) -> DataFrame:
     return label_segments(totals, e1, e2).select(*BEHAVIOR_COLUMNS)
 
 
+def segment_migration(lines: DataFrame, labels: Sequence[str] = SEGMENTS) -> DataFrame:
+    """Customers and revenue moving between value segments from one calendar year to the next.
+
+    Segments are revenue terciles within each year.  A customer without a line
+    in one of the two years is in segment ``None`` there.  Only years whose
+    preceding year has customers too are listed.
+    """
+    spent = stored(lines.where("customer_id IS NOT NULL AND transaction_date IS NOT NULL")
+                   .groupBy(F.year("transaction_date").alias("year"), "customer_id")
+                   .agg(F.expr(f"{sql.money_sum('selling_amount')} AS revenue")), "yearly-revenue")
+    edges = group_values_at_ranks(spent, ["year"], "revenue", {"e1": "floor((n - 1) / 3)", "e2": "floor(2 * (n - 1) / 3)"})
+    low, medium, high = map(sql.quote, labels)
+    # One row per year.
+    years = edges.selectExpr("*", "lag(year) OVER (ORDER BY year) = year - 1 AS follows", "lead(year) OVER (ORDER BY year) = year + 1 AS continues")
+    placed = spent.join(F.broadcast(years), "year").selectExpr(
+        "*", f"CASE WHEN revenue <= e1 THEN {low} WHEN revenue <= e2 THEN {medium} ELSE {high} END AS segment")
+    sides = placed.where("follows").selectExpr("year", "customer_id", "segment AS after", "revenue AS revenue_after").unionByName(
+        placed.where("continues").selectExpr("year + 1 AS year", "customer_id", "segment AS before", "revenue AS revenue_before"), allowMissingColumns=True)
+    moves = sides.groupBy("year", "customer_id").agg(*[F.max(c).alias(c) for c in ("before", "after", "revenue_before", "revenue_after")])
+    return (moves.groupBy("year", F.expr("coalesce(before, 'None') AS from_segment"), F.expr("coalesce(after, 'None') AS to_segment"))
+            .agg(F.count(F.lit(1)).alias("customers"), *[F.expr(f"{sql.money_sum(c)} AS {c}") for c in ("revenue_before", "revenue_after")]))
+
+
 def top_customers(behavior: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest revenue (ties: smaller id), with position."""
     top = behavior.orderBy(F.desc("total_revenue"), F.asc("customer_id")).limit(n)
@@ -280,12 +303,11 @@ def repeat_rate_by_segment(behavior: DataFrame) -> DataFrame:
 
 
 def monthly_active_customers(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Per month: distinct buying customers, those buying for the first time, and the rest."""
-    active = (lines.where(F.col("customer_id").isNotNull() & F.col("month").isNotNull())
-              .select("month", "customer_id").distinct())
+    """Per month with lines: distinct buying customers, those buying for the first time, and the rest."""
+    active = lines.where("month IS NOT NULL").select("month", "customer_id").distinct()
     months = firsts.select("customer_id", F.date_format("first_purchase", "yyyy-MM").alias("_first"))
     return (active.join(months, "customer_id", "left")
             .groupBy("month")
-            .agg(F.count(F.lit(1)).alias("active_customers"),
+            .agg(F.count("customer_id").alias("active_customers"),
                  F.count_if(F.col("_first") == F.col("month")).alias("new_customers"))
             .withColumn("returning_customers", F.col("active_customers") - F.col("new_customers")))

@@ -3,10 +3,10 @@
 * ``group_median``: exact median per key.  Values are first counted per
   (key, value), so a hot key with millions of rows but few distinct values
   stays small; the running count then runs per key only.
-* ``values_at_ranks``: values at given zero-based ranks of a whole column.
-  Approximate quantiles split the distinct values into buckets, bucket sizes
-  are counted exactly, and only the buckets holding the wanted ranks are
-  sorted.  The driver only sees bucket bounds and counts.
+* ``running_totals``: running sums in order, over tables of any size.  Tasks
+  take consecutive ranges, and the sums of earlier ranges are added to theirs.
+* ``values_at_ranks`` and ``group_values_at_ranks``: values at given zero-based
+  ranks of whole columns or of each group, from running counts of distinct values.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import sql
+from ledgerlens.session import stored
+
 
 def group_median(
     df: DataFrame,
@@ -71,76 +74,56 @@ def median_from_counts(
             .select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out)))
 
 
-def values_at_ranks(
-    df: DataFrame,
-    wanted: Mapping[str, Callable[[int], Sequence[int]]],
-    buckets: int = 64,
-    accuracy: int = 10000,
-) -> dict[str, list]:
-    """Values at chosen zero-based ranks of several numeric columns, in three jobs.
+def running_totals(rows: DataFrame, group: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    """``rows`` with ``<amount>_upto``, summed in ``order`` up to and including the row, and ``<amount>_all``, summed over its ``group``.
+
+    Rows are dealt to tasks by ranges of ``order``, so one large group (or, with
+    no ``group``, the whole table) spreads over all of them.  Each row must have
+    its own ``order`` within its group, and neither may be null.
+    """
+    placed = stored(rows.repartitionByRange(*group, order).withColumn("_slice", F.spark_partition_id()), "ranges")
+    keys = ", ".join(["true", *map(sql.ident, group)])
+    # One row per group and task.
+    slices = placed.groupBy(*group, "_slice").agg(*[F.sum(a).alias(f"_{a}") for a in amounts])
+    starts = slices.selectExpr(*map(sql.ident, group), "_slice", *[
+        part for a in amounts for part in (
+            f"sum(`_{a}`) OVER (PARTITION BY {keys} ORDER BY _slice) - `_{a}` AS `_{a}_before`",
+            f"sum(`_{a}`) OVER (PARTITION BY {keys}) AS `{a}_all`")])
+    inside = f"OVER (PARTITION BY {keys}, _slice ORDER BY {sql.ident(order)} ROWS UNBOUNDED PRECEDING)"
+    return (placed.join(starts, [*group, "_slice"])
+            .selectExpr("*", *[f"`_{a}_before` + sum(`{a}`) {inside} AS `{a}_upto`" for a in amounts])
+            .select(*rows.columns, *[f"{a}_{end}" for a in amounts for end in ("upto", "all")]))
+
+
+def group_values_at_ranks(df: DataFrame, group: Sequence[str], value: str, ranks: Mapping[str, str]) -> DataFrame:
+    """One row per ``group`` with the values at chosen zero-based ranks (ascending, repeats counted, nulls left out).
+
+    ``ranks`` maps each output column to SQL for its rank, in which ``n`` is the
+    group's number of values.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = running_totals(counts, group, value, ["_n"]).withColumnRenamed("_n_all", "n")
+    return placed.groupBy(*group).agg(*[F.expr(f"min(CASE WHEN _n_upto > {rank} THEN {sql.ident(value)} END) AS {sql.ident(out)}")
+                                        for out, rank in ranks.items()])
+
+
+def values_at_ranks(df: DataFrame, wanted: Mapping[str, Callable[[int], Sequence[int]]]) -> dict[str, list]:
+    """Values at chosen zero-based ranks of several numeric columns.
 
     ``wanted`` maps a column to a function of its non-null count n returning
     the ranks needed (ascending order, repeats counted).  The result maps each
     column to the values at those ranks (None for a rank outside the data).
     Columns are compared as doubles, which is exact for integers below 2**53.
-
-    1. One aggregation: non-null count and approximate bucket bounds per column.
-    2. Exact value counts per (column, bucket): only bucket sizes reach the driver.
-    3. A running count inside the few buckets that hold a wanted rank.
     """
     cols = list(wanted)
-    probs = [i / buckets for i in range(1, buckets)]
-    stats = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)],
-                   *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"b{i}")
-                     for i, c in enumerate(cols)]).first()
-    melted = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)
-    ])).alias("x")).select("x.m", "x.v").where(F.col("v").isNotNull())
-    bucket = F.lit(0)
-    for i in range(len(cols)):
-        bounds = sorted(set(stats[f"b{i}"] or []))
-        if bounds:
-            arr = F.array(*[F.lit(b) for b in bounds])
-            bucket = F.when(F.col("m") == i, F.size(F.filter(arr, lambda b: b < F.col("v")))).otherwise(bucket)
-    counts = melted.groupBy("m", "v").agg(F.count(F.lit(1)).alias("_n")).withColumn("_bucket", bucket)
-    sizes: dict[int, list] = {}
-    for r in counts.groupBy("m", "_bucket").agg(F.sum("_n").alias("n")).collect():
-        sizes.setdefault(r["m"], []).append((r["_bucket"], r["n"]))
-    targets: list[tuple[int, int, int]] = []  # (column index, bucket, offset) per wanted rank
-    rank_lists = {}
-    for i, c in enumerate(cols):
-        ranks = list(wanted[c](stats[f"n{i}"]))
-        rank_lists[c] = ranks
-        start = 0
-        placed = {}
-        for b, n in sorted(sizes.get(i, [])):
-            for r in ranks:
-                if start <= r < start + n:
-                    placed[r] = (i, b, r - start)
-            start += n
-        targets += [placed[r] for r in ranks if r in placed]
-    result = {c: [None] * len(rank_lists[c]) for c in cols}
-    if not targets:
-        return result
-    needed = F.lit(False)
-    for i, b, _ in set(targets):
-        needed = needed | ((F.col("m") == i) & (F.col("_bucket") == b))
-    running = Window.partitionBy("m", "_bucket").orderBy("v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    inside = counts.where(needed).withColumn("_cum", F.sum("_n").over(running))
-    picks = inside.agg(*[
-        F.min(F.when((F.col("m") == i) & (F.col("_bucket") == b) & (F.col("_cum") > off), F.col("v")))
-        .alias(f"t{j}") for j, (i, b, off) in enumerate(targets)
-    ]).first()
-    j = 0
-    for i, c in enumerate(cols):
-        start = 0
-        placed = set()
-        for b, n in sorted(sizes.get(i, [])):
-            placed |= {r for r in rank_lists[c] if start <= r < start + n}
-            start += n
-        for k, r in enumerate(rank_lists[c]):
-            if r in placed:
-                result[c][k] = picks[f"t{j}"]
-                j += 1
+    pairs = ", ".join(f"named_struct('m', {i}, 'v', CAST({sql.ident(c)} AS DOUBLE))" for i, c in enumerate(cols))
+    counts = df.selectExpr(f"inline(array({pairs}))").where("v IS NOT NULL").groupBy("m", "v").agg(F.count(F.lit(1)).alias("n"))
+    placed = running_totals(counts, ["m"], "v", ["n"])
+    sizes = dict(placed.groupBy("m").agg(F.max("n_all")).collect())
+    ranks = [(c, m, r) for m, c in enumerate(cols) for r in wanted[c](sizes.get(m, 0))]
+    result: dict[str, list] = {c: [] for c in cols}
+    if ranks:
+        found = placed.agg(*[F.expr(f"min(CASE WHEN m = {m} AND n_upto > {r} THEN v END)") for _, m, r in ranks]).first()
+        for (c, _, _), value in zip(ranks, found, strict=True):
+            result[c].append(value)
     return result

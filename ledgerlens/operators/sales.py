@@ -96,8 +96,12 @@ def revenue_rollup(lines: DataFrame) -> DataFrame:
         *_totals(), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "quarter")
              .when(F.col("_gid") == 3, "year").otherwise("total"))
-    return rolled.select(level.alias("level"), "year", "quarter", "month",
-                         "total_cost", "total_revenue", "total_profit")
+    keys, sums = ["level", "year", "quarter", "month"], ["total_cost", "total_revenue", "total_profit"]
+    # Without dated lines there are no groups; the zeros added here keep the grand total.
+    zeros = lines.sparkSession.range(1).selectExpr("'total' AS level", "CAST(NULL AS INT) AS year", "CAST(NULL AS INT) AS quarter",
+                                                   "CAST(NULL AS STRING) AS month", *[f"0D AS {c}" for c in sums])
+    return (rolled.withColumn("level", level).select(*keys, *sums).unionByName(zeros)
+            .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]))
 
 
 def top_products_per_category(lines: DataFrame, n: int = 3) -> DataFrame:

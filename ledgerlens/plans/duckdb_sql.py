@@ -330,10 +330,10 @@ FROM b GROUP BY value_segment
 """
 
 MONTHLY_ACTIVE_CUSTOMERS_SQL = _BEHAVIOR_BASE + """,
-act AS (SELECT DISTINCT month, customer_id FROM lines WHERE customer_id IS NOT NULL AND month IS NOT NULL)
-SELECT month, CAST(COUNT(*) AS BIGINT) AS active_customers,
+act AS (SELECT DISTINCT month, customer_id FROM lines WHERE month IS NOT NULL)
+SELECT month, CAST(COUNT(customer_id) AS BIGINT) AS active_customers,
        CAST(COUNT(*) FILTER (WHERE strftime(cb.first_purchase, '%Y-%m') = act.month) AS BIGINT) AS new_customers,
-       CAST(COUNT(*) - COUNT(*) FILTER (WHERE strftime(cb.first_purchase, '%Y-%m') = act.month) AS BIGINT)
+       CAST(COUNT(customer_id) - COUNT(*) FILTER (WHERE strftime(cb.first_purchase, '%Y-%m') = act.month) AS BIGINT)
          AS returning_customers
 FROM act LEFT JOIN cb USING (customer_id) GROUP BY month
 """
@@ -434,3 +434,61 @@ SELECT category, CAST(line_count AS BIGINT) AS line_count, CAST(lost_lines AS BI
        {_ratio('lost_revenue', 'total_revenue')} * 100 AS lost_revenue_pct
 FROM c
 """
+
+MONTHLY_REVENUE_RESTATEMENT_SQL = f"""
+WITH t AS (
+  SELECT product_id, quantity, price, loaded_at, {_date('transaction_date')} AS day FROM shop_transactions),
+m AS (SELECT DISTINCT strftime(day, '%Y-%m') AS month, date_trunc('month', day) + INTERVAL 1 MONTH + INTERVAL 5 DAY AS closing
+      FROM t WHERE day IS NOT NULL),
+seen AS (
+  SELECT m.month, true AS reported, t.* FROM m JOIN t ON t.loaded_at < m.closing
+  UNION ALL SELECT m.month, false, t.* FROM m CROSS JOIN t),
+med AS (SELECT month, reported, product_id, median(price) AS price FROM seen
+        WHERE product_id IS NOT NULL AND price IS NOT NULL GROUP BY ALL),
+cp AS ({CLEAN_PRODUCTS_SQL}),
+sums AS (
+  SELECT seen.month,
+         COALESCE(SUM(CAST(COALESCE(seen.price, med.price) * quantity AS DECIMAL(38,6))) FILTER (WHERE seen.reported), 0)::DOUBLE AS reported_revenue,
+         COALESCE(SUM(CAST(COALESCE(seen.price, med.price) * quantity AS DECIMAL(38,6))) FILTER (WHERE NOT seen.reported), 0)::DOUBLE AS current_revenue
+  FROM seen LEFT JOIN med ON (seen.month, seen.reported, seen.product_id) = (med.month, med.reported, med.product_id)
+       LEFT JOIN cp ON seen.product_id IS NOT DISTINCT FROM cp.product_id
+  WHERE strftime(day, '%Y-%m') = seen.month GROUP BY seen.month),
+late AS (SELECT m.month, COUNT(*) FILTER (WHERE loaded_at >= closing) AS late_rows
+         FROM m JOIN t ON strftime(day, '%Y-%m') = m.month GROUP BY m.month)
+SELECT month, reported_revenue, current_revenue, late_rows, {_ratio('current_revenue', 'reported_revenue')} * 100 AS restated_pct
+FROM sums JOIN late USING (month)
+"""
+
+REVENUE_CHANGE_DRIVERS_SQL = _LINES_CTE + """,
+m AS (SELECT month, COALESCE(SUM(selling_amount), 0) AS revenue, lag(month) OVER (ORDER BY month) AS before
+      FROM lines WHERE month IS NOT NULL GROUP BY month),
+p AS (SELECT month, product_id, SUM(quantity) AS q, SUM(selling_amount) AS r
+      FROM lines WHERE month IS NOT NULL AND selling_amount IS NOT NULL GROUP BY ALL),
+sides AS (
+  SELECT m.month, product_id, 0 AS q0, 0 AS r0, q AS q1, r AS r1 FROM m JOIN p ON p.month = m.month WHERE before IS NOT NULL
+  UNION ALL SELECT m.month, product_id, q, r, 0, 0 FROM m JOIN p ON p.month = m.before),
+e AS (SELECT month, product_id, SUM(q0) AS q0, SUM(r0) AS r0, SUM(q1) AS q1, SUM(r1) AS r1 FROM sides GROUP BY ALL)
+SELECT m.month, any_value(m.revenue - b.revenue) AS revenue_change,
+       COALESCE(SUM((q1 - q0) * r0 / q0) FILTER (WHERE q0 <> 0 AND q1 <> 0), 0) AS volume_effect,
+       COALESCE(SUM(r1 - q1 * r0 / q0) FILTER (WHERE q0 <> 0 AND q1 <> 0), 0) AS price_effect,
+       COALESCE(SUM(r1) FILTER (WHERE q0 = 0 OR q1 = 0), 0) AS new_products,
+       0 - COALESCE(SUM(r0) FILTER (WHERE q0 = 0 OR q1 = 0), 0) AS lost_products
+FROM m JOIN m AS b ON b.month = m.before LEFT JOIN e ON e.month = m.month GROUP BY m.month
+"""
+
+SEGMENT_MIGRATION_SQL = _LINES_CTE + """,
+spent AS (SELECT CAST(year(transaction_date) AS INTEGER) AS year, customer_id,
+                 COALESCE(SUM(CAST(selling_amount AS DECIMAL(38,6))), 0)::DOUBLE AS revenue
+          FROM lines WHERE transaction_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL),
+sorted AS (SELECT year, list(revenue ORDER BY revenue) AS v FROM spent GROUP BY year),
+seg AS (SELECT year, customer_id, revenue, CASE WHEN revenue <= v[(len(v) - 1) // 3 + 1] THEN 'Low'
+               WHEN revenue <= v[2 * (len(v) - 1) // 3 + 1] THEN 'Medium' ELSE 'High' END AS segment
+        FROM spent JOIN sorted USING (year)),
+years AS (SELECT year FROM sorted WHERE year - 1 IN (SELECT year FROM sorted)),
+pairs AS (SELECT DISTINCT years.year, customer_id FROM years JOIN seg ON seg.year IN (years.year, years.year - 1))
+SELECT pairs.year, COALESCE(a.segment, 'None') AS from_segment, COALESCE(b.segment, 'None') AS to_segment, COUNT(*) AS customers,
+       COALESCE(SUM(a.revenue), 0) AS revenue_before, COALESCE(SUM(b.revenue), 0) AS revenue_after
+FROM pairs LEFT JOIN seg AS a ON a.customer_id = pairs.customer_id AND a.year = pairs.year - 1
+     LEFT JOIN seg AS b ON b.customer_id = pairs.customer_id AND b.year = pairs.year
+GROUP BY ALL
+"""

@@ -6,6 +6,7 @@
   write the ten reports.
 * ``end_to_end_job``: both, with one date range; reports are only written
   after the cleaning part has committed all three tables.
+* ``refresh_sales``: load delivered files into the sales history, then both.
 * ``export_reports_csv``: publish the latest clean tables and reports as
   headered CSV folders.
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, customers, lines, profiling, sales
 from ledgerlens.session import cut_lineage, scratch_path
-from ledgerlens.sources import layers, schemas, tables
+from ledgerlens.sources import history, layers, schemas, tables
 
 CLEAN_TABLES = ("clean_customers", "clean_products", "clean_transactions")
 REPORTS = ("monthly_trends", "product_metrics", "category_metrics", "monthly_aov",
@@ -48,10 +49,10 @@ def _written(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 
 
 def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], root: str, fmt: str) -> list[tuple[str, int]]:
-    """Write each output as a committed version; count the rows of what was written."""
+    """Write all outputs as one committed version; count the rows of what was written."""
+    version = layers.write_together(outputs, root, fmt)
     counts = []
-    for name, df in outputs.items():
-        version = layers.write_version(df, root, name, fmt)
+    for name in outputs:
         path = layers.version_path(root, name, version)
         reader = spark.read.options(**layers.CSV_OPTIONS) if fmt == "csv" else spark.read
         counts.append((name, reader.format(fmt).load(path).count()))
@@ -71,7 +72,12 @@ def read_raw_tables(spark: SparkSession, raw_dir: str, raw_format: str = "parque
 def clean_job(spark: SparkSession, raw_dir: str, clean_root: str, start=None, end=None,
               fmt: str = "parquet", profile_root: str | None = None, raw_format: str = "parquet") -> DataFrame:
     """Profile the raw tables, then write the three clean tables; return rows written per table."""
-    raw = read_raw_tables(spark, raw_dir, raw_format)
+    return clean_tables(spark, read_raw_tables(spark, raw_dir, raw_format), clean_root, start, end, fmt, profile_root)
+
+
+def clean_tables(spark: SparkSession, raw: dict[str, DataFrame], clean_root: str, start=None, end=None,
+                 fmt: str = "parquet", profile_root: str | None = None) -> DataFrame:
+    """``clean_job`` for raw tables given by name."""
     profile_root = profile_root or f"{clean_root.rstrip('/')}/_profiles"
     layers.write_version(profiling.profile_columns(raw), profile_root, "profile_columns")
     layers.write_version(profiling.profile_shape(raw), profile_root, "profile_shape")
@@ -149,6 +155,22 @@ def end_to_end_job(spark: SparkSession, raw_dir: str, clean_root: str, reports_r
     return _written(spark, [(r.output_name, r.row_count) for r in cleaned + analysed])
 
 
+def refresh_sales(spark: SparkSession, raw: dict[str, DataFrame], feed: DataFrame, history_root: str,
+                  clean_root: str, reports_root: str) -> DataFrame:
+    """Load delivered files into the sales history and rebuild the clean tables and reports from it.
+
+    ``raw`` holds the raw tables by name; its transactions are where the history
+    starts, and stay as they are.  Each file is loaded once, whatever run brings
+    it, and lines that a re-delivery repeats are left out.  The tables are
+    replaced as a whole, so a run that stops midway can simply be started again.
+    Returns rows written per table.
+    """
+    history.load_files(feed, history_root)
+    sold = history.sales_history(raw[schemas.TRANSACTIONS], history_root)
+    cleaned = clean_tables(spark, {**raw, schemas.TRANSACTIONS: sold}, clean_root).collect()
+    return _written(spark, [tuple(r) for r in cleaned + analysis_job(spark, clean_root, reports_root).collect()])
+
+
 def export_reports_csv(spark: SparkSession, clean_root: str, reports_root: str, export_root: str,
                        schemas_by_name=None) -> DataFrame:
     """Publish the newest clean tables and reports as headered CSV folders.
@@ -200,3 +222,11 @@ def run_export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     clean_root, reports_root = scratch_path(spark, "clean"), scratch_path(spark, "reports")
     end_to_end_job(spark, data_dir, clean_root, reports_root)
     return export_reports_csv(spark, clean_root, reports_root, scratch_path(spark, "export"))
+
+
+def run_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered files, rebuild everything, and return the monthly trends that were written."""
+    reports_root = scratch_path(spark, "reports")
+    refresh_sales(spark, read_raw_tables(spark, data_dir), tables.read_table(spark, data_dir, schemas.FEED),
+                  scratch_path(spark, "history"), scratch_path(spark, "clean"), reports_root)
+    return layers.read_latest(spark, reports_root, "monthly_trends")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, customers, lines, sales
+from ledgerlens.operators import cleaning, customers, lines, revenue_changes, sales
 from ledgerlens.sources import tables
 
 
@@ -160,3 +160,17 @@ def standardize_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.return_rate_by_category(line_financials(spark, data_dir))
+
+
+def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's revenue has moved since its first report, five days after the month's end."""
+    cleaned = cleaning.clean_transactions(tables.read_transactions(spark, data_dir), fill_prices=False)
+    return revenue_changes.monthly_revenue_restatement(cleaned, clean_products(spark, data_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_changes.revenue_change_drivers(line_financials(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.segment_migration(line_financials(spark, data_dir))

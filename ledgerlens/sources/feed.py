@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import sql
 from ledgerlens.functions.missing import MISSING_TOKENS
+from ledgerlens.session import stored
 
 # One field after a comma: a quoted field (doubled quotes inside, optionally
 # followed by stray text or running to the end of the line) or plain text.
@@ -92,6 +93,41 @@ def parse_feed(feed: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
         *[f"`_t_{n}` AS {n}" for n in TEXT_COLUMNS])
 
 
+RESEND_ENDING = "_resend.csv"
+TYPED_FIELDS = [*ID_COLUMNS, "price", *TEXT_COLUMNS]
+# The file that a re-delivery named ..._resend.csv repeats.
+ORIGINAL_NAME = f"concat(left(file_name, length(file_name) - {len(RESEND_ENDING)}), '.csv')"
+
+
+def repeated_lines(parsed: DataFrame, originals: DataFrame) -> DataFrame:
+    """Lines of re-delivered files in ``parsed`` that equal a line of their original file in ``originals``.
+
+    Both are rows of ``parse_feed``.  Accepted lines are equal when all typed
+    fields are (nulls equal), refused lines when their texts are.  Each line is
+    listed once, with the smallest line number of an equal line.
+    """
+    # A line is known by its fields or its text, never by both.
+    known_by = [f"CASE WHEN reason IS NULL THEN {c} END AS {c}" for c in TYPED_FIELDS]
+    known_by += ["CASE WHEN reason IS NOT NULL THEN line END AS line", "reason IS NULL AS accepted"]
+    same = [*TYPED_FIELDS, "line", "accepted"]
+    resent = (parsed.where(f"endswith(file_name, '{RESEND_ENDING}')")
+              .selectExpr("file_name", "line_number", f"{ORIGINAL_NAME} AS original_file_name", *known_by))
+    names = resent.selectExpr("original_file_name AS file_name").distinct()
+    first = (originals.join(names, "file_name", "left_semi").selectExpr("file_name AS original_file_name", "line_number", *known_by)
+             .groupBy("original_file_name", *same).agg(F.min("line_number").alias("original_line_number")))
+    match = " AND ".join(["r.original_file_name = o.original_file_name", *(f"r.{c} <=> o.{c}" for c in same)])
+    return resent.alias("r").join(first.alias("o"), F.expr(match)).selectExpr(
+        "r.file_name", "r.line_number", "r.original_file_name", "o.original_line_number", "r.accepted")
+
+
+def feed_resend_duplicates(feed: DataFrame) -> DataFrame:
+    """Lines of re-delivered files that repeat a line of the original file; other files aren't parsed."""
+    names = feed.select("file_name").distinct()
+    resent = names.where(f"endswith(file_name, '{RESEND_ENDING}')").selectExpr(f"explode(array(file_name, {ORIGINAL_NAME})) AS file_name").distinct()
+    parsed = stored(parse_feed(feed.join(resent, "file_name", "left_semi")), "resent-lines")
+    return repeated_lines(parsed, parsed)
+
+
 def ingest_feed(feed: DataFrame) -> DataFrame:
     """Accepted lines as typed transaction rows, bound by each file's header."""
     parsed = parse_feed(feed)
