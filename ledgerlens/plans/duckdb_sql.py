@@ -492,3 +492,24 @@ FROM pairs LEFT JOIN seg AS a ON a.customer_id = pairs.customer_id AND a.year =
      LEFT JOIN seg AS b ON b.customer_id = pairs.customer_id AND b.year = pairs.year
 GROUP BY ALL
 """
+
+# One row per table and column with a rule.  An unknown id is one that the other table lacks.
+RAW_DATA_VALIDATION_SQL = f"""
+WITH differing AS (SELECT customer_id FROM (SELECT DISTINCT * FROM shop_customers) GROUP BY customer_id HAVING COUNT(*) > 1),
+conflicting AS (SELECT product_id FROM ({CLEAN_PRODUCTS_SQL}) WHERE product_id IS NOT NULL GROUP BY product_id HAVING COUNT(*) > 1),
+c AS (SELECT 'shop_customers' AS t, unnest([
+        ('customer_id', customer_id IN (FROM differing)), ('signup_date', {_date('signup_date')} IS NULL),
+        ('email', {_nn('email')} IS NULL), ('country', {_nn('country')} IS NULL)]) AS r FROM shop_customers),
+p AS (SELECT 'shop_products' AS t, unnest([
+        ('product_id', product_id IS NULL OR product_id IN (FROM conflicting)), ('category', {_nn('category')} IS NULL),
+        ('cost_price', cost_price IS NULL OR cost_price < 0)]) AS r FROM shop_products),
+s AS (SELECT 'shop_transactions' AS t, unnest([
+        ('transaction_date', {_date('transaction_date')} IS NULL), ('status', {_nn('status')} IS NULL),
+        ('quantity', quantity IS NULL OR quantity < 0), ('price', price IS NULL OR price < 0),
+        ('customer_id', customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM shop_customers)),
+        ('product_id', product_id IS NULL OR product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL))]) AS r
+      FROM shop_transactions)
+SELECT t AS table_name, r[1] AS column_name, COUNT(*) AS row_count, COUNT(*) FILTER (WHERE r[2]) AS failed_count,
+       COUNT(*) FILTER (WHERE r[2]) / COUNT(*) * 100 AS failed_pct
+FROM (FROM c UNION ALL FROM p UNION ALL FROM s) GROUP BY ALL
+"""

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, customers, lines, profiling, sales
+from ledgerlens.operators import cleaning, customers, identity, lines, profiling, sales, validation
 from ledgerlens.session import cut_lineage, scratch_path
 from ledgerlens.sources import history, layers, schemas, tables
 
@@ -191,6 +191,35 @@ def export_reports_csv(spark: SparkSession, clean_root: str, reports_root: str,
     return _written(spark, counts)
 
 
+def validate_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
+    """Check every row of the raw tables; write the failing ones and a report, and return the report.
+
+    Each table's failing rows go to ``failing_<table>`` as they are, with the
+    columns whose rule they break.  The raw tables stay as they are.
+    """
+    customers_, products, sold = (raw[name] for name in (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.TRANSACTIONS))
+    checked = {schemas.CUSTOMERS: validation.check_customers(customers_), schemas.PRODUCTS: validation.check_products(products),
+               schemas.TRANSACTIONS: validation.check_transactions(sold, customers_, products)}
+    version = layers.write_together({f"failing_{name}": validation.failing_rows(rows, rules, raw[name].columns)
+                                     for name, (rows, rules) in checked.items()}, root)
+    report = None
+    for name, (_, rules) in checked.items():
+        failing = spark.read.parquet(layers.version_path(root, f"failing_{name}", version))
+        part = validation.failure_counts(name, raw[name].count(), failing, list(rules))
+        report = part if report is None else report.unionByName(part)
+    layers.write_version(report, root, "validation_report")
+    return layers.read_latest(spark, root, "validation_report")
+
+
+def build_customer_master(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write one master row per person and the crosswalk from account id to person; return the master table."""
+    sold = lines.line_financials(cleaning.clean_transactions(raw[schemas.TRANSACTIONS]), cleaning.clean_products(raw[schemas.PRODUCTS]))
+    crosswalk = cut_lineage(identity.identity_clusters(raw[schemas.CUSTOMERS]))
+    master = identity.customer_master(cleaning.clean_customers(raw[schemas.CUSTOMERS]), crosswalk, sold)
+    layers.write_together({"customer_master": master, "customer_crosswalk": crosswalk}, root)
+    return layers.read_latest(spark, root, "customer_master")
+
+
 # Ready-made runs over a folder of raw tables, writing under the checkpoint folder.
 
 def run_clean_job(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -230,3 +259,11 @@ def run_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_sales(spark, read_raw_tables(spark, data_dir), tables.read_table(spark, data_dir, schemas.FEED),
                   scratch_path(spark, "history"), scratch_path(spark, "clean"), reports_root)
     return layers.read_latest(spark, reports_root, "monthly_trends")
+
+
+def run_raw_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validate_raw_tables(spark, read_raw_tables(spark, data_dir), scratch_path(spark, "validation"))
+
+
+def run_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_customer_master(spark, read_raw_tables(spark, data_dir), scratch_path(spark, "customers"))
