@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.arith import money
+from ledgerlens.operators.order_stats import running_totals
 from ledgerlens.session import cut_lineage
 
 SEED = 42
@@ -87,6 +88,11 @@ def _nearest(centers: list[list[float]], feats: list[str]) -> F.Column:
 
 # Churn ---------------------------------------------------------------------------
 
+def is_held_out_customer(id_col: str) -> F.Column:
+    """Customers held out from training: every fifth block of ten ids, as ids may all end alike."""
+    return F.pmod(F.floor(F.col(id_col) / 10), F.lit(HOLDOUT_MODULUS)) == 0
+
+
 CHURN_FEATURES = ["recency_days", "tenure_days", "orders", "line_count", "revenue", "avg_line_value",
                   "orders_90d", "orders_180d", "revenue_180d"]
 
@@ -117,7 +123,10 @@ def _log_features(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def churn_scores(lines: DataFrame, months: int = 3) -> DataFrame:
-    """Per customer active before the cut-off (latest sale date minus ``months``): churned and its probability."""
+    """Per customer active before the cut-off (latest sale date minus ``months``): churned and its probability.
+
+    The probability is 0.5 for everyone if no customer is left to learn from.
+    """
     dated = lines.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
     cutoff = lines.agg(F.add_months(F.max("transaction_date"), -months).alias("cutoff"))
     with_cut = dated.crossJoin(F.broadcast(cutoff))
@@ -133,12 +142,32 @@ def churn_scores(lines: DataFrame, months: int = 3) -> DataFrame:
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
-    model = pipeline.fit(data.where(~is_held_out("customer_id")))
+    known = data.where(~is_held_out_customer("customer_id"))
+    if known.isEmpty():
+        return data.select("customer_id", "churned", F.lit(0.5).alias("churn_probability"))
+    model = pipeline.fit(known)
     scored = model.transform(data)
     return scored.select("customer_id", "churned",
                          vector_to_array("probability")[1].alias("churn_probability"))
 
 
+def holdout_auc(scores: DataFrame) -> DataFrame:
+    """One row over the held-out customers of ``churn_scores``: how well the probability ranks those who churned first.
+
+    ``auc`` is the share of pairs of one churned and one other customer in which
+    the churned one has the higher probability, ties counting half; null if
+    there are no such pairs.
+    """
+    held = scores.where(is_held_out_customer("customer_id"))
+    counts = held.groupBy("churn_probability").agg(F.count_if("churned").alias("gone"), F.count_if(~F.col("churned")).alias("stayed"))
+    ranked = running_totals(counts, [], "churn_probability", ["gone", "stayed"])
+    return ranked.agg(
+        F.expr("coalesce(sum(gone + stayed), 0) AS held_out"), F.expr("coalesce(sum(gone), 0) AS held_out_churned"),
+        # Counted in half pairs, so the sum is exact.
+        F.expr("sum(CAST(gone AS DECIMAL(19,0)) * (2 * stayed_upto - stayed)) / nullif(2D * max(gone_all) * max(stayed_all), 0D) AS auc")).selectExpr(
+        "held_out", "held_out_churned", "CAST(auc AS DOUBLE) AS auc")
+
+
 # Revenue forecast -------------------------------------------------------------------
 
 def _month_idx(col: str) -> F.Column:
@@ -222,9 +251,14 @@ def impute_categories(clean_products: DataFrame) -> DataFrame:
 
 
 def category_holdout_accuracy(clean_products: DataFrame) -> DataFrame:
-    """Accuracy on held-out labelled rows of the model trained on the others (one row)."""
+    """Accuracy on held-out labelled rows of the model trained on the others (one row).
+
+    It is null if no row is held out or none is left to learn from.
+    """
     rows = _labelled(clean_products)
     held = F.coalesce(is_held_out("product_id"), F.lit(False))
+    if rows.where(~held).isEmpty():
+        return rows.where(held).agg(F.count(F.lit(1)).alias("held_out"), F.lit(None).cast("double").alias("accuracy"))
     model = category_model(rows.where(~held))
     scored = predict_category(model, rows.where(held), "predicted")
     return scored.agg(F.count(F.lit(1)).alias("held_out"),

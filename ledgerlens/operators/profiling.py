@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from ledgerlens.functions import sql
 from ledgerlens.functions.missing import null_missing_text
@@ -59,6 +60,23 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def control_totals_of(name: str, df: DataFrame) -> DataFrame:
+    """Per column of one table: rows, values, distinct values, characters of text and sum of amounts.
+
+    They tell whether a table arrived complete and unchanged.  ``text_length``
+    is null for columns that aren't text, ``number_total`` for all but doubles.
+    """
+    texts = {f.name: f"coalesce(sum(char_length({sql.ident(f.name)})), 0)" for f in df.schema.fields if f.dataType == StringType()}
+    amounts = {f.name: sql.money_sum(sql.ident(f.name)) for f in df.schema.fields if f.dataType == DoubleType()}
+    sums = df.agg(*[F.expr(rule).alias(c) for c, rule in {**texts, **amounts}.items()])
+    rows = ", ".join(f"named_struct('column_name', {sql.quote(c)}, 'text_length', {sql.ident(c) if c in texts else 'CAST(NULL AS BIGINT)'}, "
+                     f"'number_total', {sql.ident(c) if c in amounts else 'CAST(NULL AS DOUBLE)'})" for c in [*texts, *amounts])
+    profile = profile_columns_of(name, df).selectExpr(
+        "table_name", "column_name", "non_null_count + null_count AS row_count", "non_null_count", "unique_count AS distinct_count")
+    return profile.join(sums.selectExpr(f"inline(array({rows}))"), "column_name", "left").select(
+        "table_name", "column_name", "row_count", "non_null_count", "distinct_count", "text_length", "number_total")
+
+
 def profile_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row count (repeats included) and column count of each named table."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -48,6 +48,10 @@ def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.churn_scores(reports.line_financials(spark, data_dir))
 
 
+def churn_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.holdout_auc(churn_classifier(spark, data_dir))
+
+
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.revenue_forecast(sales.monthly_trends(reports.line_financials(spark, data_dir)))
 
@@ -56,6 +60,10 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.impute_categories(reports.clean_products(spark, data_dir))
 
 
+def category_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.category_holdout_accuracy(reports.clean_products(spark, data_dir))
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.lifetime_value(reports.line_financials(spark, data_dir))
 

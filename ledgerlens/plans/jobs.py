@@ -17,6 +17,9 @@ Each job returns one row per written output with the number of rows written.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,6 +194,19 @@ def export_reports_csv(spark: SparkSession, clean_root: str, reports_root: str,
     return _written(spark, counts)
 
 
+def import_raw_csv(spark: SparkSession, csv_dir: str, root: str, types: Mapping[str, str] = schemas.TYPED_CSV) -> DataFrame:
+    """Read the three raw CSV exports into typed raw tables; return control totals of what was written.
+
+    ``types`` declares the columns of each table.  Columns are found by name; a
+    missing one, or a value that doesn't read as its type, fails the job before
+    any table is replaced.
+    """
+    raw = tables.read_raw_csv(spark, csv_dir, dict(types))
+    version = layers.write_together(raw, root)
+    totals = [profiling.control_totals_of(name, spark.read.parquet(layers.version_path(root, name, version))) for name in raw]
+    return reduce(DataFrame.unionByName, totals)
+
+
 def validate_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
     """Check every row of the raw tables; write the failing ones and a report, and return the report.
 
@@ -202,12 +218,9 @@ def validate_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], root: st
                schemas.TRANSACTIONS: validation.check_transactions(sold, customers_, products)}
     version = layers.write_together({f"failing_{name}": validation.failing_rows(rows, rules, raw[name].columns)
                                      for name, (rows, rules) in checked.items()}, root)
-    report = None
-    for name, (_, rules) in checked.items():
-        failing = spark.read.parquet(layers.version_path(root, f"failing_{name}", version))
-        part = validation.failure_counts(name, raw[name].count(), failing, list(rules))
-        report = part if report is None else report.unionByName(part)
-    layers.write_version(report, root, "validation_report")
+    parts = [validation.failure_counts(name, raw[name].count(), spark.read.parquet(layers.version_path(root, f"failing_{name}", version)), list(rules))
+             for name, (_, rules) in checked.items()]
+    layers.write_version(reduce(DataFrame.unionByName, parts), root, "validation_report")
     return layers.read_latest(spark, root, "validation_report")
 
 

@@ -29,12 +29,13 @@ from ledgerlens.functions import sql
 from ledgerlens.sources.tables import read_csv_table
 
 # CSV options that keep values exactly: quotes doubled inside quoted fields,
-# no trimming of leading or trailing spaces.
+# no trimming of leading or trailing spaces, times to the microsecond.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 

@@ -33,3 +33,7 @@ CSV_TRANSACTIONS = (
 CSV_FILES = {"customers": ("customers.csv", CSV_CUSTOMERS),
              "products": ("products.csv", CSV_PRODUCTS),
              "transactions": ("transactions.csv", CSV_TRANSACTIONS)}
+
+# The same exports with number ids, fractional quantities and the arrival time.
+TYPED_CSV = {"customers": RAW_CUSTOMERS, "products": RAW_PRODUCTS,
+             "transactions": RAW_TRANSACTIONS.replace("quantity bigint", "quantity double")}

@@ -108,15 +108,15 @@ ACTIVE_DAILY_SCHEMA = "day date, active_customers bigint"
 
 
 def active_customers_daily(stream: DataFrame, out_root: str, checkpoint: str) -> None:
-    """Keep the number of distinct buying customers per sale day in ``out_root``."""
-    pairs = (_sale_day(stream).where(F.col("day").isNotNull() & F.col("customer_id").isNotNull())
+    """Keep the number of distinct buying customers per sale day in ``out_root``; 0 if no line of the day has one."""
+    pairs = (_sale_day(stream).where(F.col("day").isNotNull())
              .select("day", "customer_id").dropDuplicates(["day", "customer_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if state.is_committed(spark, out_root, "active_customers_daily", batch_id):
             return
-        delta = batch.groupBy("day").agg(F.count(F.lit(1)).alias("active_customers"))
+        delta = batch.groupBy("day").agg(F.count("customer_id").alias("active_customers"))
         old = state.read_before(spark, out_root, "active_customers_daily", batch_id, ACTIVE_DAILY_SCHEMA)
         state.commit(state.merge_add(old, delta, ["day"], ["active_customers"]),
                      out_root, "active_customers_daily", batch_id)
