@@ -36,6 +36,11 @@ def reference_date(lines: DataFrame) -> DataFrame:
     return lines.agg(F.max("transaction_date").alias("ref_date"))
 
 
+def _window_start(n_months: int) -> str:
+    """SQL aggregate: the first day of the window of ``n_months`` before the latest sale date."""
+    return f"add_months(max(transaction_date), -{int(n_months)})"
+
+
 def trailing_months(lines: DataFrame, n_months: int, ref_date=None) -> DataFrame:
     """Lines dated on or after ``ref_date`` minus ``n_months`` calendar months (no upper bound).
 
@@ -46,7 +51,7 @@ def trailing_months(lines: DataFrame, n_months: int, ref_date=None) -> DataFrame
     if ref_date is not None:
         cutoff = F.add_months(F.lit(ref_date).cast("date"), -int(n_months))
         return lines.where(F.col("transaction_date") >= cutoff)
-    ref = lines.agg(F.expr(f"add_months(max(transaction_date), -{int(n_months)}) AS _cutoff"))
+    ref = lines.agg(F.expr(f"{_window_start(n_months)} AS _cutoff"))
     return lines.crossJoin(F.broadcast(ref)).where("transaction_date >= _cutoff").drop("_cutoff")
 
 
@@ -153,7 +158,7 @@ def customer_windows(lines: DataFrame, periods: Sequence[int] = PERIODS) -> Data
     (clamped to month end).  The one-row cutoff table is joined to every
     customer row by a broadcast nested-loop join.
     """
-    cutoffs = lines.agg(*[F.expr(f"add_months(max(transaction_date), -{n}) AS _c{n}") for n in periods])
+    cutoffs = lines.agg(*[F.expr(f"{_window_start(n)} AS _c{n}") for n in periods])
     per_order = (lines.where("customer_id IS NOT NULL AND transaction_date IS NOT NULL")
                  .groupBy("customer_id", "transaction_id")
                  .agg(F.expr("max(transaction_date) AS _d")))

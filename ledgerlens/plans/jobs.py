@@ -24,13 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, customers, identity, lines, profiling, sales, validation
-from ledgerlens.session import cut_lineage, scratch_path
+from ledgerlens.session import cut_lineage, scratch_path, stored
 from ledgerlens.sources import history, layers, schemas, tables
 
 CLEAN_TABLES = ("clean_customers", "clean_products", "clean_transactions")
 REPORTS = ("monthly_trends", "product_metrics", "category_metrics", "monthly_aov",
            "customer_behavior", "top_10_customers", "segment_summary",
            "active_customers_summary", "repeat_customer_summary", "customer_country_summary")
+# What the reports read of a sale line.
+REPORT_COLUMNS = ["transaction_id", "customer_id", "product_id", "transaction_date", "quantity", "category", "month",
+                  "cost_amount", "selling_amount", "profit"]
 # Clean tables made from CSV exports keep text ids.
 CSV_CLEAN_SCHEMAS = {
     "clean_customers": schemas.CLEAN_CUSTOMERS.replace("customer_id bigint", "customer_id string"),
@@ -125,7 +128,7 @@ def ordered_report(name: str, df: DataFrame) -> DataFrame:
 def build_reports(clean: dict[str, DataFrame], start=None, end=None) -> dict[str, DataFrame]:
     """The ten reports from clean tables; sale lines are bounded again by the date range."""
     lf = lines.line_financials(clean["clean_transactions"], clean["clean_products"])
-    lf = cut_lineage(cleaning.filter_date_range(lf, "transaction_date", start, end))
+    lf = stored(cleaning.filter_date_range(lf, "transaction_date", start, end).select(*REPORT_COLUMNS), "sale-lines")
     behavior = cut_lineage(customers.customer_behavior(lf))
     return {
         "monthly_trends": sales.monthly_trends(lf),
