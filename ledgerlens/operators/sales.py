@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import sql
 from ledgerlens.functions.arith import money_sum
+from ledgerlens.operators.order_stats import running_totals
+from ledgerlens.session import stored
 
 MONEY_COLS = ("cost_amount", "selling_amount", "profit")
 
@@ -79,6 +81,20 @@ def top_products(product_metrics_df: DataFrame, n: int = 10) -> DataFrame:
         "product_id", "total_revenue", "profit_pct")
 
 
+def product_classes(product_metrics_df: DataFrame, a_limit: float = 80, b_limit: float = 95) -> DataFrame:
+    """Products in class A, B or C by the share of revenue that better-selling products bring.
+
+    The product that crosses a limit belongs to the class before it, and products
+    with equal revenue share a class.  Without any revenue all are in C.
+    """
+    products = stored(product_metrics_df.select("product_id", "total_revenue"), "product-revenue")
+    sums = products.groupBy("total_revenue").agg(F.expr(f"sum({sql.money('total_revenue')}) AS amount"))
+    above = running_totals(sums, [], "total_revenue", ["amount"]).selectExpr(
+        "total_revenue", f"{sql.pct('amount_all - amount_upto', 'amount_all')} AS revenue_above_pct")
+    abc = f"CASE WHEN revenue_above_pct < {a_limit} THEN 'A' WHEN revenue_above_pct < {b_limit} THEN 'B' ELSE 'C' END AS abc_class"
+    return products.join(above, "total_revenue").selectExpr("product_id", "total_revenue", "revenue_above_pct", abc)
+
+
 def monthly_category_trends(lines: DataFrame) -> DataFrame:
     """Per (month, category): totals, markup, and growth over the category's previous month."""
     t = totals_by(lines, "month", "category")

@@ -513,3 +513,11 @@ SELECT t AS table_name, r[1] AS column_name, COUNT(*) AS row_count, COUNT(*) FIL
        COUNT(*) FILTER (WHERE r[2]) / COUNT(*) * 100 AS failed_pct
 FROM (FROM c UNION ALL FROM p UNION ALL FROM s) GROUP BY ALL
 """
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH m AS ({PRODUCT_METRICS_SQL}),
+s AS (SELECT product_id, total_revenue, SUM(total_revenue) OVER () AS everything,
+             COALESCE(SUM(total_revenue) OVER (ORDER BY total_revenue DESC GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS above FROM m),
+p AS (SELECT product_id, total_revenue, {_ratio('above', 'everything')} * 100 AS revenue_above_pct FROM s)
+SELECT *, CASE WHEN revenue_above_pct < 80 THEN 'A' WHEN revenue_above_pct < 95 THEN 'B' ELSE 'C' END AS abc_class FROM p
+"""

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, customers, identity, lines, profiling, sales, validation
+from ledgerlens.operators import cleaning, customers, identity, lines, mart, profiling, sales, validation
 from ledgerlens.session import cut_lineage, scratch_path, stored
 from ledgerlens.sources import history, layers, schemas, tables
 
@@ -172,6 +172,22 @@ def refresh_sales(spark: SparkSession, raw: dict[str, DataFrame], feed: DataFram
     Returns rows written per table.
     """
     history.load_files(feed, history_root)
+    return rebuild_sales(spark, raw, history_root, clean_root, reports_root)
+
+
+def withdraw_deliveries(spark: SparkSession, raw: dict[str, DataFrame], names: DataFrame, history_root: str,
+                        clean_root: str, reports_root: str) -> DataFrame:
+    """Take wrongly delivered files back out of the sales history and rebuild as if they had never come.
+
+    ``names`` lists them as file_name.  Lines that were left out because they
+    repeat a withdrawn file count from now on.  Returns rows written per table.
+    """
+    history.withdraw_files(names, history_root)
+    return rebuild_sales(spark, raw, history_root, clean_root, reports_root)
+
+
+def rebuild_sales(spark: SparkSession, raw: dict[str, DataFrame], history_root: str, clean_root: str, reports_root: str) -> DataFrame:
+    """Write the clean tables and reports over the sales history as it is now."""
     sold = history.sales_history(raw[schemas.TRANSACTIONS], history_root)
     cleaned = clean_tables(spark, {**raw, schemas.TRANSACTIONS: sold}, clean_root).collect()
     return _written(spark, [tuple(r) for r in cleaned + analysis_job(spark, clean_root, reports_root).collect()])
@@ -236,6 +252,31 @@ def build_customer_master(spark: SparkSession, raw: dict[str, DataFrame], root:
     return layers.read_latest(spark, root, "customer_master")
 
 
+def build_sales_mart(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write sales as a fact table with a product and a customer dimension; return the facts with both joined.
+
+    All three are replaced together.
+    """
+    clean = cleaning.clean_transactions(raw[schemas.TRANSACTIONS])
+    products, buyers = cleaning.clean_products(raw[schemas.PRODUCTS]), cleaning.clean_customers(raw[schemas.CUSTOMERS])
+    layers.write_together({
+        "sales_facts": mart.sales_facts(clean),
+        "product_dimension": mart.dimension(raw[schemas.TRANSACTIONS], products, "product_id", mart.PRODUCT_DETAILS),
+        "customer_dimension": mart.dimension(raw[schemas.TRANSACTIONS], buyers, "customer_id", mart.CUSTOMER_DETAILS)}, root)
+    facts, products, buyers = (layers.read_latest(spark, root, name) for name in ("sales_facts", "product_dimension", "customer_dimension"))
+    return mart.with_dimensions(facts, {"product_id": products, "customer_id": buyers})
+
+
+def check_reports(spark: SparkSession, raw_dir: str, clean_root: str, reports_root: str) -> DataFrame:
+    """Run cleaning and analysis, read the reports back and write how they add up to the sale lines."""
+    end_to_end_job(spark, raw_dir, clean_root, reports_root)
+    clean = read_clean_layer(spark, clean_root)
+    sold = lines.line_financials(clean["clean_transactions"], clean["clean_products"])
+    written = {name: layers.read_latest(spark, reports_root, name) for name in mart.REPORT_KEYS}
+    layers.write_version(mart.reconcile_reports(written, clean["clean_transactions"], sold), reports_root, "report_reconciliation")
+    return layers.read_latest(spark, reports_root, "report_reconciliation")
+
+
 # Ready-made runs over a folder of raw tables, writing under the checkpoint folder.
 
 def run_clean_job(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -283,3 +324,11 @@ def run_raw_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_customer_master(spark, read_raw_tables(spark, data_dir), scratch_path(spark, "customers"))
+
+
+def run_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_sales_mart(spark, read_raw_tables(spark, data_dir), scratch_path(spark, "mart"))
+
+
+def run_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_reports(spark, data_dir, scratch_path(spark, "clean"), scratch_path(spark, "reports"))

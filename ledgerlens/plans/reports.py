@@ -59,6 +59,10 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_products(product_metrics(spark, data_dir))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.product_classes(product_metrics(spark, data_dir))
+
+
 def monthly_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_category_trends(line_financials(spark, data_dir))
 

@@ -55,7 +55,7 @@ def test_repeated_lines_of_sample_feed(spark, small):
 
 
 def _loaded(spark, root):
-    return {name: sorted_rows(rows_of(history.read_loaded(spark, root, name).drop("loaded_at"))) for name in history.SCHEMAS}
+    return {name: sorted_rows(rows_of(history.read_loaded(spark, root, name).drop("loaded_at"))) for name in ("lines", "refused", "files")}
 
 
 def test_files_load_once_whatever_the_runs(spark, out_dir):
@@ -85,6 +85,20 @@ def test_a_stopped_load_counts_for_nothing(spark, out_dir, monkeypatch):
     assert {k: len(v) for k, v in _loaded(spark, out_dir).items()} == {"lines": len(accepted), "refused": len(refused), "files": 2}
 
 
+def test_withdrawn_files_leave_no_trace(spark, out_dir):
+    everything = spark.createDataFrame(LINES + RESENT, FEED)
+    names = lambda *files: spark.createDataFrame([(f,) for f in files], "file_name string")
+    history.load_files(everything, f"{out_dir}/all")
+    assert not history.withdraw_files(names("unknown.csv"), f"{out_dir}/all")
+    gone = []
+    for file in ("a.csv", "a_resend.csv", "b.csv"):
+        gone.append(file)
+        assert history.withdraw_files(names(file), f"{out_dir}/all") and not history.withdraw_files(names(*gone), f"{out_dir}/all")
+        history.load_files(everything.where(~everything.file_name.isin(gone)), f"{out_dir}/without_{file}")
+        assert _loaded(spark, f"{out_dir}/all") == _loaded(spark, f"{out_dir}/without_{file}")
+    assert not history.load_files(everything, f"{out_dir}/all")
+
+
 def test_refresh_equals_a_run_over_all_lines(spark, tiny, out_dir):
     raw = jobs.read_raw_tables(spark, tiny)
     files = spark.read.parquet(f"{tiny}/transaction_feed.parquet")

@@ -23,6 +23,7 @@ QUERIES = [
     "orphan_transaction_lines", "invalid_date_rows", "shared_email_accounts", "customer_id_conflicts",
     "late_arriving_lines", "price_imputation_audit", "profile_shape", "basket_pairs",
     "return_rate_by_category", "monthly_revenue_restatement", "revenue_change_drivers", "segment_migration",
+    "product_abc_classes",
 ]
 
 
