@@ -12,11 +12,12 @@ runs in four steps, each a Spark job over all documents:
    copies with one link per member instead of one per pair.
 3. Two linked sets always share a hash of their prefixes, the first hashes of each
    set in any one order.  Here hashes that several groups hold come last, so a
-   passage that runs through many texts brings few pairs together.  Prefix hashes
-   whose classes are still in different groups are cut into tiles of similar set
-   size; tiles with equal members count once.  Within a tile, bit counts of the
-   signatures bound the overlap from above, and only pairs of different groups
-   that pass are kept.
+   passage that runs through many texts brings few pairs together.  Classes that
+   share a prefix hash but no group are first checked against one of them, again
+   and again until no groups join.  Prefix hashes whose classes are still in
+   different groups are cut into tiles of similar set size; tiles with equal
+   members count once.  Within a tile, bit counts of the signatures bound the
+   overlap from above, and only pairs of different groups that pass are kept.
 4. Those pairs are decided by intersecting their sorted shingle arrays.
 
 The groups are the connected components of all confirmed links.
@@ -39,6 +40,7 @@ from ledgerlens.session import discard, stored
 LEAST_BITS = 256
 TILE_ROWS = 1000
 SMALLEST = 4
+RANGE_HASHES = 2_000_000
 BROADCAST_IDS = 2_000_000
 
 _SETS = "doc_id long, n_shingles long, digest long, digest2 long, low array<long>, bits binary"
@@ -191,47 +193,116 @@ def _least_shared(threshold: int) -> str:
     return f"least({smaller} - {overlap} + 2, {overlap})"
 
 
-def _rare_first(sets: DataFrame, common: DataFrame, threshold: int, limit: int = BROADCAST_IDS) -> DataFrame:
-    """Rows of ``sets`` that can link to another group, with their prefix.
+def _codes(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Shorter codes of shingle hashes; their first ``bits`` bits name the range that compares them.
 
-    ``whole`` is false where ``low`` lists too few hashes to fill the prefix.
+    Two hashes may share a code.  That only makes a hash count as common, for all documents alike.
     """
-    held = stored(sets.selectExpr("doc_id", "n_shingles", "explode(low) AS key").join(common, "key")
-                  .groupBy("doc_id", "n_shingles").agg(F.collect_list("key").alias("common"))
-                  .where(f"size(common) >= {_least_shared(threshold)}").select("doc_id", "common"), "shared-hashes")
-    size = f"CAST(n_shingles - ceil({threshold} * n_shingles / 100) + 1 AS INT)"
-    return (_only(sets, held.select("doc_id"), limit).join(held, "doc_id")
-            .withColumn("rare", F.expr("array_except(low, common)"))
-            .selectExpr("doc_id", "n_shingles", "component", f"size(rare) >= {size} OR size(low) = n_shingles AS whole",
-                        f"slice(concat(rare, array_intersect(low, common)), 1, {size}) AS prefix"))
+    return mix(hashes) >> np.uint64(32 - bits)
+
+
+def _shared_hashes(nodes: DataFrame, bits: int) -> DataFrame:
+    """Rows (doc_id, code, first) for listed hashes that several groups hold; ``first`` marks one row per code.
+
+    Tasks send their postings as a few dense arrays per range, not as rows.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low = batch.column("low")
+            code = _codes(low.flatten().to_numpy().view(np.uint64), bits)
+            part = (code >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            row = np.repeat(np.arange(len(low)), low.value_lengths())[order]
+            doc, component = (batch.column(c).to_numpy()[row] for c in ("doc_id", "component"))
+            key, cuts = code[order].astype(np.uint32), np.searchsorted(part[order], np.arange((1 << bits) + 1))
+            cells = [(k, key[a:b].tobytes(), np.diff(doc[a:b], prepend=0).tobytes(), (doc - component)[a:b].tobytes())
+                     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*cells), (pa.int32(), *[pa.binary()] * 3), strict=True)] if cells
+                                             else [pa.array([], t) for t in (pa.int32(), *[pa.binary()] * 3)], ["part", "keys", "steps", "lags"])
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint32)
+        doc = np.concatenate([np.cumsum(np.frombuffer(v, np.int64)) for v in table.column("steps").to_pylist()])
+        component = doc - np.frombuffer(b"".join(table.column("lags").to_pylist()), np.int64)
+        order = np.argsort(keys, kind="stable")
+        keys, doc, component = keys[order], doc[order], component[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        several = np.minimum.reduceat(component, starts) < np.maximum.reduceat(component, starts)
+        shared, first = np.repeat(several, np.diff(np.append(starts, len(keys)))), np.zeros(len(keys), bool)
+        first[starts] = True
+        code = (np.int64(key[0].as_py()) << 32) + keys[shared].astype(np.int64)
+        return pa.table({"doc_id": doc[shared], "code": code, "first": first[shared]})
+
+    return (nodes.select("doc_id", "component", "low").mapInArrow(pack, "part int, keys binary, steps binary, lags binary")
+            .groupBy("part").applyInArrow(compare, "doc_id long, code long, first boolean"))
+
+
+def _rare_first(sets: DataFrame, held: DataFrame, threshold: int, bits: int, limit: int = BROADCAST_IDS) -> DataFrame:
+    """Rows of ``sets`` that can link to another group, with their prefix: hashes that several groups hold come last.
+
+    ``held`` lists the codes of such hashes as (doc_id, code).  ``whole`` is false
+    where ``low`` lists too few hashes to fill the prefix.
+    """
+
+    def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, whole = [], []
+            for n, low, common in zip(batch.column("n_shingles").to_pylist(), batch.column("low"), batch.column("common"), strict=True):
+                low = low.values.to_numpy()
+                size = n - -(-threshold * n // 100) + 1
+                often = np.isin(_codes(low.view(np.uint64), bits), common.values.to_numpy().view(np.uint64))
+                found.append(np.concatenate([low[~often], low[often]])[:size])
+                whole.append(bool((~often).sum() >= size or len(low) == n))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_shingles"), pa.array(whole, pa.bool_()), pa.array(found, pa.list_(pa.int64()))],
+                                             ["doc_id", "n_shingles", "whole", "prefix"])
+
+    held = stored(held.groupBy("doc_id").agg(F.collect_list("code").alias("common")).join(sets.select("doc_id", "n_shingles"), "doc_id")
+                  .where(f"size(common) >= {_least_shared(threshold)}").select("doc_id", "common"), "held-hashes")
+    return (_only(sets.select("doc_id", "n_shingles", "low"), held.select("doc_id"), limit).join(held, "doc_id")
+            .mapInArrow(prefix, "doc_id long, n_shingles long, whole boolean, prefix array<long>"))
 
 
 def _prefixes(docs: DataFrame, nodes: DataFrame, threshold: int, limit: int = BROADCAST_IDS) -> DataFrame:
-    """Prefix of each class that can link to another group, with hashes that several groups hold put last."""
+    """Prefix (doc_id, n_shingles, prefix) of each class that can link to another group."""
+    listed = nodes.agg(F.sum(F.size("low"))).first()[0] or 0
+    bits = min(30, (listed // RANGE_HASHES).bit_length())
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _document_shingles(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "low"])
-
-    common = stored(nodes.selectExpr("explode(low) AS key", "component").groupBy("key")
-                    .agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                    .where("lo < hi").select("key"), "common-hashes")
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(column, pa.list_(pa.int64())) for column in (
+                [s.view(np.int64) for s in sets], [_codes(s, bits).view(np.int64) for s in sets]))], ["doc_id", "low", "codes"])
+
+    shared = stored(_shared_hashes(nodes, bits), "shared-hashes")
+    known = stored(_rare_first(nodes, shared, threshold, bits, limit), "prefixes")
+    short = known.where("NOT whole").select("doc_id", "n_shingles")
+    texts = stored(_only(docs.select("doc_id", "text"), short.select("doc_id"), limit)
+                   .mapInArrow(whole_sets, "doc_id long, low array<long>, codes array<long>"), "whole-sets")
+    common = shared.where("first").select("code")
     common = F.broadcast(common) if common.count() <= limit else common
-    known = stored(_rare_first(nodes, common, threshold, limit), "prefixes")
-    short = known.where("NOT whole").select("doc_id", "n_shingles", "component")
-    texts = _only(docs.select("doc_id", "text"), short.select("doc_id"), limit)
-    rest = _rare_first(short.join(texts.mapInArrow(whole_sets, "doc_id long, low array<long>"), "doc_id"), common, threshold, limit)
-    return known.where("whole").unionByName(stored(rest, "late-prefixes")).drop("whole")
+    held = texts.selectExpr("doc_id", "explode(codes) AS code").join(common, "code")
+    rest = _rare_first(short.join(texts, "doc_id"), held, threshold, bits, limit)
+    return stored(known.where("whole").unionByName(rest).drop("whole"), "prefixes")
 
 
-def _open_pairs(docs: DataFrame, classes: DataFrame, groups: DataFrame, threshold: int, tile_rows: int) -> DataFrame:
-    """Candidate pairs of classes that share a prefix hash but not yet a group."""
+def _postings(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows (key, doc_id, n_shingles, component) of all prefix hashes that are held by several groups as they are now."""
     groups = F.broadcast(groups) if groups.count() <= BROADCAST_IDS else groups
-    nodes = (classes.join(groups, classes.doc_id == groups.node, "left")
-             .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component", "low"))
-    postings = _prefixes(docs, nodes, threshold).selectExpr("explode(prefix) AS key", "doc_id", "n_shingles", "component")
-    open_keys = (postings.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("key").alias("n"))
-                 .where("lo < hi").selectExpr("key", f"CAST(ceil(n / {tile_rows}) AS INT) AS m"))
+    rows = (prefixes.join(groups, prefixes.doc_id == groups.node, "left")
+            .selectExpr("explode(prefix) AS key", "doc_id", "n_shingles", "coalesce(component, doc_id) AS component"))
+    several = "min(component) OVER (PARTITION BY key) < max(component) OVER (PARTITION BY key)"
+    return stored(rows.withColumn("several", F.expr(several)).where("several").drop("several"), "open-postings")
+
+
+def _centre_pairs(postings: DataFrame) -> DataFrame:
+    """Each class with one class of another group per shared hash: the same for all, so pairs grow with the rows."""
+    return (postings.selectExpr("doc_id", "component", "min(struct(component, doc_id)) OVER (PARTITION BY key) AS centre")
+            .where("component <> centre.component").selectExpr("centre.doc_id AS a", "doc_id AS b").distinct())
+
+
+def _open_pairs(postings: DataFrame, classes: DataFrame, threshold: int, tile_rows: int) -> DataFrame:
+    """Candidate pairs of classes that share a prefix hash but not yet a group."""
+    open_keys = postings.groupBy("key").agg(F.count("key").alias("n")).selectExpr("key", f"CAST(ceil(n / {tile_rows}) AS INT) AS m")
     width = -math.log(threshold / 100) if threshold < 100 else 1e-9
     seat = "CAST(pmod(xxhash64(doc_id), m) AS INT)"
     rows = (postings.join(open_keys, "key")
@@ -266,19 +337,29 @@ def jaccard_components(docs: DataFrame, threshold: int = 80, tile_rows: int = TI
     first = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     members = stored(sets.select("doc_id", *same).join(first, same, "left")
                      .selectExpr("doc_id", "n_shingles", "coalesce(class_id, doc_id) AS class_id"), "shingle-classes")
-    classes = stored(sets.join(members.where("doc_id = class_id AND n_shingles > 0").select("doc_id").distinct(), "doc_id", "left_semi"),
-                     "class-sets")
+    classes = stored(_only(sets, members.where("doc_id = class_id AND n_shingles > 0").select("doc_id").distinct()), "class-sets")
     discard(sets)
 
     smallest = classes.selectExpr("doc_id", f"explode(slice(low, 1, {SMALLEST})) AS key")
     centres = smallest.groupBy("key").agg(F.min("doc_id").alias("centre"))
     near = smallest.join(centres, "key").groupBy("doc_id").agg(F.min("centre").alias("a")).where("a < doc_id")
-    near = stored(_plausible(near.selectExpr("a", "doc_id AS b"), classes, threshold), "near-pairs")
-    links = confirmed_links(docs, near, threshold)
-    groups = connected_components(links, "a", "b")
 
-    more = stored(_open_pairs(docs, classes, groups, threshold, tile_rows), "open-pairs")
-    links = links.unionByName(confirmed_links(docs, more, threshold))
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return confirmed_links(docs, stored(_plausible(pairs, classes, threshold), "near-pairs"), threshold)
+
+    links = confirmed(near.selectExpr("a", "doc_id AS b"))
     groups = connected_components(links, "a", "b")
+    nodes = classes.join(F.broadcast(groups) if groups.count() <= BROADCAST_IDS else groups, classes.doc_id == groups.node, "left")
+    prefixes = _prefixes(docs, nodes.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component", "low"), threshold)
+
+    while True:
+        postings = _postings(prefixes, groups)
+        more = confirmed(_centre_pairs(postings))
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        groups = connected_components(links, "a", "b")
+    more = stored(_open_pairs(postings, classes, threshold, tile_rows), "open-pairs")
+    groups = connected_components(links.unionByName(confirmed_links(docs, more, threshold)), "a", "b")
     return (members.join(groups, members.class_id == groups.node, "left")
             .selectExpr("doc_id", "n_shingles", "coalesce(component, class_id) AS component_id"))
