@@ -17,10 +17,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RULES = ("start", "largest")
+LONG_RUN = 100_000
 
 #: Lines of a text as sections: each line includes its line break.
 LINES = r"transform(regexp_extract_all(text, '[^\\n]*\\n|[^\\n]+', 0), line -> CAST(length(line) AS BIGINT))"
@@ -38,12 +40,28 @@ def _encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encode_text(text: str, encoding, long_run: int = LONG_RUN) -> list[int]:
+    """Token ids of a text, as the encoding's own; runs of white space of any length are safe.
+
+    The encoding's pattern engine fails on runs near a million characters.  All of
+    a run but its last character is one piece for it, and at the text's end the
+    whole run is, so long runs are encoded directly and the rest as usual.
+    """
+    ids, done = [], 0
+    for run in regex.finditer(rf"\p{{White_Space}}{{{long_run},}}", text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
 def token_spans(text: str, encoding, sizes: np.ndarray) -> np.ndarray:
     """Character positions where the tokens begin, and the text's length at the end.
 
     A character split over several tokens belongs to the one with its first byte.
     """
-    ends = np.cumsum(sizes[encoding.encode_ordinary(text)])
+    ends = np.cumsum(sizes[encode_text(text, encoding)])
     if len(ends) and ends[-1] != len(text):
         data = np.frombuffer(text.encode(), np.uint8)
         ends = np.cumsum((data & 0xC0) != 0x80)[ends - 1]
