@@ -4,12 +4,16 @@ Words are merged in batches: the symbols of many words lie in one flat array,
 and each round finds the rank of every neighbouring pair by binary search in
 the sorted pair keys, takes the lowest rank of each word and merges its
 occurrences from left to right.  Rounds end when no word has a pair left.
+
+Very long words, such as encoded images, would keep a round going for each of
+their many merges; their pairs wait in a heap instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,7 @@ from pyspark.sql import types as T
 from ledgerlens.llm.word_tokens import TextEncoder, WordPieces
 
 _NONE = np.iinfo(np.int64).max
+LONG_PIECE = 1000
 
 
 class MergeRounds:
@@ -41,8 +46,39 @@ class MergeRounds:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (word[:-1] == word[1:]), self.ranks[at], _NONE)
 
+    def _merge_long(self, piece: str) -> bytes:
+        """Ids of one long piece, lowest-ranked pairs first and from left to right."""
+        symbols = [self.vocab[c] for c in (*piece[:-1], piece[-1] + self.suffix)]
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        table = self.table
+        waiting = [(table[pair], at, pair) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in table]
+        heapify(waiting)
+        while waiting:
+            rank, at, pair = heappop(waiting)
+            right = after[at]
+            if right == len(symbols) or (symbols[at], symbols[right]) != pair:
+                continue
+            symbols[at], symbols[right] = int(self.merged[rank]), -1
+            after[at] = following = after[right]
+            if following < len(symbols):
+                before[following] = at
+            for x, y in ((before[at], at), (at, following)):
+                if x >= 0 and y < len(symbols) and (symbols[x], symbols[y]) in table:
+                    heappush(waiting, (table[symbols[x], symbols[y]], x, (symbols[x], symbols[y])))
+        return np.array([s for s in symbols if s >= 0], np.int32).tobytes()
+
+    @cached_property
+    def table(self) -> dict[tuple[int, int], int]:
+        """Rank of each pair."""
+        return {(key // self.size, key % self.size): rank for key, rank in zip(self.keys.tolist(), self.ranks.tolist(), strict=True)}
+
     def __call__(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece as 32-bit integers; pieces are written in byte stand-in characters."""
+        long = {k: self._merge_long(p) for k, p in enumerate(pieces) if len(p) > LONG_PIECE}
+        rest = iter(self._merge_rounds([p for p in pieces if len(p) <= LONG_PIECE]))
+        return [long[k] if k in long else next(rest) for k in range(len(pieces))]
+
+    def _merge_rounds(self, pieces: list[str]) -> list[bytes]:
         if not pieces:
             return []
         symbols = np.array([self.vocab[c] for p in pieces for c in (*p[:-1], p[-1] + self.suffix)], np.int64)
