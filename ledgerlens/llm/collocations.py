@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text_bytes import mix, word_hashes
+from ledgerlens.llm.text_bytes import as_list, mix, split_words, word_hashes
 from ledgerlens.session import stored
 
 CHUNK_BYTES = 8_000_000
@@ -38,15 +38,6 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + PIECE_ENDS, b"abcdefg
 _AUTOMATON = "words binary, first binary, second binary, target binary, arcs binary, label binary, weight binary"
 
 
-def _words(text: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words of a byte array that starts and ends with a line feed, and where they start."""
-    inside = (text != 32) & (text != 10)
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(text[inside])]), starts
-
-
 def _numbered(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct words in order, and each word's place among them counted from 1."""
     coded = words.dictionary_encode()
@@ -57,7 +48,7 @@ def _numbered(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _joined(words: pa.Array) -> bytes:
-    return b"\n" + b"\n".join(words.to_pylist()) + b"\n"
+    return b"\n" + b"\n".join(as_list(words)) + b"\n"
 
 
 @dataclass
@@ -122,7 +113,7 @@ def _expanded(row: dict[str, bytes]) -> Phrases:
     size = arcs[target]
     start = (np.cumsum(arcs) - arcs)[target]
     arc = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
-    return Phrases(_words(np.frombuffer(row["words"], np.uint8))[0], np.repeat(first, size), np.repeat(second, size), label[arc],
+    return Phrases(split_words(np.frombuffer(row["words"], np.uint8))[0], np.repeat(first, size), np.repeat(second, size), label[arc],
                    np.frombuffer(row["weight"], np.int64)[arc])
 
 
@@ -140,7 +131,7 @@ def _united(rows: list[dict[str, bytes]]) -> Phrases:
 def _text_phrases(text: bytes) -> Phrases:
     """Each word with its count, and each run of two or three words within a piece with the count of its start."""
     data = np.frombuffer(text, np.uint8)
-    found, starts = _words(data)
+    found, starts = split_words(data)
     words, number = _numbered(found)
     piece = np.cumsum(data == 10)[starts]
     after = [np.where(np.append(piece[k:], np.zeros(k, piece.dtype))[:len(piece)] == piece, np.append(number[k:], np.zeros(k, np.int64))[:len(piece)], 0)
@@ -230,7 +221,7 @@ def _cuts(frequent: DataFrame, ranges: int) -> DataFrame:
         for row in (r for batch in batches for r in batch.to_pylist()):
             p = _expanded(row)
             p = p.chosen(p.second > 0)
-            words = np.array([b"", *p.words.to_pylist()], object)
+            words = np.array([b"", *as_list(p.words)], object)
             texts = [b" ".join(filter(None, w)).decode() for w in zip(words[p.first], words[p.second], words[p.third], strict=True)]
             two, three, none = p.third == 0, p.third > 0, np.zeros(len(p.first), np.int64)
             for k, side, rows, piece in ((1, 0, two | three, (p.first, none, none)), (1, 1, two | three, (p.second, p.third, none)),
@@ -255,7 +246,7 @@ def _looked_up(wanted: DataFrame, frequent: DataFrame) -> DataFrame:
             return asked.select(["lang", "piece", "salt"]).slice(0, 0).append_column("f", pa.array([], pa.int64()))
         known = _expanded(automata.to_pylist()[0])
         known = known.chosen(known.third == 0)
-        number = {word: k for k, word in enumerate(known.words.to_pylist(), 1)}
+        number = {word: k for k, word in enumerate(as_list(known.words), 1)}
         base = len(number) + 1
         steps = [(text.encode().split(b" ") + [None])[:2] for text in asked.column("piece").to_pylist()]
         path = np.array([number.get(x, 0) * base + number.get(y, 0) for x, y in steps], np.int64)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text_bytes import byte_slices
+from ledgerlens.llm.text_bytes import PLAIN, as_list, byte_slices, split_words
 from ledgerlens.session import stored
 
 ORDER = 5
@@ -32,6 +32,7 @@ FREQUENT_WORDS = 250_000
 SMOOTHING = 0.1
 #: Counted like a word after the last one of each document; no word has a space in it.
 END = b" "
+BLOCK = 500_000
 _FLUSH_WORDS, _FLUSH_GRAMS = 500_000, 2_000_000
 _PER_CONTEXT = "OVER (PARTITION BY shiftright(gram, 8))"
 
@@ -114,22 +115,47 @@ def _least(counts: DataFrame, most: int) -> int:
 
 
 class FrequentGrams:
-    """Log10 probabilities of the most frequent grams."""
+    """Log10 probabilities of the most frequent grams, in two hash tables.
+
+    A gram whose place is taken in the first table goes to the second, and one
+    without a place there is treated like the grams that aren't frequent.
+    """
 
     def __init__(self, grams: DataFrame, most: int):
         found = (grams.selectExpr("gram", "n", f"n / (sum(n) {_PER_CONTEXT} + count(n) {_PER_CONTEXT} % 256) AS share")
                  .where(f"n >= {_least(grams, most)}").selectExpr("gram", "log10(share) AS log").orderBy("gram").toArrow())
-        # one more than any gram stands last, so that every search ends on an entry
-        self.grams = np.append(found.column("gram").to_numpy(), 256 ** (ORDER + 1))
-        self.logs = np.append(found.column("log").to_numpy(), 0.0)
+        self.grams, self.logs = found.column("gram").to_numpy(), found.column("log").to_numpy()
+        self.tables: list[tuple[int, np.ndarray]] = []
+
+    @staticmethod
+    def _places(grams: np.ndarray, bits: int) -> np.ndarray:
+        return ((grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+
+    def build_tables(self) -> None:
+        """Fill the tables; tasks do this themselves, so that only the grams travel."""
+        rows = np.arange(len(self.grams))
+        for bits in (len(rows).bit_length() + 2, len(rows).bit_length()):
+            table, at = np.zeros(1 << bits, np.int32), self._places(self.grams[rows], bits)
+            table[at] = rows
+            self.tables.append((bits, table))
+            rows = rows[table[at] != rows]
+
+    def _look_up(self, grams: np.ndarray, result: np.ndarray) -> np.ndarray:
+        """Fill in the log10 probability of each gram that has a place; return where the others are."""
+        other = np.arange(len(grams))
+        for bits, table in self.tables if len(self.grams) else []:
+            row = table[self._places(grams[other], bits)]
+            known = self.grams[row] == grams[other]
+            result[other[known]] = self.logs[row[known]]
+            other = other[~known]
+        return other
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.MapArray]:
         """Log10 probability of the frequent grams of each text, and how often each other gram stands in it."""
         grams = _grams(data, offsets)
-        at = np.searchsorted(self.grams, grams)
-        known = self.grams[at] == grams
-        upto = np.concatenate([[0.0], np.cumsum(np.where(known, self.logs[at], 0.0))])
-        other = np.flatnonzero(~known)
+        logs = np.zeros(len(grams))
+        other = np.concatenate([np.zeros(0, np.int64), *(at + self._look_up(grams[at:at + BLOCK], logs[at:at + BLOCK]) for at in range(0, len(grams), BLOCK))])
+        upto = np.concatenate([[0.0], np.cumsum(logs)])
         text, other = np.searchsorted(offsets, other, "right") - 1, grams[other]
         order = np.lexsort((other, text))
         text, other = text[order], other[order]
@@ -157,27 +183,30 @@ def score_texts(docs: DataFrame, train: DataFrame, frequent_grams: int = FREQUEN
     grams = counts.where("gram IS NOT NULL").select("gram", "n")
     model = FrequentGrams(grams, frequent_grams)
     least = _least(words, frequent_words)
-    frequent = words.where(f"n >= {least}").toArrow()
+    frequent = words.where(f"n >= {least} OR word = CAST(' ' AS BINARY)").toArrow()
     logs = dict(zip(frequent.column("word").to_pylist(), np.log10(frequent.column("n").to_numpy() + SMOOTHING).tolist(), strict=True))
+    end_log, end_known = logs.get(END, float(np.log10(SMOOTHING))), int(END in logs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model.build_tables()
         for batch in batches:
             ids = batch.column("doc_id")
             for first, data, offsets in byte_slices(batch.column("text")):
-                text = data.tobytes()
-                size, known, base, rare = [], [], [], []
-                for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                    tokens = text[a:b].lower().split()
-                    tokens.append(END)
-                    found = [x for x in map(logs.get, tokens) if x is not None]
-                    size.append(len(tokens))
-                    known.append(len(found))
-                    base.append(sum(found))
-                    rare.append([w for w in tokens if w not in logs] if len(found) < len(tokens) else [])
+                text, n = data.tobytes(), len(offsets) - 1
+                parts = (text[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True))
+                found, starts = split_words(np.frombuffer(b"\n" + b"\n".join(p.translate(PLAIN) for p in parts) + b"\n", np.uint8))
+                # each distinct word is looked up once
+                coded = found.dictionary_encode()
+                log = np.array([logs.get(w, np.nan) for w in as_list(coded.dictionary)], float)[coded.indices.to_numpy()]
+                row = np.searchsorted(offsets + np.arange(n + 1), starts, "left") - 1
+                rare = np.isnan(log)
+                size, unknown = np.bincount(row, minlength=n), np.bincount(row[rare], minlength=n)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(unknown)]), pa.int32()),
+                                                 found.take(pa.array(np.flatnonzero(rare))).cast(pa.binary()))
                 score, other = model.scores(data, offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, len(size)), pa.array(size, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-                     pa.array(score), pa.array(rare, pa.list_(pa.binary())), other],
+                    [ids.slice(first, n), pa.array(size + 1), pa.array(size - unknown + end_known),
+                     pa.array(np.bincount(row, np.where(rare, 0.0, log), n) + end_log), pa.array(score), lists, other],
                     ["doc_id", "n_tokens", "known", "base", "score", "rare", "grams"])
 
     scored = stored(docs.select("doc_id", "text").mapInArrow(

@@ -50,6 +50,27 @@ def byte_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
         first = last
 
 
+# A-Z in lower case, and every white-space character as a space.
+PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
+
+
+def split_words(text: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of a byte array, and where they start.
+
+    Only spaces and line feeds separate words here, and the array starts and ends with a line feed.
+    """
+    inside = (text != 32) & (text != 10)
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(text[inside])]), starts
+
+
+def as_list(words: pa.Array) -> list[bytes]:
+    """The values of a byte array column; much faster than ``to_pylist`` for short ones."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (an invertible finalizer)."""
     x = (x ^ (x >> _U64(30))) * _U64(0xBF58476D1CE4E5B9)

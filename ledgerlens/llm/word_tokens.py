@@ -13,11 +13,12 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import regex
 
+from ledgerlens.llm.text_bytes import PLAIN, as_list, split_words
+
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
@@ -44,6 +45,8 @@ class WordPieces:
         self._table = {b: c for b, c in enumerate(byte_characters())}
 
     def __call__(self, word: bytes) -> list[str]:
+        if word.isalpha():
+            return [word.decode().lower()]
         text = word.decode("utf-8", "replace")
         if text.isascii() and text.isprintable():
             return self._find(text.lower())
@@ -51,6 +54,11 @@ class WordPieces:
         return [p.encode().decode("latin-1").translate(self._table) for p in self._find(text)]
 
 
+def _marked(special: bytes) -> bytes:
+    """A special token as a word that no text holds: such strings are always cut out before."""
+    return b" \0" + special + b"\0 "
+
+
 class _Numbered(dict):
     """Numbers its keys in order of first use and lists those not yet handled in ``new``."""
 
@@ -84,7 +92,7 @@ class TextEncoder:
         self.begin = np.zeros(1 << 14, np.int64)
         self.count = np.zeros(1 << 14, np.int64)
         for name in self.pieces.special:
-            self.known[b" " + name]
+            self.known[_marked(name).strip()]
         self._add([np.int32(i).tobytes() for i in self.pieces.special.values()])
 
     def _add(self, ids: list[bytes]) -> None:
@@ -101,11 +109,12 @@ class TextEncoder:
         self.count[first:len(self.known)] = lengths
         self.used += total
 
-    def _words(self, text: bytes) -> list[bytes]:
+    def _plain(self, text: bytes) -> bytes:
+        """A text in lower case whose words are separated by spaces, with special tokens as marked words of their own."""
         if b"<|" not in text:
-            return text.lower().split()
+            return text.translate(PLAIN)
         parts = self._special.split(text)
-        return [w for k, part in enumerate(parts) for w in ([b" " + part] if k % 2 else part.lower().split())]
+        return b"".join(_marked(part) if k % 2 else part.translate(PLAIN) for k, part in enumerate(parts))
 
     def _learn(self) -> None:
         number = self.known_pieces.__getitem__
@@ -119,14 +128,17 @@ class TextEncoder:
         """All ids in one array, and the number of ids of each text (null and empty texts have none)."""
         if len(self.known) > self.keep:
             self._forget()
-        words = [self._words(t) if t else [] for t in texts]
-        flat = list(chain.from_iterable(words))
-        index = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        plain = [self._plain(t) if t else b"" for t in texts]
+        words, starts = split_words(np.frombuffer(b"\n" + b"\n".join(plain) + b"\n", np.uint8))
+        # Each distinct word is looked up once.
+        coded = words.dictionary_encode()
+        index = np.fromiter(map(self.known.__getitem__, as_list(coded.dictionary)), np.int64, len(coded.dictionary))
         if self.known.new:
             self._learn()
+        index = index[coded.indices.to_numpy()]
         lengths = self.count[index]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
         ids = self.ids[np.repeat(self.begin[index] - ends + lengths, lengths) + np.arange(total)]
-        upto = np.concatenate([[0], ends])[np.cumsum([0, *map(len, words)])]
-        return ids, np.diff(upto)
+        documents = np.cumsum([0, *(len(p) + 1 for p in plain)])
+        return ids, np.diff(np.concatenate([[0], ends])[np.searchsorted(starts, documents)])

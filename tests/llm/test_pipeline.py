@@ -21,3 +21,14 @@ def test_each_row_is_decided_by_itself(spark, out_dir):
         docs = stored(stage(spark, docs, out_dir), name)
     order = lambda pairs: sorted(pairs, key=str)
     assert order((r.doc_id, r.text) for r in docs.collect()) == order([*rows[:21], rows[23], rows[25], rows[27], rows[30]])
+
+
+def test_empty_tables_and_clashing_columns(spark, out_dir):
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{out_dir}/benchmark.parquet")
+    columns = "doc_id long, text string, lang string, source string, score string, ambiguous int, row_key string"
+    for rows in ([], [(1, "A small clean text, with a few more words than ten in it.", "en", "s", "high", 7, "k")]):
+        docs = spark.createDataFrame(rows, columns)
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stored(stage(spark, docs, out_dir), name)
+        assert [tuple(r)[:7] for r in docs.collect()] == rows
+        assert corpus_pipeline.encode_documents(spark, docs, out_dir).count() == len(rows)

@@ -1,12 +1,16 @@
 """Token operators against the tokenizer libraries, and exact round trips."""
 
 import os
+import random
+import time
 import zlib
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ledgerlens.llm import bpe
 from ledgerlens.llm import token_attribution as attribution
 from ledgerlens.llm.bpe import decode_ids, encode_texts
 from ledgerlens.llm.rans import FrequencyTable, decode_blocks, encode_blocks
@@ -59,6 +63,49 @@ def test_lines_add_up_to_whole_documents(docs, no_docs, rule):
     assert attribution.section_token_counts(no_docs, path).count() == 0
 
 
+def test_long_white_space_is_encoded_like_short_runs():
+    encoding, sizes = attribution._encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    rng = random.Random(8)
+    for _ in range(400):
+        text = "".join(rng.choice(["a", "Bc", "'s", "7", "!?", "é", *" \n\t\u3000\x85" * 2]) * rng.randrange(1, 6) for _ in range(rng.randrange(12)))
+        assert attribution.encode_text(text, encoding, long_run=rng.randrange(2, 5)) == encoding.encode_ordinary(text)
+    for space in " \n":
+        spans = attribution.token_spans("a" + space * 2_000_000 + "b", encoding, sizes)
+        assert spans[0] == 0 and spans[-1] == 2_000_002
+
+
+def test_counts_per_line_equal_tokens_located_one_by_one(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoding, _ = attribution._encoding(path)
+    rng = random.Random(9)
+    texts = ["".join(rng.choice(["word ", "two", "\n", "\n\n ", " \n", "é😀", "12", "."]) for _ in range(rng.randrange(40))) for _ in range(60)]
+    expected = {}
+    for k, text in enumerate(texts):
+        lines, at = text.splitlines(keepends=True), 0
+        starts = list(accumulate(map(len, lines), initial=0))
+        expected |= {(k, n): 0 for n in range(len(lines))}
+        data = text.encode()
+        for token in encoding.encode_ordinary(text):
+            # the character that holds the token's first byte
+            first = sum(b & 0xC0 != 0x80 for b in data[:at + 1]) - 1
+            expected[k, max(n for n, start in enumerate(starts[:-1]) if start <= first)] += 1
+            at += len(encoding.decode_single_token_bytes(token))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.section): r.n_tokens for r in attribution.section_token_counts(docs, path).collect()} == expected
+
+
+def test_very_long_words(word_bpe):
+    library = Tokenizer.from_file(word_bpe)
+    encode = bpe._encoder(word_bpe)
+    rng = random.Random(10)
+    for size, letters in ((1001, "ab"), (5000, "thein"), (20_000, "abcdefghijklmnopqrstuvwxyz"), (3000, "a")):
+        word = "".join(rng.choices(letters, k=size))
+        assert encode([f"x {word} y".encode()])[0].tolist() == library.encode(f"x {word} y", add_special_tokens=False).ids
+    start = time.monotonic()
+    encode(["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000)).encode()])
+    assert time.monotonic() - start < 60
+
+
 def test_boundary_rules():
     tokens, sections = np.array([0, 2, 6, 8]), np.array([0, 3, 8])
     assert attribution.allocate(tokens, sections, "start").tolist() == [2, 1]
