@@ -21,8 +21,7 @@ from ledgerlens.llm.quality_rules import judge_quality
 from ledgerlens.llm.queries import WORD_BPE, tokenizer_file
 from ledgerlens.session import stored
 
-
-KEY = "row_key"
+KEY = "_row_key"
 
 
 def _by_key(docs: DataFrame) -> DataFrame:
@@ -38,7 +37,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without an identifiable language (no text, or no letters), and give the others their keys."""
     model = train_languages(docs)
-    return identify_language(docs, model).where(f"lang_pred <> '{UNKNOWN}'").select(*docs.columns, F.monotonically_increasing_id().alias(KEY))
+    # Columns of the documents named like the prediction's own step aside.
+    names = {c: f"_own_{c}" for c in ("lang_pred", "score", "ambiguous") if c in docs.columns}
+    known = identify_language(docs.withColumnsRenamed(names), model).where(f"lang_pred <> '{UNKNOWN}'")
+    return known.select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns], F.monotonically_increasing_id().alias(KEY))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
