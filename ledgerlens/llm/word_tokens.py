@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Callable
+from string import punctuation
 
 import numpy as np
 import regex
@@ -20,6 +21,7 @@ import regex
 from ledgerlens.llm.text_bytes import PLAIN, as_list, split_words
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PUNCTUATION = punctuation.encode()
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 
@@ -45,8 +47,10 @@ class WordPieces:
         self._table = {b: c for b, c in enumerate(byte_characters())}
 
     def __call__(self, word: bytes) -> list[str]:
-        if word.isalpha():
-            return [word.decode().lower()]
+        letters = len(word.rstrip(_PUNCTUATION))
+        if word[:letters].isalpha():
+            text = word.decode().lower()
+            return [text[:letters], text[letters:]] if letters < len(word) else [text]
         text = word.decode("utf-8", "replace")
         if text.isascii() and text.isprintable():
             return self._find(text.lower())
