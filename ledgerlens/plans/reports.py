@@ -9,7 +9,6 @@ join and one report, exactly as the full cleaning + analysis run would.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, customers, lines, revenue_changes, sales
 from ledgerlens.sources import tables

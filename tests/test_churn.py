@@ -1,4 +1,4 @@
-"""Held-out customers of the churn model, and how well it ranks them."""
+"""Customer models: who is held out, how well churn is ranked, and what lifetime value lists."""
 
 from __future__ import annotations
 
@@ -52,3 +52,12 @@ def test_nothing_to_learn_from(spark):
     assert tuple(models.category_holdout_accuracy(spark.createDataFrame([], products)).first()) == (0, None)
     one = spark.createDataFrame([(5, "Mug", "Home", 1.0), (6, "Pot", "home ", 1.0)], products)
     assert tuple(models.category_holdout_accuracy(one).first()) == (1, 1.0)
+
+
+def test_lifetime_value_lists_every_dated_buyer(spark, tiny):
+    got = {r.customer_id: r for r in analytics.customer_lifetime_value(spark, tiny).collect()}
+    spent = {}
+    for r in reports.line_financials(spark, tiny).where("customer_id IS NOT NULL AND transaction_date IS NOT NULL").collect():
+        spent[r.customer_id] = spent.get(r.customer_id, 0) + (r.selling_amount or 0)
+    assert set(got) == set(spent)
+    assert all(r.predicted_revenue_6m >= 0 and (r.historical_revenue or 0) == pytest.approx(spent[k], abs=0.01) for k, r in got.items())
