@@ -10,10 +10,11 @@ job run continuously.
 
 * daily revenue and line count per sale day: Spark's streaming aggregation
   in update mode, upserted into a day table;
-* distinct buying customers per day: Spark's streaming de-duplication of
-  (day, customer) pairs, counted into a day table;
+* distinct buying customers per day: each micro-batch adds the (day, customer)
+  pairs not seen before and counts them into a day table;
 * late-line alerts: a stateless filter into an exactly-once file sink;
-* re-delivered lines: streaming aggregation on the line's fields, upserted;
+* re-delivered lines: each micro-batch adds its lines with their copies, which
+  are put together when read;
 * per-customer running totals: micro-batch upserts of line, order and revenue
   totals, with the customer's seen orders kept for exact order counts;
 * monthly trends with re-imputed prices: per (month, product) partial sums
@@ -31,10 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.arith import MONEY_TYPE, money, pct
-from ledgerlens.functions.dates import parse_date_text
-from ledgerlens.functions.missing import null_missing
 from ledgerlens.operators import order_stats, quality, sales
-from ledgerlens.session import cut_lineage
+from ledgerlens.operators.cleaning import parse_date_column
+from ledgerlens.session import cut_lineage, discard, stored
 from ledgerlens.operators.lines import join_products
 from ledgerlens.sources import feed as feed_source
 from ledgerlens.sources import schemas
@@ -71,7 +71,7 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable | None =
 
 
 def _sale_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", parse_date_text(null_missing(F.col("transaction_date"))))
+    return parse_date_column(df.withColumn("day", F.col("transaction_date")), "day")
 
 
 # Daily revenue ---------------------------------------------------------------
@@ -105,23 +105,23 @@ def daily_revenue_result(spark: SparkSession, out_root: str) -> DataFrame:
 # Distinct customers per day -----------------------------------------------------
 
 ACTIVE_DAILY_SCHEMA = "day date, active_customers bigint"
+CUSTOMER_DAYS_SCHEMA = "day date, customer_id bigint"
 
 
 def active_customers_daily(stream: DataFrame, out_root: str, checkpoint: str) -> None:
     """Keep the number of distinct buying customers per sale day in ``out_root``; 0 if no line of the day has one."""
-    pairs = (_sale_day(stream).where(F.col("day").isNotNull())
-             .select("day", "customer_id").dropDuplicates(["day", "customer_id"]))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if state.is_committed(spark, out_root, "active_customers_daily", batch_id):
             return
-        delta = batch.groupBy("day").agg(F.count("customer_id").alias("active_customers"))
+        pairs = _sale_day(batch).where(F.col("day").isNotNull()).select("day", "customer_id")
+        fresh = state.add_new(pairs, out_root, "customer_days", batch_id, CUSTOMER_DAYS_SCHEMA)
+        delta = fresh.groupBy("day").agg(F.count("customer_id").alias("active_customers"))
         old = state.read_before(spark, out_root, "active_customers_daily", batch_id, ACTIVE_DAILY_SCHEMA)
         state.commit(state.merge_add(old, delta, ["day"], ["active_customers"]),
                      out_root, "active_customers_daily", batch_id)
 
-    run_available(pairs, checkpoint, handle)
+    run_available(stream, checkpoint, handle)
 
 
 def active_customers_daily_result(spark: SparkSession, out_root: str) -> DataFrame:
@@ -132,7 +132,7 @@ def active_customers_daily_result(spark: SparkSession, out_root: str) -> DataFra
 
 def late_line_alerts(stream: DataFrame, sink_path: str, checkpoint: str, max_delay_days: int = 7) -> None:
     """Write every line loaded more than ``max_delay_days`` after its sale day, once."""
-    dated = stream.withColumn("transaction_date", parse_date_text(null_missing(F.col("transaction_date"))))
+    dated = parse_date_column(stream, "transaction_date")
     run_available(quality.late_arriving_lines(dated, max_delay_days), checkpoint, sink_path=sink_path)
 
 
@@ -156,20 +156,19 @@ def dedup_lines(stream: DataFrame, out_root: str, checkpoint: str) -> None:
     ``first_arrivals`` (one folder per batch, rewritten whole if the batch is
     replayed), so every line is emitted exactly once, when it first arrives.
     """
-    groups = stream.groupBy(*LINE_FIELDS).agg(F.min("loaded_at").alias("loaded_at"),
-                                              F.count(F.lit(1)).alias("copies"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if state.is_committed(spark, out_root, "lines", batch_id):
             return
-        old = state.read_before(spark, out_root, "lines", batch_id, DEDUP_SCHEMA)
-        fresh = batch.join(old.select(*LINE_FIELDS), state.null_safe_match(batch, old, LINE_FIELDS), "left_anti")
+        groups = stored(batch.groupBy(*LINE_FIELDS).agg(F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("copies")), "arrived-lines")
+        old = state.read_added(spark, out_root, "lines", DEDUP_SCHEMA, before=batch_id).select(*LINE_FIELDS)
+        fresh = groups.join(old, state.null_safe_match(groups, old, LINE_FIELDS), "left_anti")
         (fresh.select(*LINE_FIELDS, "loaded_at").write.mode("overwrite")
          .parquet(f"{out_root}/first_arrivals/batch_id={batch_id}"))
-        state.commit(state.upsert(old, batch, LINE_FIELDS), out_root, "lines", batch_id)
+        state.commit(groups, out_root, "lines", batch_id)
+        discard(groups)
 
-    run_available(groups, checkpoint, handle, output_mode="update")
+    run_available(stream, checkpoint, handle)
 
 
 def first_arrivals_result(spark: SparkSession, out_root: str) -> DataFrame:
@@ -181,7 +180,8 @@ def first_arrivals_result(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def dedup_lines_result(spark: SparkSession, out_root: str) -> DataFrame:
-    return state.read_current(spark, out_root, "lines", DEDUP_SCHEMA)
+    lines = state.read_added(spark, out_root, "lines", DEDUP_SCHEMA)
+    return lines.groupBy(*LINE_FIELDS).agg(F.min("loaded_at").alias("loaded_at"), F.sum("copies").alias("copies"))
 
 
 # Per-customer running totals ---------------------------------------------------
@@ -196,16 +196,9 @@ def customer_totals_upsert(stream: DataFrame, out_root: str, checkpoint: str) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.where(F.col("customer_id").isNotNull())
-        if not state.is_committed(spark, out_root, "customer_orders", batch_id):
-            seen_old = state.read_before(spark, out_root, "customer_orders", batch_id, SEEN_SCHEMA)
-            pairs = lines.select("customer_id", "transaction_id").distinct()
-            state.commit(seen_old.unionByName(pairs).distinct(), out_root, "customer_orders", batch_id)
         if state.is_committed(spark, out_root, "customer_totals", batch_id):
             return
-        seen_old = state.read_before(spark, out_root, "customer_orders", batch_id, SEEN_SCHEMA)
-        new_orders = (lines.select("customer_id", "transaction_id").distinct()
-                      .join(seen_old, state.null_safe_match(lines.select("customer_id", "transaction_id").distinct(),
-                                                            seen_old, ["customer_id", "transaction_id"]), "left_anti")
+        new_orders = (state.add_new(lines.select("customer_id", "transaction_id"), out_root, "customer_orders", batch_id, SEEN_SCHEMA)
                       .groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_count")))
         delta = (lines.groupBy("customer_id")
                  .agg(F.count(F.lit(1)).alias("line_count"),
@@ -240,8 +233,8 @@ def monthly_trends_stream(stream: DataFrame, out_root: str, checkpoint: str) ->
 
     Per (month, product): revenue and units of priced lines, units of all
     lines and units of lines without a price.  Per (product, price): how many
-    lines carry that price.  Both merge additively, so late lines simply add
-    to old months, and a product's median is recomputed at read time.
+    lines carry that price; each batch adds its own counts.  Both add up, so late
+    lines simply add to old months, and a product's median is recomputed at read time.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -249,9 +242,7 @@ def monthly_trends_stream(stream: DataFrame, out_root: str, checkpoint: str) ->
         if not state.is_committed(spark, out_root, "price_counts", batch_id):
             counts = (rows.where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
                       .groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("n")))
-            old = state.read_before(spark, out_root, "price_counts", batch_id, PRICE_COUNTS_SCHEMA)
-            state.commit(state.merge_add(old, counts, ["product_id", "price"], ["n"]),
-                         out_root, "price_counts", batch_id)
+            state.commit(counts, out_root, "price_counts", batch_id)
         if state.is_committed(spark, out_root, "month_parts", batch_id):
             return
         q = F.col("quantity")
@@ -274,7 +265,8 @@ def monthly_trends_stream(stream: DataFrame, out_root: str, checkpoint: str) ->
 
 def monthly_trends_result(spark: SparkSession, out_root: str, clean_products: DataFrame) -> DataFrame:
     """Monthly trends from the streamed partial sums, today's medians and the catalogue."""
-    counts = state.read_current(spark, out_root, "price_counts", PRICE_COUNTS_SCHEMA)
+    counts = (state.read_added(spark, out_root, "price_counts", PRICE_COUNTS_SCHEMA)
+              .groupBy("product_id", "price").agg(F.sum("n").alias("n")))
     parts = state.read_current(spark, out_root, "month_parts", MONTH_PARTS_SCHEMA)
     medians = order_stats.median_from_counts(counts, ["product_id"], "price", "n", out="median")
     with_median = parts.join(medians, "product_id", "left")

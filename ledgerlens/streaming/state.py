@@ -51,6 +51,24 @@ def read_current(spark: SparkSession, root: str, name: str, schema: str) -> Data
     return spark.read.parquet(layers.version_path(root, name, versions[-1]))
 
 
+def read_added(spark: SparkSession, root: str, name: str, schema: str, before: int | None = None) -> DataFrame:
+    """All rows of a table whose versions hold only what their batch added, up to the batch ``before`` if given."""
+    versions = [v for v in committed_versions(spark, root, name) if before is None or v < batch_version(before)]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[layers.version_path(root, name, v) for v in versions])
+
+
+def add_new(rows: DataFrame, root: str, name: str, batch_id: int, schema: str) -> DataFrame:
+    """Add the distinct ``rows`` that no earlier batch added (nulls equal), once per batch; return them."""
+    spark = rows.sparkSession
+    if not is_committed(spark, root, name, batch_id):
+        rows = rows.distinct()
+        earlier = read_added(spark, root, name, schema, before=batch_id)
+        commit(rows.join(earlier, null_safe_match(rows, earlier, rows.columns), "left_anti"), root, name, batch_id)
+    return spark.read.schema(schema).parquet(layers.version_path(root, name, batch_version(batch_id)))
+
+
 def commit(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     layers.write_version(df, root, name, "parquet", version=batch_version(batch_id))
 

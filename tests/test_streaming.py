@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import parse_date_text
@@ -77,3 +79,21 @@ def test_dedup_emits_each_line_once(spark, tiny, out_dir):
     groups = raw.groupBy(*jobs.LINE_FIELDS).agg(F.min("loaded_at").alias("loaded_at"))
     assert emitted.count() == groups.count()
     assert _sorted(emitted) == _sorted(groups.select(*emitted.columns))
+
+
+def test_streams_keep_no_lines_in_memory_between_batches(spark, tiny, out_dir):
+    raw = tables.read_transactions(spark, tiny)
+    landing = f"{out_dir}/landing"
+    _land(raw, landing, 0.0, 1.0, 3)
+    for job in (jobs.active_customers_daily, jobs.dedup_lines):
+        out = f"{out_dir}/{job.__name__}"
+        job(jobs.read_transaction_stream(spark, landing), out, f"{out}/_ckpt")
+        assert not os.path.exists(f"{out}/_ckpt/state")
+
+
+def test_pairs_are_added_once(spark, out_dir):
+    schema = "a bigint, b bigint"
+    for batch_id, rows in enumerate([[(1, 1), (1, 1), (1, None)], [(1, None), (2, 1)], [(2, 1)]]):
+        for _ in range(2):  # a replayed batch adds nothing
+            state.add_new(spark.createDataFrame(rows, schema), out_dir, "pairs", batch_id, schema)
+    assert _sorted(state.read_added(spark, out_dir, "pairs", schema)) == [(1, 1), (1, None), (2, 1)]
