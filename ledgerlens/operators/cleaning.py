@@ -77,10 +77,16 @@ def impute_group_median(df: DataFrame, value: str = "price", by: str = "product_
 
 
 def parse_date_column(df: DataFrame, col: str) -> DataFrame:
-    """Replace date text in ``col`` by its calendar day; the text is normalized once per row."""
+    """Replace date text in ``col`` by its calendar day.
+
+    Filters on the day, or on what is derived from it, do not cross a
+    generator, so each text is read once and not again for every mention.
+    """
     c = sql.ident(col)
     text = df.selectExpr("*", f"{sql.normal_date_text(sql.missing(c))} AS _date_text")
-    return text.selectExpr(*[f"{sql.normal_date('_date_text')} AS {c}" if x == col else sql.ident(x) for x in df.columns])
+    day = f"inline(array(named_struct('_day', {sql.normal_date('_date_text')})))"
+    read = text.selectExpr(*[sql.ident(x) for x in df.columns if x != col], day)
+    return read.selectExpr(*[f"_day AS {c}" if x == col else sql.ident(x) for x in df.columns])
 
 
 def clean_transactions(transactions: DataFrame, start: DateBound = None, end: DateBound = None,

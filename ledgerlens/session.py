@@ -45,6 +45,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tasks_for(spark: SparkSession, rows: int, share: int = 500_000) -> int:
+    """Tasks over which to deal ``rows`` so that none gets much more than ``share``, however many there are."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // share))
+
+
 def discard(df: DataFrame) -> None:
     """Delete the files of a table that ``stored`` wrote in this session, once nothing reads it any more."""
     spark = df.sparkSession
