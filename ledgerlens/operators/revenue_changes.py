@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import sql
 from ledgerlens.operators.order_stats import median_from_counts
+from ledgerlens.session import stored, tasks_for
 
 NOW = 1_000_000
 
@@ -19,11 +20,13 @@ def medians_as_of(prices: DataFrame, wanted: DataFrame) -> DataFrame:
     """Median price per wanted (product_id, as_of): over the prices whose ``arrived`` is no later.
 
     Prices are first counted per product, price and arrival month, so what is
-    added up for each date is those counts and not the lines.
+    added up for each date is those counts and not the lines.  Each count is added
+    up for many dates, so a task gets few of them.
     """
-    counts = (prices.where("product_id IS NOT NULL AND price IS NOT NULL")
-              .groupBy("product_id", "price", "arrived").agg(F.count(F.lit(1)).alias("n")))
-    known = (wanted.join(counts, "product_id").where("arrived <= as_of")
+    counts = stored(prices.where("product_id IS NOT NULL AND price IS NOT NULL")
+                    .groupBy("product_id", "price", "arrived").agg(F.count(F.lit(1)).alias("n")), "price-counts")
+    tasks = tasks_for(counts.sparkSession, counts.count(), 200_000)
+    known = (wanted.repartition(tasks, "product_id").join(counts.repartition(tasks, "product_id"), "product_id").where("arrived <= as_of")
              .groupBy("product_id", "as_of", "price").agg(F.sum("n").alias("n")))
     return median_from_counts(known, ["product_id", "as_of"], "price", "n", out="median")
 
@@ -47,6 +50,7 @@ def monthly_revenue_restatement(clean_lines: DataFrame, clean_products: DataFram
              .groupBy("month", "sold", "product_id", "unpriced", "units")
              .agg(F.count(F.lit(1)).alias("lines_now"), F.expr("count_if(arrived <= sold) AS lines_then"),
                   F.expr(f"sum({amount}) AS known_now"), F.expr(f"sum(CASE WHEN arrived <= sold THEN {amount} END) AS known_then")))
+    parts = stored(parts, "month-parts")
     wanted = (parts.where("unpriced AND product_id IS NOT NULL")
               .selectExpr("product_id", f"explode(array(sold, {NOW})) AS as_of").distinct())
     medians = medians_as_of(rows, wanted)
