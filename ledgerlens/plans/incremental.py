@@ -3,9 +3,8 @@
 Raw lines arrive in batches cut by arrival time (``loaded_at``).  Merging a
 batch keeps the clean table equal to a full clean of everything arrived so
 far: new lines are cleaned and appended, and because a product's median
-price moves when new prices arrive, every imputed price of a product the
-batch touches is computed again.  Untouched products keep their rows as they
-are.
+price moves when new prices arrive, imputed prices are computed again.  A
+product that the batch doesn't touch gets the same median as before.
 
 The table is a versioned layer (see ``ledgerlens.sources.layers``) whose
 version ids are the batch cut-offs, so committing the table and recording
@@ -22,8 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.missing import null_missing_text
 from ledgerlens.operators import cleaning
-from ledgerlens.operators.order_stats import group_median
-from ledgerlens.session import cut_lineage, scratch_path
+from ledgerlens.session import discard, scratch_path, stored
 from ledgerlens.sources import layers, schemas, tables
 from ledgerlens.streaming import state
 
@@ -62,17 +60,9 @@ def merge_batch(spark: SparkSession, root: str, raw_batch: DataFrame, cutoff: dt
     old = (spark.read.parquet(layers.version_path(root, TABLE, done)) if done
            else spark.createDataFrame([], STORED_SCHEMA))
     new = _clean_new_lines(raw_batch).select(*old.columns)
-    touched = new.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    everything = old.unionByName(new)
-    affected = everything.join(touched, "product_id", "left_semi")
-    untouched = everything.join(touched, "product_id", "left_anti")
-    known = affected.where(~F.col("price_was_missing"))
-    medians = group_median(known, "product_id", "price", out="_median")
-    refreshed = (affected.join(medians, "product_id", "left")
-                 .withColumn("price", F.when(F.col("price_was_missing"), F.col("_median"))
-                             .otherwise(F.col("price")))
-                 .select(*old.columns))
-    layers.write_version(untouched.unionByName(refreshed), root, TABLE, version=version)
+    arrived = old.unionByName(new).withColumn("price", F.expr("CASE WHEN NOT price_was_missing THEN price END"))
+    refreshed = cleaning.impute_group_median(arrived, "price", "product_id").select(*old.columns)
+    layers.write_version(refreshed, root, TABLE, version=version)
     return True
 
 
@@ -90,7 +80,9 @@ def merge_arrivals(spark: SparkSession, raw: DataFrame, root: str, cutoffs: list
             batch = raw.where(F.col("loaded_at") <= F.lit(cutoff))
             if merged_to is not None:
                 batch = batch.where(F.col("loaded_at") > F.lit(merged_to))
-            merge_batch(spark, root, cut_lineage(batch), cutoff)
+            batch = stored(batch, "arrivals")
+            merge_batch(spark, root, batch, cutoff)
+            discard(batch)
             merged_to = cutoff
     return current_table(spark, root)
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from ledgerlens.operators.cleaning import parse_date_column
+from ledgerlens.plans import incremental
 from ledgerlens.session import tasks_for
+from ledgerlens.sources import layers
 
 
 def test_each_date_is_read_once(spark):
@@ -17,3 +21,19 @@ def test_each_date_is_read_once(spark):
 def test_tasks_follow_the_rows(spark):
     assert tasks_for(spark, 0) == spark.sparkContext.defaultParallelism
     assert tasks_for(spark, 1_000_000_000, 500_000) == 2000
+
+
+def test_merging_arrivals_leaves_stored_lines_in_place(spark, out_dir, monkeypatch):
+    columns = "transaction_id bigint, customer_id bigint, product_id bigint, transaction_date string, quantity bigint, price double, status string, loaded_at timestamp_ntz"
+    plans, write = [], layers.write_version
+
+    def keep_plan(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args, **kwargs)
+
+    monkeypatch.setattr(layers, "write_version", keep_plan)
+    for day, price in ((1, 4.0), (2, None), (3, 8.0)):
+        at = dt.datetime(2023, 1, day)
+        incremental.merge_batch(spark, out_dir, spark.createDataFrame([(day, 1, 7, "2023-01-01", 1, price, "Paid", at)], columns), at)
+    assert len(plans) == 3 and not any("hashpartitioning" in p for p in plans)
+    assert sorted(r.price for r in incremental.current_table(spark, out_dir).collect()) == [4.0, 6.0, 8.0]
