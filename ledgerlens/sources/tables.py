@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.functions import sql
 from ledgerlens.functions.missing import MISSING_TOKENS, null_missing
+from ledgerlens.operators.order_stats import running_totals
+from ledgerlens.session import stored
 from ledgerlens.sources import schemas
 
 
@@ -64,6 +67,46 @@ def _decimal_to_long(col):
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
+READ_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "inferSchema": False}
+# Largest CSV file that one task reads.
+WHOLE_FILE_BYTES = 32 * 2**20
+
+_QUOTED = r'"(?:[^"]++|"")*+"'
+# A line that starts outside quotes and ends there too, even with stray quotes in its fields.
+CLOSED_LINE = rf'^(?:{_QUOTED}[^,]*+|(?!")[^,]*+)(?:,(?:{_QUOTED}[^,]*+|(?!")[^,]*+))*+\z'
+# A record whose quotes all enclose a field or are doubled inside one.
+REGULAR_RECORD = rf'^(?:{_QUOTED}|[^",]*+)(?:,(?:{_QUOTED}|[^",]*+))*+\z'
+
+
+def _read_in_parts(spark: SparkSession, path: str, whole: DataFrame) -> DataFrame:
+    """The rows of ``whole``, a CSV read with one task per file, read by many tasks per file.
+
+    If every line ends outside quotes, lines are records.  Otherwise a line
+    starts a record if an even number of quotes comes before it in its file.
+    Where that can't be relied on (a stray quote in a field, or carriage
+    returns), ``whole`` is returned.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    found = lines.agg(F.expr("coalesce(bool_or(contains(value, '\\r')), false) AS returns"),
+                      F.expr(f"coalesce(bool_and(value RLIKE {sql.quote(CLOSED_LINE)} AND (value = '' OR trim(value) <> '')), true) AS closed")).first()
+    if found["returns"]:
+        return whole
+    if found["closed"]:
+        return spark.read.schema(whole.schema).options(**READ_OPTIONS, header=True, lineSep="\n").csv(path)
+    placed = lines.selectExpr("value", "_metadata.file_path AS file", "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS place",
+                              "CAST(length(value) - length(replace(value, '\"', '')) AS BIGINT) AS quotes")
+    starts = (running_totals(placed, ["file"], "place", ["quotes"])
+              .selectExpr("value", "file", "place", "CAST((quotes_upto - quotes) % 2 = 0 AS BIGINT) AS starts").where("starts = 0 OR value <> ''"))
+    records = stored(running_totals(starts, ["file"], "place", ["starts"]).groupBy("file", "starts_upto")
+                     .agg(F.expr("array_join(transform(array_sort(collect_list(struct(place, value))), x -> x.value), '\n') AS record")), "csv-records")
+    if not records.where(f"NOT record RLIKE {sql.quote(REGULAR_RECORD)}").isEmpty():
+        return whole
+    fields = F.from_csv("record", ", ".join(f"{sql.ident(c)} string" for c in whole.columns),
+                        {k: str(v).lower() for k, v in {**READ_OPTIONS, "multiLine": True}.items()})
+    # The first record of each file is its header.
+    return records.where("starts_upto > 1").select(fields.alias("fields")).select("fields.*")
+
+
 def read_csv_table(
     spark: SparkSession,
     path: str,
@@ -71,6 +114,7 @@ def read_csv_table(
     tokens=MISSING_TOKENS,
     strict: bool = True,
     multi_line: bool = True,
+    whole: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read a headered CSV export, binding columns by header name.
 
@@ -80,14 +124,15 @@ def read_csv_table(
     an error instead of silently turning into null.  Extra columns pass
     through as text after the declared ones.
 
-    Quoted fields may hold line breaks, so each file is read by one task;
-    ``multi_line=False`` splits large files that are known to have none.
+    Quoted fields may hold line breaks.  Files up to ``whole`` bytes are read by
+    one task each, larger ones by many; ``multi_line=False`` spares the look for
+    line breaks in files that are known to have none.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("inferSchema", False).option("multiLine", multi_line).csv(path))
+    raw = spark.read.options(**READ_OPTIONS, header=True, multiLine=multi_line).csv(path)
+    if multi_line and spark.read.format("binaryFile").load(path).where(F.col("length") > whole).count():
+        raw = _read_in_parts(spark, path, raw)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
