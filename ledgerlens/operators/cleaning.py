@@ -97,9 +97,13 @@ def clean_transactions(transactions: DataFrame, start: DateBound = None, end: Da
     read no price the pass over all lines for the medians.
     """
     t = null_missing_text(transactions, [c for c in transactions.columns if c != "transaction_date"])
+    bounded = start is not None or end is not None
+    # Without bounds all rows count for the medians, which then needn't read any date.
+    if fill_prices and not bounded:
+        t = impute_group_median(t, "price", "product_id")
     t = parse_date_column(t, "transaction_date")
     t = filter_date_range(t, "transaction_date", start, end)
-    if fill_prices:
+    if fill_prices and bounded:
         t = impute_group_median(t, "price", "product_id")
     return flag_and_fill(t, "status", "status_missing", "Unknown")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ledgerlens.operators import cleaning, models, sales
 from ledgerlens.operators.cleaning import parse_date_column
 from ledgerlens.plans import incremental
 from ledgerlens.session import tasks_for
@@ -37,3 +38,12 @@ def test_merging_arrivals_leaves_stored_lines_in_place(spark, out_dir, monkeypat
         incremental.merge_batch(spark, out_dir, spark.createDataFrame([(day, 1, 7, "2023-01-01", 1, price, "Paid", at)], columns), at)
     assert len(plans) == 3 and not any("hashpartitioning" in p for p in plans)
     assert sorted(r.price for r in incremental.current_table(spark, out_dir).collect()) == [4.0, 6.0, 8.0]
+
+
+def test_medians_of_all_rows_read_no_dates(spark, monkeypatch):
+    plans, fill = [], cleaning.impute_group_median
+    monkeypatch.setattr(cleaning, "impute_group_median", lambda df, *args: plans.append(df._jdf.queryExecution().analyzed().toString()) or fill(df, *args))
+    rows = spark.createDataFrame([(7, "2023-01-01", 4.0, "Paid"), (7, "2024-01-01", None, None)], "product_id long, transaction_date string, price double, status string")
+    assert [r.price for r in cleaning.clean_transactions(rows).collect()] == [4.0, 4.0]
+    assert [r.price for r in cleaning.clean_transactions(rows, start="2024-01-01").collect()] == [None]
+    assert ["Generate" in p for p in plans] == [False, True]
