@@ -40,7 +40,9 @@ def normal_date(t: str, patterns: Sequence[str] = DATE_PATTERNS) -> str:
     """Calendar day of normalized date text, NULL when unreadable."""
     parts = []
     for p in patterns:
-        parsed = f"try_to_date({t}, {quote(p)})"
+        # A cast reads the commonest spelling several times faster than a pattern, but accepts a year 0.
+        parsed = (f"CASE WHEN NOT startswith({t}, '0000') THEN try_cast({t} AS DATE) END" if p == "yyyy-M-d"
+                  else f"try_to_date({t}, {quote(p)})")
         shape = PATTERN_SHAPES.get(p)
         parts.append(f"CASE WHEN {t} RLIKE {quote(shape)} THEN {parsed} END" if shape else parsed)
     return f"COALESCE({', '.join(parts)})"

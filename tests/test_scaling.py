@@ -47,3 +47,10 @@ def test_medians_of_all_rows_read_no_dates(spark, monkeypatch):
     assert [r.price for r in cleaning.clean_transactions(rows).collect()] == [4.0, 4.0]
     assert [r.price for r in cleaning.clean_transactions(rows, start="2024-01-01").collect()] == [None]
     assert ["Generate" in p for p in plans] == [False, True]
+
+
+def test_dates_written_year_first_are_cast(spark):
+    rows = spark.createDataFrame([("2023/1/2",), ("2023-02-30",), ("0000-01-01",), ("2023-13-01",)], "day string")
+    read = parse_date_column(rows, "day")
+    assert [r.day and str(r.day) for r in read.collect()] == ["2023-01-02", None, None, None]
+    assert "yyyy-M-d," not in read._jdf.queryExecution().optimizedPlan().toString()
