@@ -30,6 +30,14 @@ def totals_by(lines: DataFrame, *keys: str) -> DataFrame:
         "*", f"{sql.pct('total_profit', 'total_cost')} AS profit_pct")
 
 
+def partial_sums(lines: DataFrame, *keys: str) -> DataFrame:
+    """Exact cost, revenue and profit per combination of ``keys``, nulls included.
+
+    Reports by some of the keys give the same totals from these few rows as from the lines.
+    """
+    return lines.groupBy(*keys).agg(*[F.expr(f"sum({sql.money(c)}) AS {c}") for c in MONEY_COLS])
+
+
 def growth(df: DataFrame, value: str, order: str, partition: list[str] | None = None,
            out: str = "revenue_growth_pct") -> DataFrame:
     """Percent change of ``value`` from the previous row in ``order`` (null for the first)."""

@@ -130,10 +130,11 @@ def build_reports(clean: dict[str, DataFrame], start=None, end=None) -> dict[str
     lf = lines.line_financials(clean["clean_transactions"], clean["clean_products"])
     lf = stored(cleaning.filter_date_range(lf, "transaction_date", start, end).select(*REPORT_COLUMNS), "sale-lines")
     behavior = cut_lineage(customers.customer_behavior(lf))
+    sums = cut_lineage(sales.partial_sums(lf, "month", "product_id", "category"))
     return {
-        "monthly_trends": sales.monthly_trends(lf),
-        "product_metrics": sales.product_metrics(lf),
-        "category_metrics": sales.category_metrics(lf),
+        "monthly_trends": sales.monthly_trends(sums),
+        "product_metrics": sales.product_metrics(sums),
+        "category_metrics": sales.category_metrics(sums),
         "monthly_aov": sales.monthly_aov(lf),
         "customer_behavior": behavior,
         "top_10_customers": customers.top_customers(behavior, 10),

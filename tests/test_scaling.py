@@ -54,3 +54,12 @@ def test_dates_written_year_first_are_cast(spark):
     read = parse_date_column(rows, "day")
     assert [r.day and str(r.day) for r in read.collect()] == ["2023-01-02", None, None, None]
     assert "yyyy-M-d," not in read._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_reports_from_partial_sums_equal_those_from_lines(spark):
+    rows = spark.createDataFrame([("2023-01", 1, "A", 0.1, 0.2, 0.1), ("2023-01", 1, "A", None, 0.7, None), ("2023-02", None, "B", 1.0, 3.0, 2.0), (None, 2, None, 1.0, None, None)],
+                                 "month string, product_id long, category string, cost_amount double, selling_amount double, profit double")
+    sums = sales.partial_sums(rows, "month", "product_id", "category")
+    assert sums.count() == 3
+    for report in (sales.monthly_trends, sales.product_metrics, sales.category_metrics):
+        assert sorted(map(tuple, report(sums).collect())) == sorted(map(tuple, report(rows).collect()))
