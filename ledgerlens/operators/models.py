@@ -181,7 +181,8 @@ def revenue_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     latest twelve months over the twelve before; without a year of history it
     is the mean of the last three months.  Forecasts are never negative.
     """
-    s = monthly.select(_month_idx("month").alias("idx"), F.col("total_revenue").alias("rev"))
+    # Used several times below, and one row per month.
+    s = cut_lineage(monthly.select(_month_idx("month").alias("idx"), F.col("total_revenue").alias("rev")))
     last = s.agg(F.max("idx").alias("last"))
     ctx = s.crossJoin(F.broadcast(last)).agg(
         F.first("last").alias("last"),

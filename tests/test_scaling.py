@@ -63,3 +63,9 @@ def test_reports_from_partial_sums_equal_those_from_lines(spark):
     assert sums.count() == 3
     for report in (sales.monthly_trends, sales.product_metrics, sales.category_metrics):
         assert sorted(map(tuple, report(sums).collect())) == sorted(map(tuple, report(rows).collect()))
+
+
+def test_forecast_reads_the_sale_lines_once(spark, out_dir):
+    spark.createDataFrame([("2023-01", 5.0), ("2023-02", 7.0)], "month string, total_revenue double").write.parquet(f"{out_dir}/monthly")
+    forecast = models.revenue_forecast(spark.read.parquet(f"{out_dir}/monthly"))
+    assert not forecast.inputFiles() and [r.forecast_revenue for r in forecast.orderBy("month").collect()] == [6.0] * 3
