@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.arith import money
 from ledgerlens.operators.order_stats import running_totals
-from ledgerlens.session import cut_lineage
+from ledgerlens.session import cut_lineage, stored
 
 SEED = 42
 HOLDOUT_MODULUS = 5
@@ -279,6 +279,8 @@ def lifetime_value(lines: DataFrame, horizon_months: int = 6) -> DataFrame:
     minus the horizon) against what they spent after it, then applied to
     their behaviour up to the latest sale date.
     """
+    # Every step below reads the lines again.
+    lines = stored(lines.select("customer_id", "transaction_id", "transaction_date", "selling_amount"), "customer-lines")
     dated = lines.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
     ref = lines.agg(F.max("transaction_date").alias("ref"))
     train_cut = ref.select(F.add_months("ref", -horizon_months).alias("cut"))

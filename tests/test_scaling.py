@@ -69,3 +69,10 @@ def test_forecast_reads_the_sale_lines_once(spark, out_dir):
     spark.createDataFrame([("2023-01", 5.0), ("2023-02", 7.0)], "month string, total_revenue double").write.parquet(f"{out_dir}/monthly")
     forecast = models.revenue_forecast(spark.read.parquet(f"{out_dir}/monthly"))
     assert not forecast.inputFiles() and [r.forecast_revenue for r in forecast.orderBy("month").collect()] == [6.0] * 3
+
+
+def test_lifetime_value_reads_the_sale_lines_once(spark, out_dir):
+    rows = [(c, 10 * c + m, dt.date(2023, m, 1 + c), 5.0 * c) for c in range(1, 9) for m in range(1, 13)]
+    spark.createDataFrame(rows, "customer_id long, transaction_id long, transaction_date date, selling_amount double").write.parquet(f"{out_dir}/lines")
+    values = models.lifetime_value(spark.read.parquet(f"{out_dir}/lines"))
+    assert not any(f"{out_dir}/lines" in file for file in values.inputFiles()) and values.count() == 8
