@@ -51,7 +51,7 @@ def read_transaction_stream(spark: SparkSession, path: str, files_per_trigger: i
 
 
 def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Delivered feed lines arriving as Parquet files in ``path``, one folder per file name."""
+    """Delivered feed lines arriving as Parquet files in ``path``, each delivered file whole in one of them."""
     return (spark.readStream.schema("line_number bigint, line string, file_name string")
             .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
