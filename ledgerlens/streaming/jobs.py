@@ -240,7 +240,8 @@ def monthly_trends_stream(stream: DataFrame, out_root: str, checkpoint: str) ->
         spark = batch.sparkSession
         rows = _sale_day(batch)
         if not state.is_committed(spark, out_root, "price_counts", batch_id):
-            counts = (rows.where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
+            # Prices count whatever the date, so none is read here.
+            counts = (batch.where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
                       .groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("n")))
             state.commit(counts, out_root, "price_counts", batch_id)
         if state.is_committed(spark, out_root, "month_parts", batch_id):

@@ -8,7 +8,8 @@ from ledgerlens.operators import cleaning, models, sales
 from ledgerlens.operators.cleaning import parse_date_column
 from ledgerlens.plans import incremental
 from ledgerlens.session import tasks_for
-from ledgerlens.sources import layers
+from ledgerlens.sources import layers, schemas
+from ledgerlens.streaming import jobs, state
 
 
 def test_each_date_is_read_once(spark):
@@ -76,3 +77,17 @@ def test_lifetime_value_reads_the_sale_lines_once(spark, out_dir):
     spark.createDataFrame(rows, "customer_id long, transaction_id long, transaction_date date, selling_amount double").write.parquet(f"{out_dir}/lines")
     values = models.lifetime_value(spark.read.parquet(f"{out_dir}/lines"))
     assert not any(f"{out_dir}/lines" in file for file in values.inputFiles()) and values.count() == 8
+
+
+def test_streamed_price_counts_read_no_dates(spark, out_dir, monkeypatch):
+    reads_dates, commit = {}, state.commit
+
+    def note(df, root, name, batch_id):
+        reads_dates[name] = "Generate" in df._jdf.queryExecution().analyzed().toString()
+        commit(df, root, name, batch_id)
+
+    monkeypatch.setattr(state, "commit", note)
+    row = (1, 1, 7, "2023-01-01", 1, 4.0, "Paid", dt.datetime(2023, 1, 1))
+    spark.createDataFrame([row], schemas.RAW_TRANSACTIONS).write.parquet(f"{out_dir}/landing")
+    jobs.monthly_trends_stream(jobs.read_transaction_stream(spark, f"{out_dir}/landing"), f"{out_dir}/out", f"{out_dir}/checkpoint")
+    assert reads_dates == {"price_counts": False, "month_parts": True}
