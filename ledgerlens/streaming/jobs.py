@@ -8,8 +8,8 @@ groups on.  ``run_available`` processes what has arrived and stops, which is
 how a scheduled run (or a test) drives a job; ``start`` options let the same
 job run continuously.
 
-* daily revenue and line count per sale day: Spark's streaming aggregation
-  in update mode, upserted into a day table;
+* daily revenue and line count per sale day: each micro-batch adds its own to
+  a day table;
 * distinct buying customers per day: each micro-batch adds the (day, customer)
   pairs not seen before and counts them into a day table;
 * late-line alerts: a stateless filter into an exactly-once file sink;
@@ -81,20 +81,20 @@ DAILY_REVENUE_SCHEMA = f"day date, line_count bigint, priced_revenue {MONEY_TYPE
 
 def daily_revenue(stream: DataFrame, out_root: str, checkpoint: str) -> None:
     """Keep revenue and line count per sale day (stored prices only) in ``out_root``."""
-    totals = (_sale_day(stream).where(F.col("day").isNotNull())
-              .groupBy("day")
-              .agg(F.count(F.lit(1)).alias("line_count"),
-                   F.coalesce(F.sum(money(F.col("price") * F.col("quantity"))),
-                              F.lit(0).cast(MONEY_TYPE)).alias("priced_revenue")))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if state.is_committed(spark, out_root, "daily_revenue", batch_id):
             return
+        delta = (_sale_day(batch).where(F.col("day").isNotNull())
+                 .groupBy("day")
+                 .agg(F.count(F.lit(1)).alias("line_count"),
+                      F.coalesce(F.sum(money(F.col("price") * F.col("quantity"))),
+                                 F.lit(0).cast(MONEY_TYPE)).alias("priced_revenue")))
         old = state.read_before(spark, out_root, "daily_revenue", batch_id, DAILY_REVENUE_SCHEMA)
-        state.commit(state.upsert(old, batch, ["day"]), out_root, "daily_revenue", batch_id)
+        state.commit(state.merge_add(old, delta, ["day"], ["line_count", "priced_revenue"]),
+                     out_root, "daily_revenue", batch_id)
 
-    run_available(totals, checkpoint, handle, output_mode="update")
+    run_available(stream, checkpoint, handle)
 
 
 def daily_revenue_result(spark: SparkSession, out_root: str) -> DataFrame:

@@ -80,12 +80,6 @@ def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
     return cond
 
 
-def upsert(old: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``old`` whose key is not in ``changes`` (nulls equal), plus ``changes``."""
-    kept = old.join(changes.select(*keys), null_safe_match(old, changes, keys), "left_anti")
-    return kept.unionByName(changes.select(*old.columns))
-
-
 def merge_add(old: DataFrame, delta: DataFrame, keys: Sequence[str], adds: Sequence[str],
               mins: Sequence[str] = (), maxs: Sequence[str] = ()) -> DataFrame:
     """Combine two keyed tables: sum ``adds``, keep the least ``mins`` and greatest ``maxs``."""

@@ -85,7 +85,7 @@ def test_streams_keep_no_lines_in_memory_between_batches(spark, tiny, out_dir):
     raw = tables.read_transactions(spark, tiny)
     landing = f"{out_dir}/landing"
     _land(raw, landing, 0.0, 1.0, 3)
-    for job in (jobs.active_customers_daily, jobs.dedup_lines):
+    for job in (jobs.active_customers_daily, jobs.dedup_lines, jobs.daily_revenue):
         out = f"{out_dir}/{job.__name__}"
         job(jobs.read_transaction_stream(spark, landing), out, f"{out}/_ckpt")
         assert not os.path.exists(f"{out}/_ckpt/state")
