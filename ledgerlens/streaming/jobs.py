@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.arith import MONEY_TYPE, money, pct
 from ledgerlens.operators import order_stats, quality, sales
 from ledgerlens.operators.cleaning import parse_date_column
-from ledgerlens.session import cut_lineage, discard, stored
+from ledgerlens.session import cut_lineage
 from ledgerlens.operators.lines import join_products
 from ledgerlens.sources import feed as feed_source
 from ledgerlens.sources import schemas
@@ -160,13 +160,13 @@ def dedup_lines(stream: DataFrame, out_root: str, checkpoint: str) -> None:
         spark = batch.sparkSession
         if state.is_committed(spark, out_root, "lines", batch_id):
             return
-        groups = stored(batch.groupBy(*LINE_FIELDS).agg(F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("copies")), "arrived-lines")
+        groups = state.write_pending(batch.groupBy(*LINE_FIELDS).agg(F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("copies")),
+                                     out_root, "lines", batch_id)
         old = state.read_added(spark, out_root, "lines", DEDUP_SCHEMA, before=batch_id).select(*LINE_FIELDS)
         fresh = groups.join(old, state.null_safe_match(groups, old, LINE_FIELDS), "left_anti")
         (fresh.select(*LINE_FIELDS, "loaded_at").write.mode("overwrite")
          .parquet(f"{out_root}/first_arrivals/batch_id={batch_id}"))
-        state.commit(groups, out_root, "lines", batch_id)
-        discard(groups)
+        state.commit_pending(spark, out_root, "lines", batch_id)
 
     run_available(stream, checkpoint, handle)
 

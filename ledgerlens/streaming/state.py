@@ -73,6 +73,17 @@ def commit(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     layers.write_version(df, root, name, "parquet", version=batch_version(batch_id))
 
 
+def write_pending(df: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+    """Write a batch's version of a table, which counts only after ``commit_pending``; return it as written."""
+    path = layers.version_path(root, name, batch_version(batch_id))
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def commit_pending(spark: SparkSession, root: str, name: str, batch_id: int) -> None:
+    layers.write_record(spark, f"{root.rstrip('/')}/{name}", batch_version(batch_id), "parquet", [name])
+
+
 def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:

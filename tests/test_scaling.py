@@ -91,3 +91,12 @@ def test_streamed_price_counts_read_no_dates(spark, out_dir, monkeypatch):
     spark.createDataFrame([row], schemas.RAW_TRANSACTIONS).write.parquet(f"{out_dir}/landing")
     jobs.monthly_trends_stream(jobs.read_transaction_stream(spark, f"{out_dir}/landing"), f"{out_dir}/out", f"{out_dir}/checkpoint")
     assert reads_dates == {"price_counts": False, "month_parts": True}
+
+
+def test_arrived_lines_are_written_once(spark, out_dir):
+    row = (1, 1, 7, "2023-01-01", 1, 4.0, "Paid", dt.datetime(2023, 1, 1))
+    spark.createDataFrame([row, row], schemas.RAW_TRANSACTIONS).write.parquet(f"{out_dir}/landing")
+    folder = spark._jvm.java.io.File(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.list())
+    jobs.dedup_lines(jobs.read_transaction_stream(spark, f"{out_dir}/landing"), f"{out_dir}/out", f"{out_dir}/checkpoint")
+    assert set(folder.list()) == before and [r.copies for r in jobs.dedup_lines_result(spark, f"{out_dir}/out").collect()] == [2]
