@@ -176,16 +176,22 @@ def _per_period(summary_row: DataFrame, periods: Sequence[int], value_expr, out:
         "CAST(period_months AS INT) AS period_months", f"CAST({out} AS {out_type}) AS {out}")
 
 
-def active_customers_summary(lines: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
-    """Distinct customers with a line on or after each trailing-window cutoff (always one row per period)."""
-    w = customer_windows(lines, periods)
+def active_customers_summary(lines: DataFrame, periods: Sequence[int] = PERIODS, windows: DataFrame | None = None) -> DataFrame:
+    """Distinct customers with a line on or after each trailing-window cutoff (always one row per period).
+
+    ``windows`` are the lines' ``customer_windows``, if they are at hand.
+    """
+    w = customer_windows(lines, periods) if windows is None else windows
     counts = w.agg(*[F.expr(f"count_if(last_date >= _c{n}) AS a{n}") for n in periods])
     return _per_period(counts, periods, "a{n}", "active_customers", "bigint")
 
 
-def repeat_customer_summary(lines: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
-    """Share of each window's active customers with more than one distinct order in it."""
-    w = customer_windows(lines, periods)
+def repeat_customer_summary(lines: DataFrame, periods: Sequence[int] = PERIODS, windows: DataFrame | None = None) -> DataFrame:
+    """Share of each window's active customers with more than one distinct order in it.
+
+    ``windows`` are the lines' ``customer_windows``, if they are at hand.
+    """
+    w = customer_windows(lines, periods) if windows is None else windows
     counts = w.agg(*[F.expr(f"count_if(last_date >= _c{n}) AS a{n}") for n in periods],
                    *[F.expr(f"count_if(_o{n} > 1) AS r{n}") for n in periods])
     rates = counts.selectExpr(*[f"CASE WHEN a{n} > 0 THEN r{n} / a{n} * 100 END AS p{n}" for n in periods])

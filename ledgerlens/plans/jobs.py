@@ -131,6 +131,7 @@ def build_reports(clean: dict[str, DataFrame], start=None, end=None) -> dict[str
     lf = stored(cleaning.filter_date_range(lf, "transaction_date", start, end).select(*REPORT_COLUMNS), "sale-lines")
     behavior = cut_lineage(customers.customer_behavior(lf))
     sums = cut_lineage(sales.partial_sums(lf, "month", "product_id", "category"))
+    windows = stored(customers.customer_windows(lf), "customer-windows")
     return {
         "monthly_trends": sales.monthly_trends(sums),
         "product_metrics": sales.product_metrics(sums),
@@ -139,8 +140,8 @@ def build_reports(clean: dict[str, DataFrame], start=None, end=None) -> dict[str
         "customer_behavior": behavior,
         "top_10_customers": customers.top_customers(behavior, 10),
         "segment_summary": customers.segment_summary(behavior),
-        "active_customers_summary": customers.active_customers_summary(lf),
-        "repeat_customer_summary": customers.repeat_customer_summary(lf),
+        "active_customers_summary": customers.active_customers_summary(lf, windows=windows),
+        "repeat_customer_summary": customers.repeat_customer_summary(lf, windows=windows),
         "customer_country_summary": customers.customer_country_summary(clean["clean_customers"]),
     }
 

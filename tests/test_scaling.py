@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ledgerlens.operators import cleaning, models, sales
+from ledgerlens.operators import cleaning, customers, models, sales
 from ledgerlens.operators.cleaning import parse_date_column
 from ledgerlens.plans import incremental
+from ledgerlens.plans.jobs import build_reports
 from ledgerlens.session import tasks_for
 from ledgerlens.sources import layers, schemas
 from ledgerlens.streaming import jobs, state
@@ -100,3 +101,15 @@ def test_arrived_lines_are_written_once(spark, out_dir):
     before = set(folder.list())
     jobs.dedup_lines(jobs.read_transaction_stream(spark, f"{out_dir}/landing"), f"{out_dir}/out", f"{out_dir}/checkpoint")
     assert set(folder.list()) == before and [r.copies for r in jobs.dedup_lines_result(spark, f"{out_dir}/out").collect()] == [2]
+
+
+def test_trailing_summaries_share_one_pass_over_the_lines(spark, monkeypatch):
+    calls, windows = [], customers.customer_windows
+    monkeypatch.setattr(customers, "customer_windows", lambda *args: calls.append(args) or windows(*args))
+    sold = spark.createDataFrame([(1, 1, 7, dt.date(2023, 1, 1), 1, 4.0, "Paid"), (2, 1, 7, dt.date(2023, 1, 2), 1, 4.0, "Paid")],
+                                 "transaction_id long, customer_id long, product_id long, transaction_date date, quantity long, price double, status string")
+    products = spark.createDataFrame([(7, "a", "A", 1.0)], schemas.CLEAN_PRODUCTS)
+    reports = build_reports({"clean_transactions": sold, "clean_products": products, "clean_customers": spark.createDataFrame([], schemas.CLEAN_CUSTOMERS)})
+    assert len(calls) == 1
+    assert {r.active_customers for r in reports["active_customers_summary"].collect()} == {1}
+    assert {r.repeat_customer_rate_pct for r in reports["repeat_customer_summary"].collect()} == {100.0}
